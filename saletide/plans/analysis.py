@@ -14,7 +14,7 @@ from saletide.functions.columns import days_between, strip_text
 from saletide.operators.quantiles import median_of_counts
 from saletide.plans.catalog import Catalog
 from saletide.plans.prices import (build_price_timeline, discounts_from_timeline,
-                                   prices_from_timeline, release_dates_of)
+                                   normalize_prices, prices_from_timeline, release_dates_of)
 from saletide.sources.tables import read_tables
 
 HORIZONS = (30, 90, 180, 365)
@@ -41,6 +41,12 @@ def history_cutoff(prices: DataFrame):
     return prices.agg(F.max("observed_at")).scalar()
 
 
+def log_cutoff(history: DataFrame):
+    """The same cutoff read straight from the raw log: deduplication never
+    changes a maximum, so this skips the price build entirely."""
+    return normalize_prices(history).agg(F.max("observed_at")).scalar()
+
+
 def build_games(game_list: DataFrame, info: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per resolved game ID, with metadata where it exists."""
     ids = (game_list.select(strip_text("itad_uuid").alias("game_id"), "title", "source_seq")
@@ -61,12 +67,12 @@ def build_games(game_list: DataFrame, info: DataFrame, tags: DataFrame) -> DataF
             .drop("info_title", "list_title"))
 
 
-def add_coverage(games: DataFrame, prices: DataFrame) -> DataFrame:
+def add_coverage(games: DataFrame, prices: DataFrame, cutoff=None) -> DataFrame:
     """dim_game: coverage of each game's log and the timing-eligibility flag."""
     cov = (prices.groupBy("game_id")
            .agg(F.min("observed_at").alias("first_price_observed_at"),
                 F.bool_or("ambiguous_timestamp").alias("_amb")))
-    cutoff = history_cutoff(prices)
+    cutoff = history_cutoff(prices) if cutoff is None else cutoff
     start = days_between("reported_release_date", "first_price_observed_at")
     lo, hi = COVERAGE_WINDOW
     df = (games.join(cov, "game_id", "left")
@@ -82,7 +88,7 @@ def add_coverage(games: DataFrame, prices: DataFrame) -> DataFrame:
             .select(*DIM_COLUMNS))
 
 
-def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
+def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame, cutoff=None) -> DataFrame:
     """game_discount_summary: one row per dim_game game."""
     counts = (prices.groupBy("game_id")
               .agg(F.count(F.lit(1)).alias("price_record_count"),
@@ -102,7 +108,7 @@ def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame) -> Da
     # counts: exact, and bounded per game whatever its number of records.
     medians = median_of_counts(post.groupBy("game_id", "discount_pct").count(),
                                ["game_id"], "discount_pct", "count", "median_discount_pct")
-    cutoff = history_cutoff(prices)
+    cutoff = history_cutoff(prices) if cutoff is None else cutoff
     base = dim.select("game_id", "discount_timing_eligible", "reported_release_date")
     df = (base.join(counts, "game_id", "left").join(launch, "game_id", "left")
           .join(stats, "game_id", "left").join(medians, "game_id", "left"))
@@ -219,8 +225,9 @@ class AnalysisBuild:
         self.prices = prices_from_timeline(self.timeline)
         self.discounts = discounts_from_timeline(self.timeline)
         self.games = build_games(self.catalog.game_list, self.catalog.info, self.catalog.tags)
-        self.dim = add_coverage(self.games, self.prices)
-        self.summary = build_summary(self.dim, self.prices, self.discounts)
+        self.cutoff = log_cutoff(history)
+        self.dim = add_coverage(self.games, self.prices, self.cutoff)
+        self.summary = build_summary(self.dim, self.prices, self.discounts, self.cutoff)
 
     def validation(self) -> DataFrame:
         return validate(self.dim, self.prices, self.discounts, self.summary)

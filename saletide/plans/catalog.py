@@ -99,10 +99,14 @@ def key_audit_game_list(game_list: DataFrame) -> DataFrame:
 class Catalog:
     """The catalogue tables of one root, built lazily and shared by the jobs."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        t = read_tables(spark, root, ["game_list", "info_payloads"])
-        self.game_list = t["game_list"]
-        self.staged = stage_game_info(t["info_payloads"])
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 game_list: DataFrame | None = None, info_payloads: DataFrame | None = None):
+        if game_list is None or info_payloads is None:
+            t = read_tables(spark, root, ["game_list", "info_payloads"])
+            game_list = t["game_list"] if game_list is None else game_list
+            info_payloads = t["info_payloads"] if info_payloads is None else info_payloads
+        self.game_list = game_list
+        self.staged = stage_game_info(info_payloads)
         self.core = build_core_tables(self.game_list, self.staged)
         self.info = enrich_game_info(self.core, self.staged)
         self.tags = build_game_tags(self.core, self.staged)
