@@ -96,3 +96,32 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> None:
     if had_old:
         # The retired copy was created by this call, so removing it is safe.
         fs.delete(retired, True)
+
+
+def publish_staged(spark: SparkSession, staged_path: str, path: str) -> None:
+    """Move a complete staged table into place, replacing the table at ``path``.
+
+    The old table is renamed aside first and removed only after the staged
+    one is in place; if the swap fails the old table is restored.
+    """
+    fs, target = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    staged = jvm.org.apache.hadoop.fs.Path(staged_path)
+    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}._retired-{uuid.uuid4().hex[:12]}")
+    had_old = fs.exists(target)
+    if had_old and not fs.rename(target, retired):
+        raise IOError(f"could not move {path} aside")
+    if not fs.rename(staged, target):
+        if had_old:
+            fs.rename(retired, target)
+        raise IOError(f"could not publish {path}")
+    if had_old:
+        # The retired copy was renamed aside by this call.
+        fs.delete(retired, True)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
