@@ -98,11 +98,11 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None)
     rec = F.struct(F.col(TS).alias("ts"), F.col("record_status").alias("status"))
 
     local = (classified
-             .withColumn("_rn", F.row_number().over(w))
-             .withColumn("_prev", F.last(F.when(valid, rec), ignorenulls=True).over(before))
+             .withColumns({"_rn": F.row_number().over(w),
+                           "_prev": F.last(F.when(valid, rec), ignorenulls=True).over(before),
+                           "_disc": F.sum(F.col("is_discount").cast("int")).over(upto)})
              .withColumn("_start", _starts_episode(F.col("is_discount"), F.col("_prev"), F.col(TS)))
-             .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto))
-             .withColumn("_disc", F.sum(F.col("is_discount").cast("int")).over(upto)))
+             .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto)))
 
     first_valid = F.min_by(F.struct(F.col("_rn").alias("rn"), F.col(TS).alias("ts"),
                                     F.col("record_status").alias("status"),
@@ -122,11 +122,10 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None)
     fixed_first = _starts_episode(F.coalesce(F.col("fv.disc"), F.lit(False)), F.col("_pl"), F.col("fv.ts"))
     delta = fixed_first.cast("int") - F.coalesce(F.col("fv.start"), F.lit(False)).cast("int")
     offsets = (blocks
-               .withColumn("_pl", prev_last)
-               .withColumn("_delta", delta)
-               .withColumn("_fixed_first", fixed_first)
-               .withColumn("off_n", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-               .withColumn("off_disc", F.coalesce(F.sum("n_disc").over(earlier), F.lit(0)))
+               .withColumns({"_pl": prev_last,
+                             "off_n": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
+                             "off_disc": F.coalesce(F.sum("n_disc").over(earlier), F.lit(0))})
+               .withColumns({"_delta": delta, "_fixed_first": fixed_first})
                .withColumn("off_start", F.coalesce(
                    F.sum(F.col("n_start") + F.col("_delta")).over(earlier), F.lit(0)))
                .select(KEY, "bucket", "off_n", "off_disc", "off_start", "_delta",
@@ -135,12 +134,10 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None)
         offsets = offsets.join(per_game, KEY, "left")
     joined = local.join(offsets, [KEY, "bucket"], "left")
     is_first = F.col("_rn") == F.col("_first_rn")
-    return (joined
-            .withColumn("price_record_number", (F.col("off_n") + F.col("_rn")).cast("int"))
-            .withColumn("is_episode_start",
-                        F.when(is_first, F.col("_fixed_first")).otherwise(F.col("_start")))
-            .withColumn("discount_episode_number",
-                        (F.col("off_start") + F.col("_starts")
-                         + F.when(F.col("_rn") >= F.col("_first_rn"), F.col("_delta")).otherwise(0))
-                        .cast("bigint"))
-            .withColumn("discount_record_number", (F.col("off_disc") + F.col("_disc")).cast("int")))
+    return joined.withColumns({
+        "price_record_number": (F.col("off_n") + F.col("_rn")).cast("int"),
+        "is_episode_start": F.when(is_first, F.col("_fixed_first")).otherwise(F.col("_start")),
+        "discount_episode_number": (F.col("off_start") + F.col("_starts")
+                                    + F.when(F.col("_rn") >= F.col("_first_rn"), F.col("_delta")).otherwise(0))
+        .cast("bigint"),
+        "discount_record_number": (F.col("off_disc") + F.col("_disc")).cast("int")})

@@ -7,6 +7,8 @@ task) and joined on the game ID, where both sides hold one row per game.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def build_games(game_list: DataFrame, info: DataFrame, tags: DataFrame) -> DataF
                  .groupBy(F.col("itad_uuid").alias("game_id"))
                  .agg(F.sort_array(F.collect_set("tag")).alias("tags")))
     return (ids.join(meta, "game_id", "left").join(tag_lists, "game_id", "left")
-            .withColumn("title", F.coalesce("info_title", "list_title"))
-            .withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
-            .withColumn("is_game", F.coalesce(F.col("content_type") == "game", F.lit(False)))
+            .withColumns({"title": F.coalesce("info_title", "list_title"),
+                          "tags": F.coalesce("tags", F.array().cast("array<string>")),
+                          "is_game": F.coalesce(F.col("content_type") == "game", F.lit(False))})
             .drop("info_title", "list_title"))
 
 
@@ -75,10 +77,10 @@ def add_coverage(games: DataFrame, prices: DataFrame, cutoff=None) -> DataFrame:
     cutoff = history_cutoff(prices) if cutoff is None else cutoff
     start = days_between("reported_release_date", "first_price_observed_at")
     lo, hi = COVERAGE_WINDOW
-    df = (games.join(cov, "game_id", "left")
-          .withColumn("price_coverage_start_days", start)
-          .withColumn("has_price_history", F.col("first_price_observed_at").isNotNull())
-          .withColumn("has_ambiguous_price_history", F.coalesce("_amb", F.lit(False))))
+    df = games.join(cov, "game_id", "left").withColumns({
+        "price_coverage_start_days": start,
+        "has_price_history": F.col("first_price_observed_at").isNotNull(),
+        "has_ambiguous_price_history": F.coalesce("_amb", F.lit(False))})
     eligible = (F.col("is_game") & F.col("reported_release_date").isNotNull()
                 & (F.col("reported_release_date").cast("timestamp_ntz") <= cutoff)
                 & F.col("has_price_history")
@@ -114,24 +116,22 @@ def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame, cutof
           .join(stats, "game_id", "left").join(medians, "game_id", "left"))
     eligible = F.col("discount_timing_eligible")
     raw_days = days_between("reported_release_date", "first_discount_at")
-    df = (df
-          .withColumn("price_record_count", F.coalesce("price_record_count", F.lit(0)).cast("bigint"))
-          .withColumn("invalid_price_record_count",
-                      F.coalesce("invalid_price_record_count", F.lit(0)).cast("bigint"))
-          .withColumn("discount_episode_count",
-                      F.coalesce("discount_episode_count", F.lit(0)).cast("bigint"))
-          .withColumn("days_to_first_discount",
-                      F.when(eligible & raw_days.isNotNull(), F.greatest(raw_days, F.lit(0.0))))
-          .withColumn("followup_days",
-                      F.timestamp_diff("MICROSECOND", F.col("reported_release_date").cast("timestamp_ntz"),
-                                       cutoff) / F.lit(86_400_000_000.0))
-          .withColumn("has_observed_discount", F.col("first_discount_at").isNotNull())
-          .withColumn("right_censored", eligible & ~F.col("has_observed_discount")))
+    observed = F.col("first_discount_at").isNotNull()
+    df = df.withColumns({
+        "price_record_count": F.coalesce("price_record_count", F.lit(0)).cast("bigint"),
+        "invalid_price_record_count": F.coalesce("invalid_price_record_count", F.lit(0)).cast("bigint"),
+        "discount_episode_count": F.coalesce("discount_episode_count", F.lit(0)).cast("bigint"),
+        "days_to_first_discount": F.when(eligible & raw_days.isNotNull(), F.greatest(raw_days, F.lit(0.0))),
+        "followup_days": F.timestamp_diff("MICROSECOND", F.col("reported_release_date").cast("timestamp_ntz"),
+                                          cutoff) / F.lit(86_400_000_000.0),
+        "has_observed_discount": observed,
+        "right_censored": eligible & ~observed})
+    flags = {}
     for n in HORIZONS:
         available = eligible & F.coalesce(F.col("followup_days") >= n, F.lit(False))
         within = F.coalesce(F.col("days_to_first_discount").between(0, n), F.lit(False))
-        df = df.withColumn(f"discounted_within_{n}_days", F.when(available, within))
-    return df.select(*SUMMARY_COLUMNS)
+        flags[f"discounted_within_{n}_days"] = F.when(available, within)
+    return df.withColumns(flags).select(*SUMMARY_COLUMNS)
 
 
 VALIDATION_CHECKS = ["unique_game_id", "unique_price_key", "known_priced_game", "discount_count",
@@ -212,22 +212,48 @@ def quality_report(history: DataFrame, dim: DataFrame, prices: DataFrame,
 
 
 class AnalysisBuild:
-    """The analysis tables of one root, built lazily from shared plans."""
+    """The analysis tables of one root as lazily built, shared plans.
+
+    Each table is planned on first use, so a job that needs only the price
+    records never plans the summary.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, catalog: Catalog | None = None,
+    def __init__(self, spark: SparkSession, root: str | None = None, catalog: Catalog | None = None,
                  history: DataFrame | None = None, **scan_options):
         self.spark = spark
         self.catalog = catalog or Catalog(spark, root)
         if history is None:
             history = read_tables(spark, root, ["price_history"])["price_history"]
         self.history = history
-        self.timeline = build_price_timeline(history, release_dates_of(self.catalog.info), **scan_options)
-        self.prices = prices_from_timeline(self.timeline)
-        self.discounts = discounts_from_timeline(self.timeline)
-        self.games = build_games(self.catalog.game_list, self.catalog.info, self.catalog.tags)
-        self.cutoff = log_cutoff(history)
-        self.dim = add_coverage(self.games, self.prices, self.cutoff)
-        self.summary = build_summary(self.dim, self.prices, self.discounts, self.cutoff)
+        self.scan_options = scan_options
+
+    @cached_property
+    def timeline(self) -> DataFrame:
+        return build_price_timeline(self.history, release_dates_of(self.catalog.info), **self.scan_options)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return prices_from_timeline(self.timeline)
+
+    @cached_property
+    def discounts(self) -> DataFrame:
+        return discounts_from_timeline(self.timeline)
+
+    @cached_property
+    def cutoff(self):
+        return log_cutoff(self.history)
+
+    @cached_property
+    def games(self) -> DataFrame:
+        return build_games(self.catalog.game_list, self.catalog.info, self.catalog.tags)
+
+    @cached_property
+    def dim(self) -> DataFrame:
+        return add_coverage(self.games, self.prices, self.cutoff)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return build_summary(self.dim, self.prices, self.discounts, self.cutoff)
 
     def validation(self) -> DataFrame:
         return validate(self.dim, self.prices, self.discounts, self.summary)

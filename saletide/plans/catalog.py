@@ -8,6 +8,8 @@ peak players).  ``build_game_tags`` explodes the staged tag lists.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def key_audit_game_list(game_list: DataFrame) -> DataFrame:
 
 
 class Catalog:
-    """The catalogue tables of one root, built lazily and shared by the jobs."""
+    """The catalogue tables of one root as lazily built, shared plans."""
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  game_list: DataFrame | None = None, info_payloads: DataFrame | None = None):
@@ -106,10 +108,23 @@ class Catalog:
             game_list = t["game_list"] if game_list is None else game_list
             info_payloads = t["info_payloads"] if info_payloads is None else info_payloads
         self.game_list = game_list
-        self.staged = stage_game_info(info_payloads)
-        self.core = build_core_tables(self.game_list, self.staged)
-        self.info = enrich_game_info(self.core, self.staged)
-        self.tags = build_game_tags(self.core, self.staged)
+        self.info_payloads = info_payloads
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return stage_game_info(self.info_payloads)
+
+    @cached_property
+    def core(self) -> DataFrame:
+        return build_core_tables(self.game_list, self.staged)
+
+    @cached_property
+    def info(self) -> DataFrame:
+        return enrich_game_info(self.core, self.staged)
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        return build_game_tags(self.core, self.staged)
 
 
 def stage_game_info_job(spark: SparkSession, root: str) -> DataFrame:

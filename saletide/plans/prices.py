@@ -63,10 +63,10 @@ def record_status(deal: Column, regular: Column, pct: Column) -> Column:
 def classify_prices(records: DataFrame) -> DataFrame:
     """Add calculated_discount_pct, record_status and is_discount."""
     d, r, p = F.col("deal_price_usd"), F.col("regular_price_usd"), F.col("discount_pct")
-    return (records
-            .withColumn("calculated_discount_pct", implied_discount(d, r))
-            .withColumn("record_status", record_status(d, r, p))
-            .withColumn("is_discount", F.col("record_status") == F.lit("valid_discount")))
+    status = record_status(d, r, p)
+    return records.withColumns({"calculated_discount_pct": implied_discount(d, r),
+                                "record_status": status,
+                                "is_discount": status == F.lit("valid_discount")})
 
 
 def build_price_timeline(history: DataFrame, release_dates: DataFrame,
