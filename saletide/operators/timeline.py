@@ -79,7 +79,8 @@ def _starts_episode(is_discount: Column, prev: Column, ts: Column) -> Column:
                           | (days_between(prev["ts"], ts) > EPISODE_GAP_DAYS))
 
 
-def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None) -> DataFrame:
+def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
+                      materialize: bool = False) -> DataFrame:
     """Number records, find episode starts and number discounts per game.
 
     ``classified`` holds distinct records with ``bucket``, ``record_status`` and
@@ -90,6 +91,11 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None)
     ``per_game`` (one row per game_id) is attached through the small block
     table, so per-game attributes reach the records without another shuffle
     of the log on the game key alone.
+
+    The locally scanned records feed both the block summary and the final
+    join.  With ``materialize`` they are checkpointed once (to the shared
+    checkpoint folder) so the scan is not run twice; the checkpoint also
+    cuts the lineage for everything built on the timeline.
     """
     w = Window.partitionBy(KEY, "bucket").orderBy(*record_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -103,6 +109,8 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None)
                            "_disc": F.sum(F.col("is_discount").cast("int")).over(upto)})
              .withColumn("_start", _starts_episode(F.col("is_discount"), F.col("_prev"), F.col(TS)))
              .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto)))
+    if materialize:
+        local = local.checkpoint(eager=True)
 
     first_valid = F.min_by(F.struct(F.col("_rn").alias("rn"), F.col(TS).alias("ts"),
                                     F.col("record_status").alias("status"),

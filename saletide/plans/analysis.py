@@ -17,6 +17,7 @@ from saletide.operators.quantiles import median_of_counts
 from saletide.plans.catalog import Catalog
 from saletide.plans.prices import (build_price_timeline, discounts_from_timeline,
                                    normalize_prices, prices_from_timeline, release_dates_of)
+from saletide.session import shared_dir
 from saletide.sources.tables import read_tables
 
 HORIZONS = (30, 90, 180, 365)
@@ -219,8 +220,9 @@ class AnalysisBuild:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, catalog: Catalog | None = None,
-                 history: DataFrame | None = None, **scan_options):
+                 history: DataFrame | None = None, materialize: bool = True, **scan_options):
         self.spark = spark
+        self.materialize = materialize
         self.catalog = catalog or Catalog(spark, root)
         if history is None:
             history = read_tables(spark, root, ["price_history"])["price_history"]
@@ -229,7 +231,17 @@ class AnalysisBuild:
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return build_price_timeline(self.history, release_dates_of(self.catalog.info), **self.scan_options)
+        """The classified, numbered records of every game.
+
+        Several tables read the timeline, so by default its scanned records
+        are checkpointed once (to the shared checkpoint folder) instead of
+        being recomputed by each reader; the checkpoint also cuts the
+        lineage, so a lost executor never replays the scan.
+        """
+        if self.materialize:
+            shared_dir(self.spark)
+        return build_price_timeline(self.history, release_dates_of(self.catalog.info),
+                                    materialize=self.materialize, **self.scan_options)
 
     @cached_property
     def prices(self) -> DataFrame:

@@ -145,3 +145,72 @@ def enrich_game_info_job(spark: SparkSession, root: str) -> DataFrame:
 
 def key_audit_game_list_job(spark: SparkSession, root: str) -> DataFrame:
     return key_audit_game_list(read_tables(spark, root, ["game_list"])["game_list"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names), an independent
+# statement of the catalogue tables used to check the jobs above.
+
+GAME_INFO_CTES_SQL = r"""
+payload AS (
+    SELECT regexp_replace(regexp_replace(file_name, '\.json$', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS itad_uuid,
+           fetched_at, payload_id, body
+    FROM info_payloads),
+latest AS (
+    SELECT itad_uuid, body FROM (
+        SELECT *, row_number() OVER (PARTITION BY itad_uuid ORDER BY fetched_at DESC, payload_id DESC) AS rn
+        FROM payload) WHERE rn = 1),
+staged AS (
+    SELECT itad_uuid,
+           json_extract_string(body, '$.title') AS info_title,
+           json_extract_string(body, '$.type') AS type,
+           TRY_CAST(json_extract_string(body, '$.achievements') AS BOOLEAN) AS achievements,
+           TRY_CAST(json_extract_string(body, '$.mature') AS BOOLEAN) AS mature,
+           TRY_CAST(json_extract_string(body, '$.earlyAccess') AS BOOLEAN) AS early_access,
+           json_extract_string(body, '$.releaseDate') AS release_text,
+           TRY_CAST(json_extract_string(body, '$.stats.rank') AS INTEGER) AS rank,
+           TRY_CAST(json_extract_string(body, '$.stats.collected') AS INTEGER) AS collected,
+           list_filter(from_json(json_extract(body, '$.reviews'),
+                                 '[{"score":"INTEGER","source":"VARCHAR","count":"INTEGER"}]'),
+                       lambda r: r.source = 'Steam')[1] AS steam,
+           TRY_CAST(json_extract_string(body, '$.players.peak') AS BIGINT) AS peak_player_count,
+           coalesce(from_json(json_extract(body, '$.tags'), '["VARCHAR"]'), []::VARCHAR[]) AS tags
+    FROM latest),
+mapping AS (
+    SELECT DISTINCT source_seq, title,
+           regexp_replace(itad_uuid, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS itad_uuid
+    FROM game_list WHERE itad_uuid IS NOT NULL),
+core AS (
+    SELECT m.source_seq, m.title, m.itad_uuid, s.type, s.achievements, s.mature,
+           CASE WHEN regexp_matches(s.release_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                THEN TRY_CAST(s.release_text AS DATE) END AS release_date,
+           s.rank, s.collected, s.steam.score AS steam_score, s.steam.count AS steam_review_count,
+           s.early_access, s.peak_player_count
+    FROM mapping m JOIN staged s USING (itad_uuid)
+    WHERE m.itad_uuid <> '' AND s.steam.score IS NOT NULL),
+info AS (
+    SELECT title, itad_uuid, type, achievements, mature, release_date, rank, collected, steam_score,
+           steam_review_count, release_date IS NOT NULL AS has_release_date,
+           CASE WHEN steam_score <= 29 THEN 'Terrible' WHEN steam_score <= 49 THEN 'Poor'
+                WHEN steam_score <= 69 THEN 'Mixed' WHEN steam_score <= 84 THEN 'Good'
+                ELSE 'Excellent' END AS review_tier,
+           early_access, peak_player_count
+    FROM (SELECT *, row_number() OVER (PARTITION BY itad_uuid ORDER BY source_seq DESC) AS rn FROM core)
+    WHERE rn = 1),
+game_tags AS (
+    SELECT DISTINCT c.itad_uuid, c.title, t.tag
+    FROM core c JOIN (SELECT itad_uuid, unnest(tags) AS tag FROM staged) t USING (itad_uuid)
+    WHERE t.tag IS NOT NULL)
+"""
+
+ENRICH_GAME_INFO_SQL = "WITH " + GAME_INFO_CTES_SQL + "SELECT * FROM info"
+
+BUILD_GAME_TAGS_SQL = "WITH " + GAME_INFO_CTES_SQL + "SELECT * FROM game_tags"
+
+KEY_AUDIT_GAME_LIST_SQL = r"""
+SELECT itad_uuid, count(*) AS title_count, count(DISTINCT title) AS distinct_titles,
+       arg_min(title, source_seq) AS first_title, arg_max(title, source_seq) AS last_title
+FROM (SELECT regexp_replace(itad_uuid, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS itad_uuid, title, source_seq
+      FROM game_list WHERE itad_uuid IS NOT NULL)
+GROUP BY itad_uuid HAVING count(*) >= 2
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from saletide.functions.columns import SALE_BINS, cents, days_between, sale_bin, utc_wall_time
 from saletide.operators.quantiles import median_of_counts
-from saletide.plans.catalog import Catalog
+from saletide.plans.catalog import GAME_INFO_CTES_SQL, Catalog
 from saletide.sources.tables import read_tables
 
 SALE_MAX_PERCENT = 100
@@ -290,3 +290,60 @@ def infer_early_access_job(spark, root):
 
 def engagement_by_sale_bin_job(spark, root):
     return engagement_by_sale_bin(first_sale_slices(_first_sales(spark, root)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+_PRICE_ROWS_SQL = """
+SELECT DISTINCT itad_uuid, timezone('UTC', "timestamp") AS "timestamp",
+       CAST(deal_price AS DECIMAL(12,2)) AS deal_price, CAST(regular_price AS DECIMAL(12,2)) AS regular_price,
+       percent
+FROM price_history"""
+
+SALE_EVENTS_SQL = _PRICE_ROWS_SQL + " WHERE percent > 0 AND percent <= 100"
+
+PRICE_ANOMALIES_SQL = """
+SELECT *, CASE WHEN percent = 120 AND deal_price > 70 THEN 'both'
+               WHEN percent = 120 THEN 'percent_120' ELSE 'deal_over_70' END AS reason
+FROM (""" + _PRICE_ROWS_SQL + """) WHERE percent = 120 OR deal_price > 70.00"""
+
+SALE_SEASONALITY_SQL = ("SELECT month(\"timestamp\") AS sale_month, count(*) AS sale_events FROM ("
+                        + SALE_EVENTS_SQL + ") GROUP BY 1")
+
+DISCOUNT_LIFECYCLE_SQL = ("SELECT itad_uuid, min(percent) AS min_percent, max(percent) AS max_percent, "
+                          "count(*) AS sale_count, avg(percent) AS avg_percent FROM (" + SALE_EVENTS_SQL
+                          + ") GROUP BY itad_uuid")
+
+MAX_REGULAR_PRICE_SQL = """
+SELECT itad_uuid, CAST(max(regular_price) AS DECIMAL(12,2)) AS max_regular_price
+FROM price_history GROUP BY itad_uuid"""
+
+DAYS_FIRST_DISCOUNT_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+first_sale AS (
+    SELECT itad_uuid, timezone('UTC', min("timestamp")) AS ts FROM price_history
+    WHERE percent > 0 AND percent <= 100 GROUP BY itad_uuid)
+SELECT f.itad_uuid, f.ts AS "timestamp", i.release_date, i.has_release_date, i.steam_score, i.review_tier,
+       i.peak_player_count,
+       (epoch_us(f.ts) - epoch_us(CAST(i.release_date AS TIMESTAMP))) / 86400000000.0 AS first_sale_days
+FROM first_sale f JOIN info i USING (itad_uuid)
+WHERE i.release_date IS NOT NULL"""
+
+REVIEW_TIER_COUNTS_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT review_tier, count(*) AS games, count(*) FILTER (WHERE mature) AS mature_games
+FROM info GROUP BY review_tier"""
+
+ACHIEVEMENTS_BY_MATURITY_COUNTS_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT achievements, mature, count(*) AS games FROM info
+WHERE achievements IS NOT NULL AND mature IS NOT NULL GROUP BY 1, 2"""
+
+EARLY_ACCESS_RATE_BY_YEAR_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT year(release_date) AS release_year, count(early_access) AS games,
+       avg(CAST(early_access AS DOUBLE)) AS early_access_rate
+FROM info WHERE release_date IS NOT NULL GROUP BY 1"""
+
+RELEASE_SEASONALITY_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT 'all' AS scope, month(release_date) AS release_month, count(*) AS releases
+FROM info WHERE release_date IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT '2024', month(release_date), count(*) FROM info WHERE year(release_date) = 2024 GROUP BY 2"""

@@ -71,10 +71,13 @@ def classify_prices(records: DataFrame) -> DataFrame:
 
 def build_price_timeline(history: DataFrame, release_dates: DataFrame,
                          block_rows: int = DEFAULT_BLOCK_ROWS,
-                         max_hot_games: int = DEFAULT_MAX_HOT_GAMES) -> DataFrame:
+                         max_hot_games: int = DEFAULT_MAX_HOT_GAMES,
+                         materialize: bool = False) -> DataFrame:
     """Distinct classified records with record, discount and episode numbers.
 
     ``release_dates``: (game_id, reported_release_date), one row per game.
+    ``materialize`` checkpoints the scanned records once (see
+    ``scan_price_blocks``); the session must then have a checkpoint folder.
     """
     blocked = assign_blocks(normalize_prices(history), block_rows, max_hot_games)
     distinct = (blocked.repartition(KEY, "bucket")
@@ -84,7 +87,7 @@ def build_price_timeline(history: DataFrame, release_dates: DataFrame,
     same_instant = Window.partitionBy(KEY, "bucket", TS)
     classified = (classify_prices(distinct)
                   .withColumn("ambiguous_timestamp", F.count(F.lit(1)).over(same_instant) > 1))
-    scanned = scan_price_blocks(classified, release_dates)
+    scanned = scan_price_blocks(classified, release_dates, materialize)
     return scanned.withColumn("days_from_release", days_between("reported_release_date", TS))
 
 
@@ -107,3 +110,59 @@ def build_prices(history: DataFrame, info: DataFrame, **kw) -> DataFrame:
 
 def build_discounts(history: DataFrame, info: DataFrame, **kw) -> DataFrame:
     return discounts_from_timeline(build_price_timeline(history, release_dates_of(info), **kw))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names): the same records,
+# numbered with plain per-game windows.
+
+def _price_ctes_sql() -> str:
+    from saletide.plans.catalog import GAME_INFO_CTES_SQL
+    return GAME_INFO_CTES_SQL + r""",
+recs AS (
+    SELECT DISTINCT itad_uuid AS game_id, timezone('UTC', "timestamp") AS observed_at,
+           CAST(deal_price AS DECIMAL(12,2)) AS d, CAST(regular_price AS DECIMAL(12,2)) AS r, percent AS p
+    FROM price_history),
+prices AS (
+    SELECT game_id, observed_at, d AS deal_price_usd, r AS regular_price_usd, p AS discount_pct,
+           CAST(row_number() OVER (PARTITION BY game_id ORDER BY observed_at, d NULLS LAST, r NULLS LAST,
+                                   p NULLS LAST) AS INTEGER) AS price_record_number,
+           CASE WHEN r > 0 THEN round_even(CAST(100 * (r - d) AS DOUBLE) / CAST(r AS DOUBLE), 2) END
+               AS calculated_discount_pct,
+           CASE WHEN coalesce(d >= 0 AND r > 0 AND d <= r + 0.01 AND p BETWEEN 1 AND 100
+                              AND abs(100 * (r - d) - p * r) <= r, false) THEN 'valid_discount'
+                WHEN coalesce(d >= 0 AND r >= 0 AND p = 0 AND abs(d - r) <= 0.01, false) THEN 'valid_full_price'
+                ELSE 'invalid' END AS record_status,
+           count(*) OVER (PARTITION BY game_id, observed_at) > 1 AS ambiguous_timestamp,
+           i.release_date AS reported_release_date,
+           (epoch_us(observed_at) - epoch_us(CAST(i.release_date AS TIMESTAMP))) / 86400000000.0
+               AS days_from_release
+    FROM recs LEFT JOIN info i ON i.itad_uuid = recs.game_id),
+valid AS (
+    SELECT *, lag(record_status) OVER w AS prev_status, lag(observed_at) OVER w AS prev_at
+    FROM prices WHERE record_status <> 'invalid'
+    WINDOW w AS (PARTITION BY game_id ORDER BY price_record_number)),
+episodes AS (
+    SELECT *, sum(CAST(is_episode_start AS INTEGER)) OVER (
+                  PARTITION BY game_id ORDER BY price_record_number ROWS UNBOUNDED PRECEDING)
+                  AS discount_episode_number
+    FROM (SELECT *, record_status = 'valid_discount'
+                    AND (prev_status IS NULL OR prev_status <> 'valid_discount'
+                         OR (epoch_us(observed_at) - epoch_us(prev_at)) / 86400000000.0 > 14) AS is_episode_start
+          FROM valid)),
+discounts AS (
+    SELECT game_id,
+           CAST(row_number() OVER (PARTITION BY game_id ORDER BY price_record_number) AS INTEGER)
+               AS discount_record_number,
+           discount_episode_number, is_episode_start, observed_at, deal_price_usd, regular_price_usd,
+           discount_pct, reported_release_date, days_from_release
+    FROM episodes WHERE record_status = 'valid_discount')
+"""
+
+
+BUILD_PRICES_SQL = ("WITH " + _price_ctes_sql() + "SELECT "
+                    + ", ".join("record_status = 'valid_discount' AS is_discount" if c == "is_discount" else c
+                                for c in PRICES_COLUMNS)
+                    + " FROM prices")
+
+BUILD_DISCOUNTS_SQL = "WITH " + _price_ctes_sql() + "SELECT * FROM discounts"

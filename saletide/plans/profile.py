@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saletide.functions.columns import log_peak, price_tier
 from saletide.operators.quantiles import box_stats, describe, quantiles_of_counts
-from saletide.plans.catalog import Catalog
+from saletide.plans.catalog import GAME_INFO_CTES_SQL, Catalog
 from saletide.plans.explore import (discount_lifecycle, first_sale_slices, days_first_discount,
                                     max_regular_price, price_rows, sale_events)
 from saletide.sources.tables import read_tables
@@ -323,3 +323,27 @@ def log_peak_by_price_tier(history: DataFrame, info: DataFrame) -> DataFrame:
 def box_stats_log_peak_by_price_tier_job(spark, root):
     rows = log_peak_by_price_tier(_history(spark, root), _catalog(spark, root).info)
     return box_stats(rows, ["price_tier"], "log_peak")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+DISTINCT_CONTENT_TYPES_SQL = "WITH " + GAME_INFO_CTES_SQL + "SELECT DISTINCT type FROM info"
+
+TOP_TAGS_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY games DESC, tag) AS INTEGER) AS position, tag, games FROM (
+    SELECT tag, count(*) AS games FROM (SELECT DISTINCT itad_uuid, tag FROM game_tags) GROUP BY tag)
+ORDER BY games DESC, tag LIMIT 7"""
+
+DESCRIBE_PRICE_HISTORY_SQL = """
+WITH rows AS (""" + """
+    SELECT DISTINCT itad_uuid, "timestamp", CAST(deal_price AS DECIMAL(12,2)) AS deal_price,
+           CAST(regular_price AS DECIMAL(12,2)) AS regular_price, percent FROM price_history),
+long AS (
+    SELECT 'deal_price' AS metric, CAST(deal_price AS DOUBLE) AS value FROM rows
+    UNION ALL SELECT 'regular_price', CAST(regular_price AS DOUBLE) FROM rows
+    UNION ALL SELECT 'percent', CAST(percent AS DOUBLE) FROM rows)
+SELECT metric, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long GROUP BY metric"""
