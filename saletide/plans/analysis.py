@@ -296,3 +296,96 @@ def validate_analysis_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return AnalysisBuild(spark, root).report()
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _analysis_ctes_sql() -> str:
+    from saletide.plans.prices import _price_ctes_sql
+    return _price_ctes_sql() + r""",
+cutoff AS (SELECT max(observed_at) AS c FROM prices),
+ids AS (
+    SELECT game_id, arg_min(title, source_seq) AS list_title FROM (
+        SELECT regexp_replace(itad_uuid, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS game_id, title, source_seq
+        FROM game_list WHERE itad_uuid IS NOT NULL)
+    WHERE game_id <> '' GROUP BY game_id),
+tag_lists AS (SELECT itad_uuid AS game_id, list_sort(list_distinct(list(tag))) AS tags FROM game_tags GROUP BY 1),
+coverage AS (
+    SELECT game_id, min(observed_at) AS first_price_observed_at, bool_or(ambiguous_timestamp) AS amb
+    FROM prices GROUP BY game_id),
+dim AS (
+    SELECT ids.game_id, i.type AS content_type, i.release_date AS reported_release_date,
+           i.steam_score AS steam_review_score, i.steam_review_count, i.early_access, i.peak_player_count,
+           coalesce(i.title, ids.list_title) AS title, coalesce(t.tags, []::VARCHAR[]) AS tags,
+           coalesce(i.type = 'game', false) AS is_game, cv.first_price_observed_at,
+           (epoch_us(cv.first_price_observed_at) - epoch_us(CAST(i.release_date AS TIMESTAMP))) / 86400000000.0
+               AS price_coverage_start_days,
+           cv.first_price_observed_at IS NOT NULL AS has_price_history,
+           coalesce(cv.amb, false) AS has_ambiguous_price_history,
+           coalesce(i.type = 'game' AND i.release_date IS NOT NULL
+                    AND CAST(i.release_date AS TIMESTAMP) <= (SELECT c FROM cutoff)
+                    AND cv.first_price_observed_at IS NOT NULL
+                    AND (epoch_us(cv.first_price_observed_at) - epoch_us(CAST(i.release_date AS TIMESTAMP)))
+                        / 86400000000.0 BETWEEN -1 AND 7
+                    AND NOT coalesce(cv.amb, false), false) AS discount_timing_eligible
+    FROM ids LEFT JOIN info i ON i.itad_uuid = ids.game_id
+             LEFT JOIN tag_lists t ON t.game_id = ids.game_id
+             LEFT JOIN coverage cv ON cv.game_id = ids.game_id),
+counts AS (
+    SELECT game_id, count(*) AS n, count(*) FILTER (WHERE record_status = 'invalid') AS bad
+    FROM prices GROUP BY game_id),
+launch AS (
+    SELECT game_id, arg_min(regular_price_usd, price_record_number) AS release_price_usd FROM prices
+    WHERE record_status <> 'invalid' AND regular_price_usd > 0 AND days_from_release BETWEEN -1 AND 30
+    GROUP BY game_id),
+first_discounts AS (
+    SELECT game_id, min(observed_at) AS first_discount_at,
+           arg_min(discount_pct, discount_record_number) AS first_discount_pct,
+           quantile_cont(discount_pct, 0.5) AS median_discount_pct, max(discount_pct) AS max_discount_pct,
+           count(DISTINCT discount_episode_number) AS episodes
+    FROM discounts WHERE days_from_release >= -1 GROUP BY game_id),
+timing AS (
+    SELECT d.game_id, d.discount_timing_eligible AS eligible, d.reported_release_date,
+           coalesce(c.n, 0) AS price_record_count, coalesce(c.bad, 0) AS invalid_price_record_count,
+           l.release_price_usd, f.first_discount_at, f.first_discount_pct, f.median_discount_pct,
+           f.max_discount_pct, coalesce(f.episodes, 0) AS discount_episode_count,
+           CASE WHEN d.discount_timing_eligible AND f.first_discount_at IS NOT NULL
+                THEN greatest((epoch_us(f.first_discount_at) - epoch_us(CAST(d.reported_release_date AS TIMESTAMP)))
+                              / 86400000000.0, 0.0) END AS days_to_first_discount,
+           (epoch_us((SELECT c FROM cutoff)) - epoch_us(CAST(d.reported_release_date AS TIMESTAMP)))
+               / 86400000000.0 AS followup_days
+    FROM dim d LEFT JOIN counts c USING (game_id) LEFT JOIN launch l USING (game_id)
+               LEFT JOIN first_discounts f USING (game_id)),
+summary AS (
+    SELECT game_id, eligible AS discount_timing_eligible, price_record_count, invalid_price_record_count,
+           release_price_usd, first_discount_at, first_discount_pct, median_discount_pct, max_discount_pct,
+           discount_episode_count, reported_release_date, days_to_first_discount, followup_days,
+           first_discount_at IS NOT NULL AS has_observed_discount,
+           eligible AND first_discount_at IS NULL AS right_censored,
+           CASE WHEN eligible AND coalesce(followup_days >= 30, false)
+                THEN coalesce(days_to_first_discount BETWEEN 0 AND 30, false) END AS discounted_within_30_days,
+           CASE WHEN eligible AND coalesce(followup_days >= 90, false)
+                THEN coalesce(days_to_first_discount BETWEEN 0 AND 90, false) END AS discounted_within_90_days,
+           CASE WHEN eligible AND coalesce(followup_days >= 180, false)
+                THEN coalesce(days_to_first_discount BETWEEN 0 AND 180, false) END AS discounted_within_180_days,
+           CASE WHEN eligible AND coalesce(followup_days >= 365, false)
+                THEN coalesce(days_to_first_discount BETWEEN 0 AND 365, false) END AS discounted_within_365_days
+    FROM timing),
+comparison_base AS (
+    SELECT d.game_id, d.title, d.tags, year(d.reported_release_date) AS release_year, d.steam_review_score,
+           d.early_access, s.release_price_usd,
+           CASE WHEN s.release_price_usd < 0 THEN NULL WHEN s.release_price_usd < 10 THEN 'Under $10'
+                WHEN s.release_price_usd < 20 THEN '$10–19.99' WHEN s.release_price_usd < 30 THEN '$20–29.99'
+                WHEN s.release_price_usd < 60 THEN '$30–59.99' WHEN s.release_price_usd >= 60 THEN '$60+'
+           END AS price_band,
+           s.days_to_first_discount, s.first_discount_pct, s.followup_days, s.discounted_within_30_days,
+           s.discounted_within_90_days, s.discounted_within_180_days, s.discounted_within_365_days
+    FROM dim d JOIN summary s USING (game_id)
+    WHERE d.is_game AND d.discount_timing_eligible)
+"""
+
+
+BUILD_DIM_GAME_SQL = "WITH " + _analysis_ctes_sql() + "SELECT * FROM dim"
+
+BUILD_DISCOUNT_SUMMARY_SQL = "WITH " + _analysis_ctes_sql() + "SELECT * FROM summary"

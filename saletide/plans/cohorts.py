@@ -338,3 +338,40 @@ def cohort_facets_job(spark: SparkSession, root: str) -> DataFrame:
 
 def list_comparables_job(spark: SparkSession, root: str) -> DataFrame:
     return list_comparables(comparison_base_of(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _cohort_sql(select: str) -> str:
+    from saletide.plans.analysis import _analysis_ctes_sql
+    return "WITH " + _analysis_ctes_sql() + select
+
+
+COMPARISON_BASE_SQL = _cohort_sql("SELECT * FROM comparison_base")
+
+BENCHMARK_PLAN_SQL = _cohort_sql("""
+SELECT count(*) AS comparable_games, count(*) FILTER (WHERE followup_days >= 90) AS observed_games,
+       100.0 * count(*) FILTER (WHERE followup_days >= 90 AND days_to_first_discount BETWEEN 0 AND 90)
+           / nullif(count(*) FILTER (WHERE followup_days >= 90), 0) AS discounted_pct,
+       100.0 * count(*) FILTER (WHERE followup_days >= 90 AND days_to_first_discount BETWEEN 0 AND 90
+                                AND first_discount_pct >= 20)
+           / nullif(count(*) FILTER (WHERE followup_days >= 90), 0) AS matched_pct,
+       count(*) FILTER (WHERE followup_days >= 90) < 50 AS small_sample
+FROM comparison_base""")
+
+WINDOW_CURVE_SQL = _cohort_sql("""
+SELECT w AS window_days, count(flag) AS games_observed,
+       coalesce(100.0 * count(*) FILTER (WHERE flag) / nullif(count(flag), 0), 0.0) AS discounted_pct
+FROM (SELECT 30 AS w, discounted_within_30_days AS flag FROM comparison_base
+      UNION ALL SELECT 90, discounted_within_90_days FROM comparison_base
+      UNION ALL SELECT 180, discounted_within_180_days FROM comparison_base
+      UNION ALL SELECT 365, discounted_within_365_days FROM comparison_base
+      UNION ALL SELECT w, NULL FROM (VALUES (30), (90), (180), (365)) v(w))
+GROUP BY w""")
+
+LIST_COMPARABLES_SQL = _cohort_sql("""
+SELECT game_id, title, release_year, release_price_usd, steam_review_score, days_to_first_discount,
+       first_discount_pct,
+       row_number() OVER (ORDER BY days_to_first_discount ASC NULLS LAST, game_id) AS position
+FROM comparison_base""")
