@@ -24,12 +24,38 @@ def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
 
 
 def _with_cumulative(hist: DataFrame, groups: list[str], value: str, count: str) -> DataFrame:
+    """Cumulative counts with one window per group: right when a group's
+    distinct values are few (bounded domains such as whole percents)."""
     order = Window.partitionBy(*groups).orderBy(value)
     whole = Window.partitionBy(*groups)
     return (hist.withColumn("_cum", F.sum(count).over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_total", F.sum(count).over(whole)))
 
 
+def _with_spread_cumulative(hist: DataFrame, groups: list[str], value: str, count: str,
+                            partitions: int | None = None) -> DataFrame:
+    """Cumulative counts without gathering a group in one task.
+
+    The counts are range-partitioned on (groups, value), so a group with many
+    distinct values spans several partitions.  Each (partition, group) chunk
+    gets a local running sum; a small table of chunk totals (one row per chunk)
+    gives every chunk its offset within its group and the group's total.
+    """
+    n = partitions or int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (hist.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
+              .withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    chunks = ranged.withColumn("_lcum", F.sum(count).over(local))
+    sizes = chunks.groupBy("_part", *groups).agg(F.sum(count).alias("_psum"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_psum").over(before), F.lit(0)))
+               .withColumn("_total", F.sum("_psum").over(Window.partitionBy(*groups)))
+               .drop("_psum"))
+    return (chunks.join(offsets, ["_part", *groups], "inner")
+            .withColumn("_cum", F.col("_off") + F.col("_lcum"))
+            .drop("_part", "_lcum", "_off"))
+
+
 def _quantile_exprs(value: str, probs: dict[str, float]) -> list[Column]:
     exprs = [F.max("_total").alias("_n")]
     v = F.col(value).cast("double")
@@ -50,27 +76,31 @@ def _finish(df: DataFrame, probs: dict[str, float]) -> DataFrame:
 
 
 def quantiles_of_counts(hist: DataFrame, groups: list[str], value: str, count: str,
-                        probs: dict[str, float]) -> DataFrame:
+                        probs: dict[str, float], bounded: bool = False) -> DataFrame:
     """Interpolated quantiles per group from a (groups, value, count) table.
 
-    ``probs`` maps output column names to probabilities in [0, 1].
+    ``probs`` maps output column names to probabilities in [0, 1].  With
+    ``bounded`` (each group has few distinct values) a single window per group
+    is used; otherwise groups are spread over range partitions.
     """
     if not groups:
-        res = quantiles_of_counts(hist.withColumn("_g", F.lit(0)), ["_g"], value, count, probs)
+        res = quantiles_of_counts(hist.withColumn("_g", F.lit(0)), ["_g"], value, count, probs, bounded)
         return res.drop("_g")
-    cum = _with_cumulative(hist, groups, value, count)
+    cum = (_with_cumulative(hist, groups, value, count) if bounded
+           else _with_spread_cumulative(hist, groups, value, count))
     agg = cum.groupBy(*groups).agg(*_quantile_exprs(value, probs))
     return _finish(agg, probs)
 
 
 def median_of_counts(hist: DataFrame, groups: list[str], value: str, count: str,
-                     name: str = "median") -> DataFrame:
-    return quantiles_of_counts(hist, groups, value, count, {name: 0.5})
+                     name: str = "median", bounded: bool = False) -> DataFrame:
+    return quantiles_of_counts(hist, groups, value, count, {name: 0.5}, bounded)
 
 
-def quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
+              bounded: bool = False) -> DataFrame:
     """Exact interpolated quantiles of the non-NULL values of ``value`` per group."""
-    return quantiles_of_counts(value_counts(df, groups, value), groups, value, "count", probs)
+    return quantiles_of_counts(value_counts(df, groups, value), groups, value, "count", probs, bounded)
 
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}

@@ -110,7 +110,7 @@ def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame, cutof
     # The percent is a small integer, so the median comes from per-game value
     # counts: exact, and bounded per game whatever its number of records.
     medians = median_of_counts(post.groupBy("game_id", "discount_pct").count(),
-                               ["game_id"], "discount_pct", "count", "median_discount_pct")
+                               ["game_id"], "discount_pct", "count", "median_discount_pct", bounded=True)
     cutoff = history_cutoff(prices) if cutoff is None else cutoff
     base = dim.select("game_id", "discount_timing_eligible", "reported_release_date")
     df = (base.join(counts, "game_id", "left").join(launch, "game_id", "left")

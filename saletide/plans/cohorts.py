@@ -161,8 +161,9 @@ def depth_by_timing(cohort: DataFrame) -> DataFrame:
     counts = rows.groupBy("timing_bucket").agg(F.count(F.lit(1)).alias("games"))
     hist = (rows.filter(F.col("first_discount_pct").isNotNull())
             .groupBy("timing_bucket", "first_discount_pct").count())
+    # First depths are whole percents, so each bucket has at most 100 distinct values.
     med = median_of_counts(hist, ["timing_bucket"], "first_discount_pct", "count",
-                           "median_first_discount_pct")
+                           "median_first_discount_pct", bounded=True)
     return (levels.join(counts, "timing_bucket", "left").join(med, "timing_bucket", "left")
             .select("timing_bucket", "bucket_order",
                     F.coalesce("games", F.lit(0)).cast("bigint").alias("games"),

@@ -20,12 +20,14 @@ def test_positions_are_gap_free_and_ordered(spark):
     assert [(r["k"], r["id"]) for r in by_pos] == want
 
 
-def test_quantiles_interpolate_like_numpy(spark):
+@pytest.mark.parametrize("bounded", [False, True])
+def test_quantiles_interpolate_like_numpy(spark, bounded):
     rng = np.random.default_rng(2)
-    rows = [("a", float(v)) for v in rng.integers(0, 30, 501)] + [("b", v) for v in (10.0, 20.0, 30.0, 50.0)]
+    rows = [("a", float(v)) for v in rng.integers(0, 3000, 5001)] + [("b", v) for v in (10.0, 20.0, 30.0, 50.0)]
     rows += [("c", 7.0), ("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in quantiles(df, ["g"], "v", {"p25": 0.25, "median": 0.5, "p75": 0.75}).collect()}
+    got = {r["g"]: r for r in quantiles(df, ["g"], "v", {"p25": 0.25, "median": 0.5, "p75": 0.75},
+                                         bounded=bounded).collect()}
     for g in ("a", "b", "c"):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for name, p in (("p25", 0.25), ("median", 0.5), ("p75", 0.75)):
