@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.session import shared_dir
+from saletide.session import reliable_checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -34,8 +34,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
               .withColumn("_mid", mid)
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    shared_dir(df.sparkSession)
-    ranked = ranked.checkpoint(eager=True)
+    ranked = reliable_checkpoint(ranked)
     # One row per partition: small by construction, so broadcasting it is safe.
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

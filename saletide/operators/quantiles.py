@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.session import shared_dir
+from saletide.session import reliable_checkpoint
 
 
 def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -50,8 +50,7 @@ def _with_spread_cumulative(hist: DataFrame, groups: list[str], value: str, coun
     ranged = (hist.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
               .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    shared_dir(hist.sparkSession)
-    chunks = ranged.withColumn("_lcum", F.sum(count).over(local)).checkpoint(eager=True)
+    chunks = reliable_checkpoint(ranged.withColumn("_lcum", F.sum(count).over(local)))
     sizes = chunks.groupBy("_part", *groups).agg(F.sum(count).alias("_psum"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_psum").over(before), F.lit(0)))

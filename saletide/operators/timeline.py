@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saletide.session import reliable_checkpoint
+
 from saletide.functions.columns import days_between, epoch_micros
 
 KEY = "game_id"
@@ -110,7 +112,7 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
              .withColumn("_start", _starts_episode(F.col("is_discount"), F.col("_prev"), F.col(TS)))
              .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto)))
     if materialize:
-        local = local.checkpoint(eager=True)
+        local = reliable_checkpoint(local)
 
     first_valid = F.min_by(F.struct(F.col("_rn").alias("rn"), F.col(TS).alias("ts"),
                                     F.col("record_status").alias("status"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting), UTC session time and no web UI.
@@ -56,3 +56,20 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    A reliable checkpoint writes its input in a second job; persisting first
+    lets that job read the cached blocks instead of recomputing the plan.
+    The cache is released once the checkpoint files exist, and the returned
+    frame keeps the input's partitioning.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
