@@ -376,3 +376,54 @@ SELECT game_id, title, release_year, release_price_usd, steam_review_score, days
        first_discount_pct,
        row_number() OVER (ORDER BY days_to_first_discount ASC NULLS LAST, game_id) AS position
 FROM comparison_base""")
+
+_PLAN_MEASURES_SQL = """
+count(*) AS comparable_games, count(*) FILTER (WHERE followup_days >= {d}) AS observed_games,
+100.0 * count(*) FILTER (WHERE followup_days >= {d} AND days_to_first_discount BETWEEN 0 AND {d})
+    / nullif(count(*) FILTER (WHERE followup_days >= {d}), 0) AS discounted_pct,
+100.0 * count(*) FILTER (WHERE followup_days >= {d} AND days_to_first_discount BETWEEN 0 AND {d}
+                         AND first_discount_pct >= {p})
+    / nullif(count(*) FILTER (WHERE followup_days >= {d}), 0) AS matched_pct,
+count(*) FILTER (WHERE followup_days >= {d}) < 50 AS small_sample"""
+
+BENCHMARK_GRID_SQL = _cohort_sql("""
+SELECT g.target_days, g.target_depth, """ + _PLAN_MEASURES_SQL.format(d="g.target_days", p="g.target_depth")
+                                 .replace("count(*)", "count(c.game_id)") + """
+FROM (SELECT CAST(d AS INTEGER) AS target_days, CAST(p AS INTEGER) AS target_depth
+      FROM unnest([30, 90, 180, 365]) t(d), range(5, 80, 5) r(p)) g
+LEFT JOIN comparison_base c ON true
+GROUP BY g.target_days, g.target_depth""")
+
+TAG_BENCHMARKS_SQL = _cohort_sql("""
+SELECT tag, """ + _PLAN_MEASURES_SQL.format(d=90, p=20) + """
+FROM (SELECT DISTINCT game_id, unnest(tags) AS tag, followup_days, days_to_first_discount, first_discount_pct
+      FROM comparison_base) WHERE tag IS NOT NULL GROUP BY tag""")
+
+DEPTH_BY_TIMING_SQL = _cohort_sql("""
+SELECT b.timing_bucket, b.bucket_order, count(x.timing_bucket) AS games,
+       quantile_cont(x.first_discount_pct, 0.5) AS median_first_discount_pct
+FROM (VALUES ('0–30', 1), ('31–90', 2), ('91–180', 3), ('181–365', 4), ('366+', 5)) b(timing_bucket, bucket_order)
+LEFT JOIN (SELECT CASE WHEN days_to_first_discount > -1 AND days_to_first_discount <= 30 THEN '0–30'
+                       WHEN days_to_first_discount > 30 AND days_to_first_discount <= 90 THEN '31–90'
+                       WHEN days_to_first_discount > 90 AND days_to_first_discount <= 180 THEN '91–180'
+                       WHEN days_to_first_discount > 180 AND days_to_first_discount <= 365 THEN '181–365'
+                       WHEN days_to_first_discount > 365 THEN '366+' END AS timing_bucket, first_discount_pct
+           FROM comparison_base WHERE days_to_first_discount IS NOT NULL) x
+  ON x.timing_bucket = b.timing_bucket
+GROUP BY b.timing_bucket, b.bucket_order""")
+
+COHORT_FACETS_SQL = _cohort_sql("""
+SELECT DISTINCT 'tag' AS facet, tag AS value FROM (SELECT unnest(tags) AS tag FROM comparison_base)
+WHERE tag IS NOT NULL
+UNION ALL SELECT DISTINCT 'price_band', price_band FROM comparison_base WHERE price_band IS NOT NULL
+UNION ALL SELECT 'year_min', CAST(min(release_year) AS VARCHAR) FROM comparison_base HAVING count(release_year) > 0
+UNION ALL SELECT 'year_max', CAST(max(release_year) AS VARCHAR) FROM comparison_base HAVING count(release_year) > 0""")
+
+PRICE_BAND_WINDOW_CURVES_SQL = _cohort_sql("""
+SELECT price_band, w AS window_days, count(flag) AS games_observed,
+       coalesce(100.0 * count(*) FILTER (WHERE flag) / nullif(count(flag), 0), 0.0) AS discounted_pct
+FROM (SELECT price_band, 30 AS w, discounted_within_30_days AS flag FROM comparison_base
+      UNION ALL SELECT price_band, 90, discounted_within_90_days FROM comparison_base
+      UNION ALL SELECT price_band, 180, discounted_within_180_days FROM comparison_base
+      UNION ALL SELECT price_band, 365, discounted_within_365_days FROM comparison_base)
+GROUP BY price_band, w""")

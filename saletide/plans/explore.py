@@ -347,3 +347,64 @@ SELECT 'all' AS scope, month(release_date) AS release_month, count(*) AS release
 FROM info WHERE release_date IS NOT NULL GROUP BY 2
 UNION ALL
 SELECT '2024', month(release_date), count(*) FROM info WHERE year(release_date) = 2024 GROUP BY 2"""
+
+CROSSTAB_TIER_MATURITY_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+cells AS (SELECT mature, review_tier, count(*) AS games FROM info
+          WHERE mature IS NOT NULL AND review_tier IS NOT NULL GROUP BY 1, 2)
+SELECT m.mature, t.review_tier, coalesce(c.games, 0) AS games
+FROM (SELECT DISTINCT mature FROM cells) m CROSS JOIN (SELECT DISTINCT review_tier FROM cells) t
+LEFT JOIN cells c ON c.mature = m.mature AND c.review_tier = t.review_tier"""
+
+TIER_SHARES_BY_MATURITY_SQL = ("SELECT mature, review_tier, games / sum(games) OVER (PARTITION BY mature) AS share "
+                               "FROM (" + CROSSTAB_TIER_MATURITY_SQL + ")")
+
+TIER_SHARES_BY_RELEASE_MONTH_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+cells AS (SELECT month(release_date) AS release_month, review_tier, count(*) AS games FROM info
+          WHERE release_date IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT m.release_month, t.review_tier, coalesce(c.games, 0) AS games
+         FROM (SELECT DISTINCT release_month FROM cells) m CROSS JOIN (SELECT DISTINCT review_tier FROM cells) t
+         LEFT JOIN cells c ON c.release_month = m.release_month AND c.review_tier = t.review_tier)
+SELECT release_month, review_tier, games, games / sum(games) OVER (PARTITION BY release_month) AS share FROM grid"""
+
+PEAK_BY_RELEASE_MONTH_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT month(release_date) AS release_month, count(peak_player_count) AS games_with_peak,
+       avg(peak_player_count) AS mean_peak, quantile_cont(peak_player_count, 0.5) AS median_peak
+FROM info WHERE release_date IS NOT NULL GROUP BY 1"""
+
+
+_FIRST_SALE_CTES_SQL = GAME_INFO_CTES_SQL + """,
+first_sale AS (
+    SELECT itad_uuid, timezone('UTC', min("timestamp")) AS ts FROM price_history
+    WHERE percent > 0 AND percent <= 100 GROUP BY itad_uuid),
+fs AS (
+    SELECT f.itad_uuid, (epoch_us(f.ts) - epoch_us(CAST(i.release_date AS TIMESTAMP))) / 86400000000.0 AS d,
+           i.peak_player_count
+    FROM first_sale f JOIN info i USING (itad_uuid) WHERE i.release_date IS NOT NULL)
+"""
+
+FIRST_SALE_SLICES_SQL = "WITH " + _FIRST_SALE_CTES_SQL + """
+SELECT 'pre_release' AS slice, itad_uuid, d AS first_sale_days, peak_player_count FROM fs WHERE d < 0
+UNION ALL SELECT 'post_release', itad_uuid, d, peak_player_count FROM fs WHERE d >= 0
+UNION ALL SELECT 'first_year', itad_uuid, d, peak_player_count FROM fs WHERE d >= 0 AND d <= 365"""
+
+GAMES_DISCOUNTED_BEFORE_RELEASE_SQL = "WITH " + _FIRST_SALE_CTES_SQL + """
+SELECT i.itad_uuid, i.title, i.release_date, i.early_access, fs.d AS first_sale_days
+FROM info i JOIN fs USING (itad_uuid) WHERE fs.d < 0"""
+
+INFER_EARLY_ACCESS_SQL = "WITH " + _FIRST_SALE_CTES_SQL + """
+SELECT i.itad_uuid, i.early_access AS stated_early_access,
+       CASE WHEN fs.d < 0 THEN true ELSE i.early_access END AS inferred_early_access
+FROM info i LEFT JOIN fs USING (itad_uuid)"""
+
+ENGAGEMENT_BY_SALE_BIN_SQL = "WITH " + _FIRST_SALE_CTES_SQL + """,
+binned AS (
+    SELECT CASE WHEN d > 0 AND d <= 7 THEN '0-7' WHEN d > 7 AND d <= 30 THEN '8-30'
+                WHEN d > 30 AND d <= 90 THEN '31-90' WHEN d > 90 AND d <= 150 THEN '91-150'
+                WHEN d > 150 AND d <= 365 THEN '150+' END AS sale_bin, peak_player_count AS peak
+    FROM fs WHERE d >= 0 AND d <= 365)
+SELECT b.sale_bin, b.bin_order, count(x.sale_bin) AS games,
+       avg(x.peak) FILTER (WHERE x.peak <= 200000) AS mean_peak,
+       quantile_cont(x.peak, 0.5) FILTER (WHERE x.peak <= 200000) AS median_peak
+FROM (VALUES ('0-7', 1), ('8-30', 2), ('31-90', 3), ('91-150', 4), ('150+', 5)) b(sale_bin, bin_order)
+LEFT JOIN binned x ON x.sale_bin = b.sale_bin
+GROUP BY b.sale_bin, b.bin_order"""
