@@ -389,3 +389,36 @@ comparison_base AS (
 BUILD_DIM_GAME_SQL = "WITH " + _analysis_ctes_sql() + "SELECT * FROM dim"
 
 BUILD_DISCOUNT_SUMMARY_SQL = "WITH " + _analysis_ctes_sql() + "SELECT * FROM summary"
+
+DATA_QUALITY_REPORT_SQL = "WITH " + _analysis_ctes_sql() + """
+SELECT (SELECT count(*) FROM dim) AS resolved_games, (SELECT count(*) FROM price_history) AS source_price_records,
+       (SELECT count(*) FROM prices) AS distinct_price_records,
+       (SELECT count(*) FROM discounts) AS valid_discount_records,
+       (SELECT count(*) FROM prices WHERE record_status = 'invalid') AS invalid_price_records,
+       (SELECT count(*) FROM dim WHERE discount_timing_eligible) AS eligible_games,
+       (SELECT count(*) FROM summary WHERE right_censored) AS right_censored_games,
+       (SELECT c FROM cutoff) AS cutoff"""
+
+VALIDATE_ANALYSIS_TABLES_SQL = "WITH " + _analysis_ctes_sql() + """
+SELECT * FROM (VALUES
+    ('unique_game_id', (SELECT count(*) - count(DISTINCT game_id) + count(*) FILTER (WHERE game_id IS NULL) FROM dim)),
+    ('unique_price_key', (SELECT count(*) FROM prices) - (SELECT count(*) FROM (SELECT DISTINCT game_id,
+        observed_at, deal_price_usd, regular_price_usd, discount_pct FROM prices))),
+    ('known_priced_game', (SELECT count(*) FROM prices WHERE game_id NOT IN (SELECT game_id FROM dim))),
+    ('discount_count', abs((SELECT count(*) FROM discounts)
+                           - (SELECT count(*) FROM prices WHERE record_status = 'valid_discount'))),
+    ('discount_range', (SELECT count(*) FROM discounts WHERE NOT coalesce(discount_pct BETWEEN 1 AND 100, false))),
+    ('summary_grain', abs((SELECT count(*) FROM summary) - (SELECT count(*) FROM dim))
+                      + (SELECT count(*) - count(DISTINCT game_id) FROM summary)),
+    ('nonnegative_days', (SELECT count(*) FROM summary WHERE days_to_first_discount < 0)),
+    ('censoring', (SELECT count(*) FROM summary WHERE right_censored IS DISTINCT FROM
+                   (discount_timing_eligible AND NOT has_observed_discount))),
+    ('horizon_nulls', (SELECT count(*) FILTER (WHERE NOT (discount_timing_eligible AND coalesce(followup_days >= 30, false))
+                                               AND discounted_within_30_days IS NOT NULL)
+                            + count(*) FILTER (WHERE NOT (discount_timing_eligible AND coalesce(followup_days >= 90, false))
+                                               AND discounted_within_90_days IS NOT NULL)
+                            + count(*) FILTER (WHERE NOT (discount_timing_eligible AND coalesce(followup_days >= 180, false))
+                                               AND discounted_within_180_days IS NOT NULL)
+                            + count(*) FILTER (WHERE NOT (discount_timing_eligible AND coalesce(followup_days >= 365, false))
+                                               AND discounted_within_365_days IS NOT NULL) FROM summary))
+) v("check", violations)"""

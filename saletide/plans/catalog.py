@@ -214,3 +214,16 @@ FROM (SELECT regexp_replace(itad_uuid, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS it
       FROM game_list WHERE itad_uuid IS NOT NULL)
 GROUP BY itad_uuid HAVING count(*) >= 2
 """
+
+STAGE_GAME_INFO_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT itad_uuid, info_title, type, achievements, mature, early_access, release_text, rank, collected,
+       steam.score AS steam_score, steam.count AS steam_review_count, peak_player_count,
+       coalesce(from_json(json_extract(l.body, '$.tags'), '["VARCHAR"]'), []::VARCHAR[]) AS tags
+FROM staged JOIN latest l USING (itad_uuid)"""
+
+BUILD_CORE_TABLES_SQL = "WITH " + GAME_INFO_CTES_SQL + """
+SELECT source_seq, title, itad_uuid, type, achievements, mature, release_date, rank, collected, steam_score,
+       steam_review_count, release_date IS NOT NULL AS has_release_date,
+       CASE WHEN steam_score <= 29 THEN 'Terrible' WHEN steam_score <= 49 THEN 'Poor'
+            WHEN steam_score <= 69 THEN 'Mixed' WHEN steam_score <= 84 THEN 'Good' ELSE 'Excellent' END AS review_tier
+FROM core"""

@@ -427,3 +427,24 @@ FROM (SELECT price_band, 30 AS w, discounted_within_30_days AS flag FROM compari
       UNION ALL SELECT price_band, 180, discounted_within_180_days FROM comparison_base
       UNION ALL SELECT price_band, 365, discounted_within_365_days FROM comparison_base)
 GROUP BY price_band, w""")
+
+BENCHMARK_PLAN_REQUESTS_SQL = _cohort_sql("""
+SELECT p.plan_id,
+       count(c.game_id) AS comparable_games,
+       count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days) AS observed_games,
+       100.0 * count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days
+                                        AND c.days_to_first_discount BETWEEN 0 AND p.target_days)
+           / nullif(count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days), 0) AS discounted_pct,
+       100.0 * count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days
+                                        AND c.days_to_first_discount BETWEEN 0 AND p.target_days
+                                        AND c.first_discount_pct >= p.target_depth)
+           / nullif(count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days), 0) AS matched_pct,
+       count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days) < 50 AS small_sample
+FROM plan_requests p
+LEFT JOIN comparison_base c
+  ON (p.year_from IS NULL OR p.year_to IS NULL OR c.release_year BETWEEN p.year_from AND p.year_to)
+ AND c.steam_review_score BETWEEN p.score_min AND p.score_max
+ AND (len(p.tags) = 0 OR len(list_intersect(p.tags, c.tags)) > 0)
+ AND (p.price_band IS NULL OR c.price_band = p.price_band)
+ AND (p.early_access IS NULL OR c.early_access = p.early_access)
+GROUP BY p.plan_id""")

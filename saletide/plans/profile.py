@@ -347,3 +347,59 @@ SELECT metric, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS
        quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS median,
        quantile_cont(value, 0.75) AS p75, max(value) AS max
 FROM long GROUP BY metric"""
+
+_BOX_SQL = """
+WITH v AS ({values}),
+q AS (SELECT {group}, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v GROUP BY {group}),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.{group}, f.n, f.q1, f.median, f.q3,
+       min(v.value) FILTER (WHERE v.value >= f.lf) AS lower_whisker,
+       max(v.value) FILTER (WHERE v.value <= f.uf) AS upper_whisker,
+       count(*) FILTER (WHERE v.value < f.lf OR v.value > f.uf) AS outliers
+FROM f JOIN v USING ({group}) GROUP BY f.{group}, f.n, f.q1, f.median, f.q3"""
+
+BOX_STATS_PRICES_SQL = _BOX_SQL.format(group="metric", values="""
+    SELECT metric, value FROM (
+        SELECT 'deal_price' AS metric, CAST(deal_price AS DOUBLE) AS value FROM r
+        UNION ALL SELECT 'regular_price', CAST(regular_price AS DOUBLE) FROM r
+        UNION ALL SELECT 'percent', CAST(percent AS DOUBLE) FROM r) WHERE value IS NOT NULL""").replace(
+    "WITH v AS", """WITH r AS (SELECT DISTINCT itad_uuid, "timestamp", CAST(deal_price AS DECIMAL(12,2)) AS deal_price,
+                         CAST(regular_price AS DECIMAL(12,2)) AS regular_price, percent FROM price_history),
+v AS""", 1)
+
+DESCRIBE_GAME_INFO_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+long AS (
+    SELECT 'rank' AS metric, CAST(rank AS DOUBLE) AS value FROM info
+    UNION ALL SELECT 'collected', CAST(collected AS DOUBLE) FROM info
+    UNION ALL SELECT 'steam_score', CAST(steam_score AS DOUBLE) FROM info
+    UNION ALL SELECT 'steam_review_count', CAST(steam_review_count AS DOUBLE) FROM info
+    UNION ALL SELECT 'peak_player_count', CAST(peak_player_count AS DOUBLE) FROM info)
+SELECT metric, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long GROUP BY metric"""
+
+DESCRIBE_TAGS_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+long AS (SELECT 'itad_uuid' AS column_name, itad_uuid AS value FROM game_tags
+         UNION ALL SELECT 'title', title FROM game_tags UNION ALL SELECT 'tag', tag FROM game_tags),
+counts AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, sum(n) AS count, count(*) AS distinct_values,
+       arg_min(value, (-n, value)) AS top, max(n) AS top_count
+FROM counts GROUP BY column_name"""
+
+TOP_TAGS_PER_TIER_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+counts AS (SELECT i.review_tier, t.tag, count(*) AS games
+           FROM (SELECT DISTINCT itad_uuid, tag FROM game_tags) t JOIN info i USING (itad_uuid)
+           WHERE i.review_tier IN ('Excellent', 'Good', 'Mixed', 'Poor') GROUP BY 1, 2)
+SELECT review_tier, position, tag, games FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY review_tier ORDER BY games DESC, tag) AS INTEGER) AS position
+    FROM counts) WHERE position <= 6"""
+
+TOP_TAGS_BY_MEDIAN_PEAK_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
+per_tag AS (SELECT t.tag, count(*) AS games_with_peak, quantile_cont(i.peak_player_count, 0.5) AS median_peak
+            FROM (SELECT DISTINCT itad_uuid, tag FROM game_tags) t JOIN info i USING (itad_uuid)
+            WHERE i.peak_player_count IS NOT NULL GROUP BY t.tag HAVING count(*) >= 15)
+SELECT CAST(row_number() OVER (ORDER BY median_peak DESC, tag) AS INTEGER) AS position, tag, games_with_peak,
+       median_peak
+FROM per_tag ORDER BY median_peak DESC, tag LIMIT 20"""
