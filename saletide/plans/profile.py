@@ -403,3 +403,70 @@ per_tag AS (SELECT t.tag, count(*) AS games_with_peak, quantile_cont(i.peak_play
 SELECT CAST(row_number() OVER (ORDER BY median_peak DESC, tag) AS INTEGER) AS position, tag, games_with_peak,
        median_peak
 FROM per_tag ORDER BY median_peak DESC, tag LIMIT 20"""
+
+
+def _histogram_sql(ctes: str, values: str, bins: str) -> str:
+    """Equal-width histogram of ``values`` (metric, value) with ``bins`` evaluated over lo and hi."""
+    return "WITH " + ctes + """
+v AS (""" + values + """),
+ext0 AS (SELECT metric, min(value) AS mn, max(value) AS mx FROM v WHERE value IS NOT NULL GROUP BY metric),
+ext AS (SELECT metric, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+               CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM ext0),
+extb AS (SELECT *, greatest(CAST(""" + bins + """ AS INTEGER), 1) AS bins FROM ext),
+raw AS (SELECT v.metric, v.value, e.lo, e.hi, e.bins,
+               least(greatest(CAST(floor((v.value - e.lo) / (e.hi - e.lo) * e.bins) AS INTEGER), 0), e.bins - 1) AS i
+        FROM v JOIN extb e USING (metric) WHERE v.value IS NOT NULL),
+idx AS (SELECT metric, CASE WHEN i > 0 AND value < lo + (hi - lo) * i / bins THEN i - 1
+                            WHEN i < bins - 1 AND value >= lo + (hi - lo) * (i + 1) / bins THEN i + 1
+                            ELSE i END AS bin_index FROM raw),
+counts AS (SELECT metric, bin_index, count(*) AS n FROM idx GROUP BY 1, 2),
+grid AS (SELECT metric, lo, hi, bins, unnest(range(bins)) AS bin_index FROM extb)
+SELECT g.metric, CAST(g.bin_index AS INTEGER) AS bin_index, g.lo + (g.hi - g.lo) * g.bin_index / g.bins AS lower,
+       CASE WHEN g.bin_index = g.bins - 1 THEN g.hi ELSE g.lo + (g.hi - g.lo) * (g.bin_index + 1) / g.bins END AS upper,
+       coalesce(c.n, 0) AS count
+FROM grid g LEFT JOIN counts c ON c.metric = g.metric AND c.bin_index = g.bin_index"""
+
+
+_SALES_CTES = """
+ev AS (SELECT DISTINCT itad_uuid, "timestamp", CAST(deal_price AS DECIMAL(12,2)) AS dp,
+              CAST(regular_price AS DECIMAL(12,2)) AS rp, percent FROM price_history
+       WHERE percent > 0 AND percent <= 100),
+life AS (SELECT itad_uuid, min(percent) AS min_percent, max(percent) AS max_percent FROM ev GROUP BY 1),"""
+
+HISTOGRAM_SALE_DEPTH_SQL = _histogram_sql(_SALES_CTES, """
+    SELECT 'percent' AS metric, CAST(percent AS DOUBLE) AS value FROM ev
+    UNION ALL SELECT 'min_percent', CAST(min_percent AS DOUBLE) FROM life
+    UNION ALL SELECT 'max_percent', CAST(max_percent AS DOUBLE) FROM life""", "25")
+
+HISTOGRAM_MAX_REGULAR_PRICE_SQL = _histogram_sql("""
+mx AS (SELECT itad_uuid, CAST(max(regular_price) AS DECIMAL(12,2)) AS p FROM price_history GROUP BY 1),""", """
+    SELECT 'max_regular_price' AS metric, CAST(p AS DOUBLE) AS value FROM mx WHERE p > 0""", "floor(hi / 5)")
+
+HISTOGRAM_GAME_METRICS_SQL = _histogram_sql(GAME_INFO_CTES_SQL + ",", """
+    SELECT 'steam_score' AS metric, CAST(steam_score AS DOUBLE) AS value FROM info
+    UNION ALL SELECT 'collected', CAST(collected AS DOUBLE) FROM info
+    UNION ALL SELECT 'steam_review_count', CAST(steam_review_count AS DOUBLE) FROM info""",
+    "CASE metric WHEN 'steam_score' THEN 25 WHEN 'collected' THEN 50 ELSE 500 END")
+
+
+def _first_sale_ctes() -> str:
+    from saletide.plans.explore import _FIRST_SALE_CTES_SQL
+    return _FIRST_SALE_CTES_SQL
+
+
+HISTOGRAM_FIRST_SALE_DAYS_SQL = _histogram_sql(_first_sale_ctes() + ",", """
+    SELECT 'first_sale_days' AS metric, d AS value FROM fs WHERE d >= 0""", "100")
+
+BOX_STATS_FIRST_SALE_DAYS_SQL = _BOX_SQL.format(group="metric", values="""
+    SELECT 'first_sale_days' AS metric, d AS value FROM fs WHERE d >= 0""").replace(
+    "WITH v AS", "WITH " + _first_sale_ctes() + ",\nv AS", 1)
+
+BOX_STATS_LOG_PEAK_BY_PRICE_TIER_SQL = _BOX_SQL.format(group="price_tier", values="""
+    SELECT CASE WHEN m.p = 0 THEN 'free' WHEN m.p <= 5 THEN 'under 5' WHEN m.p <= 10 THEN '$5-10'
+                WHEN m.p <= 20 THEN '$10-20' WHEN m.p <= 30 THEN '$20-30' WHEN m.p > 30 THEN '$30+' END AS price_tier,
+           ln(1 + CAST(i.peak_player_count AS DOUBLE)) AS value
+    FROM mx m JOIN info i USING (itad_uuid)
+    WHERE i.peak_player_count IS NOT NULL AND m.p IS NOT NULL AND m.p >= 0""").replace(
+    "WITH v AS", "WITH " + GAME_INFO_CTES_SQL + """,
+mx AS (SELECT itad_uuid, CAST(max(regular_price) AS DECIMAL(12,2)) AS p FROM price_history GROUP BY 1),
+v AS""", 1)

@@ -331,3 +331,19 @@ def bootstrap_early_access_by_year_job(spark, root):
 def engagement_regression_job(spark, root):
     return engagement_regression(days_first_discount(_history(spark, root), _info(spark, root)),
                                  _history(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _effect_sql() -> str:
+    from saletide.plans.explore import _FIRST_SALE_CTES_SQL
+    return "WITH " + _FIRST_SALE_CTES_SQL + """,
+pop AS (SELECT d <= 1 AS day_zero, ln(1 + CAST(peak_player_count AS DOUBLE)) AS lp FROM fs
+        WHERE d >= 0 AND peak_player_count IS NOT NULL),
+m AS (SELECT avg(lp) FILTER (WHERE day_zero) AS a, avg(lp) FILTER (WHERE NOT day_zero) AS b FROM pop)
+SELECT a AS mean_log_day_zero, b AS mean_log_other, a - b AS diff, exp(a - b) AS ratio,
+       (exp(a - b) - 1) * 100 AS percent_difference FROM m"""
+
+
+DAY_ZERO_SALE_EFFECT_SQL = _effect_sql()
