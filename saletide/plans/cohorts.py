@@ -9,8 +9,9 @@ and what share also deeply enough.
 single aggregations with conditional counts.  Many filtered plans at once
 (``benchmark_plan_requests``) are evaluated against *cells*: games grouped by
 every attribute a plan can test, with times and depths reduced to the plan
-thresholds that matter.  The plan-by-cell comparison then grows with the
-number of distinct cells, not with the number of games.
+thresholds that matter.  Plans meet cells through an equi-join on their
+filter keys, so the work grows with the matching (plan, cell) pairs, never
+with plans times games.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ SMALL_SAMPLE = 50
 GRID_DAYS = (30, 90, 180, 365)
 GRID_DEPTHS = tuple(range(5, 80, 5))
 
-# Plans are broadcast to the game cells in slices of at most this many rows.
-MAX_BROADCAST_PLANS = 20_000
 
 
 def _one_to_one_guard(df: DataFrame, *sides: DataFrame) -> DataFrame:
@@ -239,26 +238,75 @@ def game_cells(cohort: DataFrame, plans: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("games")))
 
 
-def _plan_matches_cell() -> Column:
-    year_ok = (F.col("year_from").isNull() | F.col("year_to").isNull()
-               | F.coalesce(F.col("release_year").between(F.col("year_from"), F.col("year_to")), F.lit(False)))
-    score_ok = F.coalesce(F.col("steam_review_score").between(F.col("score_min"), F.col("score_max")),
-                          F.lit(False))
-    tags_ok = ((F.size("tags") == 0)
-               | F.coalesce(F.arrays_overlap("tags", "cell_tags"), F.lit(False)))
-    band_ok = F.col("plan_band").isNull() | F.coalesce(F.col("price_band") == F.col("plan_band"), F.lit(False))
-    ea_ok = (F.col("plan_early_access").isNull()
-             | F.coalesce(F.col("early_access") == F.col("plan_early_access"), F.lit(False)))
-    return year_ok & score_ok & tags_ok & band_ok & ea_ok
+# Join keys: a real value is prefixed, so it can never equal the wildcard.
+_ANY = "*"
+CELL_KEY = ["cell_tags", "release_year", "steam_review_score", "price_band", "early_access",
+            "followup_cap", "days_floor", "depth_cap"]
 
 
-def _evaluate_slice(cells: DataFrame, plans: DataFrame) -> DataFrame:
+def _key(value: Column) -> Column:
+    return F.concat(F.lit("v:"), value.cast("string"))
+
+
+def _optional_keys(value: Column) -> Column:
+    """The wildcard, plus the value's own key when it is known."""
+    return F.when(value.isNull(), F.array(F.lit(_ANY))).otherwise(F.array(F.lit(_ANY), _key(value)))
+
+
+def _cell_keys(cells: DataFrame) -> DataFrame:
+    """Each cell once per combination of keys a plan could ask for it by.
+
+    A cell answers to the wildcard and to its own value in every filtered
+    dimension: at most (tags + 1) x 2 x 2 x 2 rows per cell.
+    """
+    tags = F.concat(F.array(F.lit(_ANY)), F.transform("cell_tags", _key))
+    return (cells
+            .withColumn("tag_key", F.explode(tags))
+            .withColumn("band_key", F.explode(_optional_keys(F.col("price_band"))))
+            .withColumn("ea_key", F.explode(_optional_keys(F.col("early_access"))))
+            .withColumn("year_key", F.explode(_optional_keys(F.col("release_year")))))
+
+
+def _plan_keys(plans: DataFrame, year_lo: int | None, year_hi: int | None) -> DataFrame:
+    """Each plan once per key combination it accepts.
+
+    A year range becomes its years, clipped to the years present in the
+    cohort (no other year can match); an empty or inverted range gives no
+    rows, so the plan's cohort is empty.
+    """
+    wanted = F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))
+    tag_keys = F.when(F.size("tags") == 0, F.array(F.lit(_ANY))).otherwise(F.transform(wanted, _key))
+    lo = F.greatest(F.col("year_from"), F.lit(year_lo))
+    hi = F.least(F.col("year_to"), F.lit(year_hi))
+    years = (F.when(F.col("year_from").isNull() | F.col("year_to").isNull(), F.array(F.lit(_ANY)))
+             .when(F.lit(year_lo).isNull() | (lo > hi), F.array().cast("array<string>"))
+             .otherwise(F.transform(F.sequence(lo, hi), _key)))
+    single = lambda c: F.when(F.col(c).isNull(), F.lit(_ANY)).otherwise(_key(F.col(c)))
+    return (plans
+            .withColumn("tag_key", F.explode(tag_keys))
+            .withColumn("year_key", F.explode(years))
+            .withColumn("band_key", single("plan_band"))
+            .withColumn("ea_key", single("plan_early_access")))
+
+
+def _evaluate(cells: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per plan: sums over the cells its filters accept.
+
+    An equi-join on the four filter keys; a cell matched through two of a
+    plan's tags is kept once.  Score ranges are checked on the matches.
+    """
+    bounds = cells.agg(F.min("release_year"), F.max("release_year")).first()
+    keyed_plans = _plan_keys(plans, bounds[0], bounds[1])
+    keys = ["tag_key", "band_key", "ea_key", "year_key"]
+    matches = (_cell_keys(cells).join(keyed_plans, keys, "inner")
+               .filter(F.coalesce(F.col("steam_review_score").between(F.col("score_min"), F.col("score_max")),
+                                  F.lit(False)))
+               .dropDuplicates(["plan_id", *CELL_KEY]))
     observed = F.coalesce(F.col("followup_cap") >= F.col("target_days"), F.lit(False))
     in_time = observed & F.coalesce(F.col("days_floor") <= F.col("target_days"), F.lit(False))
     deep = in_time & F.coalesce(F.col("depth_cap") >= F.col("target_depth"), F.lit(False))
     g = F.col("games")
-    return (cells.join(F.broadcast(plans), _plan_matches_cell(), "inner")
-            .groupBy("plan_id")
+    return (matches.groupBy("plan_id")
             .agg(F.sum(g).alias("n"), F.sum(F.when(observed, g).otherwise(0)).alias("o"),
                  F.sum(F.when(in_time, g).otherwise(0)).alias("t"),
                  F.sum(F.when(deep, g).otherwise(0)).alias("d")))
@@ -267,25 +315,15 @@ def _evaluate_slice(cells: DataFrame, plans: DataFrame) -> DataFrame:
 def benchmark_plan_requests(cohort: DataFrame, requests: DataFrame) -> DataFrame:
     """Each requested plan benchmarked against its own filtered cohort.
 
-    Plans are broadcast (after a size check) against the game cells and the
-    matching cells summed per plan; plans with an empty cohort get counts 0.
+    Games are first counted into cells; plans then meet cells through an
+    equi-join on their filter keys, so no plan is compared with every cell.
+    Plans with an empty cohort get counts 0 and NULL shares.
     """
     plans = requests.select("plan_id", "tags", "year_from", "year_to",
                             F.col("price_band").alias("plan_band"), "score_min", "score_max",
                             F.col("early_access").alias("plan_early_access"),
                             "target_days", "target_depth")
-    n_plans = plans.count()
-    cells = game_cells(cohort, plans)
-    slices = max(1, -(-n_plans // MAX_BROADCAST_PLANS))
-    if slices == 1:
-        sums = _evaluate_slice(cells, plans)
-    else:
-        # Every slice is evaluated and the results unioned, so all plans are kept.
-        part = F.pmod(F.xxhash64("plan_id"), F.lit(slices))
-        sums = None
-        for i in range(slices):
-            s = _evaluate_slice(cells, plans.filter(part == i))
-            sums = s if sums is None else sums.unionByName(s)
+    sums = _evaluate(game_cells(cohort, plans), plans)
     c = lambda name: F.coalesce(F.col(name), F.lit(0))
     return (plans.select("plan_id").join(sums, "plan_id", "left")
             .select("plan_id", *_measures(c("n"), c("o"), c("t"), c("d"))))

@@ -151,10 +151,12 @@ def contingency(df: DataFrame, row: str, col: str) -> DataFrame:
     """(row, col, games) over the full grid of levels present; NULL keys dropped, zero cells kept."""
     rows = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
     counts = rows.groupBy(row, col).agg(F.count(F.lit(1)).alias("games"))
-    # The levels are the distinct keys of a small count table, so the grid is
-    # bounded by (row levels x column levels) and never by the row count.
-    grid = (counts.select(row).distinct()
-            .join(counts.select(col).distinct(), how="cross"))
+    # The levels are collected from the count table (one row per cell), so the
+    # grid is (row levels x column levels), never the row count; it is built
+    # by exploding the two level lists of a single row.
+    levels = counts.agg(F.collect_set(row).alias("_r"), F.collect_set(col).alias("_c"))
+    grid = (levels.select(F.explode("_r").alias(row), "_c")
+            .select(row, F.explode("_c").alias(col)))
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce("games", F.lit(0)).cast("bigint").alias("games")))
 
