@@ -8,7 +8,7 @@ lower 33 bits).  A per-partition count (one row per partition) gives each
 partition its offset, which is broadcast back.  The sort keys must form a
 total order for the positions to be reproducible.
 
-The partitioned rows are checkpointed (to the shared checkpoint folder)
+The partitioned rows are written once as a table in the shared folder
 before they are counted: range partitioning samples its bounds, and two
 separate evaluations could cut the rows differently, so counts and rows must
 come from one materialised copy.
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.session import reliable_checkpoint
+from saletide.session import materialize_table
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -34,7 +34,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
               .withColumn("_mid", mid)
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    ranked = reliable_checkpoint(ranked)
+    ranked = materialize_table(ranked, "positions")
     # One row per partition: small by construction, so broadcasting it is safe.
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

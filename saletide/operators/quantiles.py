@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.session import reliable_checkpoint
+from saletide.session import materialize_table
 
 
 def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -42,7 +42,8 @@ def _with_spread_cumulative(hist: DataFrame, groups: list[str], value: str, coun
     distinct values spans several partitions.  Each (partition, group) chunk
     gets a local running sum; a small table of chunk totals (one row per chunk)
     gives every chunk its offset within its group and the group's total.
-    The chunks are checkpointed before they are counted, so the sampled
+    The chunks are written once (a table in the shared folder) before they
+    are counted, so the sampled
     range bounds cut the rows once and the offsets match the rows they are
     joined to.
     """
@@ -50,7 +51,7 @@ def _with_spread_cumulative(hist: DataFrame, groups: list[str], value: str, coun
     ranged = (hist.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
               .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    chunks = reliable_checkpoint(ranged.withColumn("_lcum", F.sum(count).over(local)))
+    chunks = materialize_table(ranged.withColumn("_lcum", F.sum(count).over(local)), "quantile-chunks")
     sizes = chunks.groupBy("_part", *groups).agg(F.sum(count).alias("_psum"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_psum").over(before), F.lit(0)))

@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.session import reliable_checkpoint
+from saletide.session import materialize_table
 
 from saletide.functions.columns import days_between, epoch_micros
 
@@ -95,9 +95,10 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
     of the log on the game key alone.
 
     The locally scanned records feed both the block summary and the final
-    join.  With ``materialize`` they are checkpointed once (to the shared
-    checkpoint folder) so the scan is not run twice; the checkpoint also
-    cuts the lineage for everything built on the timeline.
+    join.  With ``materialize`` they are written once as a Parquet table in
+    the shared checkpoint folder, so the scan is not run twice; the table
+    also cuts the lineage for everything built on the timeline, and its
+    readers scan only the columns they need.
     """
     w = Window.partitionBy(KEY, "bucket").orderBy(*record_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -112,7 +113,7 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
              .withColumn("_start", _starts_episode(F.col("is_discount"), F.col("_prev"), F.col(TS)))
              .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto)))
     if materialize:
-        local = reliable_checkpoint(local)
+        local = materialize_table(local, "price-scan")
 
     first_valid = F.min_by(F.struct(F.col("_rn").alias("rn"), F.col(TS).alias("ts"),
                                     F.col("record_status").alias("status"),

@@ -234,9 +234,9 @@ class AnalysisBuild:
         """The classified, numbered records of every game.
 
         Several tables read the timeline, so by default its scanned records
-        are checkpointed once (to the shared checkpoint folder) instead of
-        being recomputed by each reader; the checkpoint also cuts the
-        lineage, so a lost executor never replays the scan.
+        are written once to the shared checkpoint folder instead of being
+        recomputed by each reader; the written table also cuts the lineage,
+        so a lost executor never replays the scan.
         """
         if self.materialize:
             shared_dir(self.spark)

@@ -58,18 +58,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder, computing it only once.
+def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
 
-    A reliable checkpoint writes its input in a second job; persisting first
-    lets that job read the cached blocks instead of recomputing the plan.
-    The cache is released once the checkpoint files exist, and the returned
-    frame keeps the input's partitioning.
+    The written table cuts the lineage (a lost executor never replays the
+    plan), is computed in a single job, and later readers scan only the
+    columns they use.
     """
-    from pyspark import StorageLevel
+    import uuid
 
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = f"{shared_dir(df.sparkSession, 'materialized')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -91,3 +91,13 @@ def test_handmade_edges(spark):
     assert g1[1901]["is_episode_start"] is True
     assert g1[2000]["record_status"] == "invalid"
     assert {r["record_status"] for r in tl.filter("game_id = 'g2'").collect()} == {"valid_full_price"}
+
+
+def test_materialized_scan_matches(spark, sf001):
+    history = read_table(spark, sf001, "price_history")
+    release = release_dates_of(Catalog(spark, sf001).info)
+    plain = build_price_timeline(history, release, block_rows=200, max_hot_games=1_000_000)
+    written = build_price_timeline(history, release, block_rows=200, max_hot_games=1_000_000, materialize=True)
+    cols = COLS + ["discount_episode_number", "discount_record_number", "is_episode_start", "days_from_release"]
+    assert plain.select(*cols).exceptAll(written.select(*cols)).count() == 0
+    assert written.count() == plain.count()
