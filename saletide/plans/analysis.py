@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saletide.functions.columns import days_between, strip_text
@@ -422,3 +422,64 @@ SELECT * FROM (VALUES
                             + count(*) FILTER (WHERE NOT (discount_timing_eligible AND coalesce(followup_days >= 365, false))
                                                AND discounted_within_365_days IS NOT NULL) FROM summary))
 ) v("check", violations)"""
+
+
+# ---------------------------------------------------------------------------
+# Further analyses on the built tables.
+
+
+def discount_survival_curve(summary: DataFrame) -> DataFrame:
+    """Share of eligible games not yet discounted, by whole day since release.
+
+    A product-limit (Kaplan-Meier) estimate that uses the censoring the
+    summary records: a discounted game leaves the risk set on the day of its
+    first discount, an undiscounted one on its last day of follow-up.  Times
+    are cut to whole days, so the curve has one row per day on which a game
+    left the risk set, and its length is bounded by the longest follow-up,
+    never by the number of games.  Columns: day, at_risk, discounted, censored,
+    still_undiscounted (the survival share).
+    """
+    eligible = summary.filter(F.col("discount_timing_eligible"))
+    event = F.col("days_to_first_discount").isNotNull()
+    time = F.when(event, F.col("days_to_first_discount")).otherwise(F.col("followup_days"))
+    per_day = (eligible.filter(time.isNotNull() & (time >= 0))
+               .select(F.floor(time).cast("int").alias("day"), event.alias("_event"))
+               .groupBy("day")
+               .agg(F.count_if("_event").alias("discounted"), F.count_if(~F.col("_event")).alias("censored")))
+    # One row per day present: a bounded table, so a single ordered window is fine.
+    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = F.sum(F.col("discounted") + F.col("censored")).over(later)
+    curve = per_day.withColumn("at_risk", at_risk)
+    factor = F.lit(1.0) - F.col("discounted") / F.col("at_risk")
+    # exp(sum(log)) turns the running product into a running sum; a factor of
+    # 0 (everyone left discounted) makes every later share 0.
+    zero_seen = F.max((factor <= 0).cast("int")).over(upto)
+    log_sum = F.sum(F.when(factor > 0, F.log(factor)).otherwise(F.lit(0.0))).over(upto)
+    return (curve.withColumn("still_undiscounted",
+                             F.when(zero_seen == 1, F.lit(0.0)).otherwise(F.exp(log_sum)))
+            .select("day", F.col("at_risk").cast("bigint").alias("at_risk"),
+                    F.col("discounted").cast("bigint").alias("discounted"),
+                    F.col("censored").cast("bigint").alias("censored"), "still_undiscounted"))
+
+
+def discount_episodes(discounts: DataFrame) -> DataFrame:
+    """One row per discount episode: its first and last discount record, span and depths.
+
+    A grouped aggregate on (game, episode) with map-side combining, so a game
+    with thousands of episodes spreads like any other key.
+    """
+    return (discounts.groupBy("game_id", "discount_episode_number")
+            .agg(F.min("observed_at").alias("started_at"), F.max("observed_at").alias("last_discount_at"),
+                 F.count(F.lit(1)).alias("discount_records"),
+                 F.min("discount_pct").alias("min_discount_pct"), F.max("discount_pct").alias("max_discount_pct"),
+                 F.min_by("discount_pct", "discount_record_number").alias("opening_discount_pct"))
+            .withColumn("span_days", days_between("started_at", "last_discount_at")))
+
+
+def discount_survival_curve_job(spark: SparkSession, root: str) -> DataFrame:
+    return discount_survival_curve(AnalysisBuild(spark, root).summary)
+
+
+def discount_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    return discount_episodes(AnalysisBuild(spark, root).discounts)
