@@ -299,7 +299,7 @@ def data_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Equivalent DuckDB SQL over the same tables (registered as views under their names).
 
 def _analysis_ctes_sql() -> str:
     from saletide.plans.prices import _price_ctes_sql

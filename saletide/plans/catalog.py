@@ -148,7 +148,7 @@ def key_audit_game_list_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names), an independent
+# Equivalent DuckDB SQL over the same tables (registered as views under their names), an independent
 # statement of the catalogue tables used to check the jobs above.
 
 GAME_INFO_CTES_SQL = r"""

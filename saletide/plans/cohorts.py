@@ -380,7 +380,7 @@ def list_comparables_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Equivalent DuckDB SQL over the same tables (registered as views under their names).
 
 def _cohort_sql(select: str) -> str:
     from saletide.plans.analysis import _analysis_ctes_sql

@@ -295,7 +295,7 @@ def engagement_by_sale_bin_job(spark, root):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Equivalent DuckDB SQL over the same tables (registered as views under their names).
 
 _PRICE_ROWS_SQL = """
 SELECT DISTINCT itad_uuid, timezone('UTC', "timestamp") AS "timestamp",

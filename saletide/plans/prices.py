@@ -113,7 +113,7 @@ def build_discounts(history: DataFrame, info: DataFrame, **kw) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names): the same records,
+# Equivalent DuckDB SQL over the same tables (registered as views under their names): the same records,
 # numbered with plain per-game windows.
 
 def _price_ctes_sql() -> str:

@@ -326,7 +326,7 @@ def box_stats_log_peak_by_price_tier_job(spark, root):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Equivalent DuckDB SQL over the same tables (registered as views under their names).
 
 DISTINCT_CONTENT_TYPES_SQL = "WITH " + GAME_INFO_CTES_SQL + "SELECT DISTINCT type FROM info"
 

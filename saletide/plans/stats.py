@@ -334,7 +334,7 @@ def engagement_regression_job(spark, root):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Equivalent DuckDB SQL over the same tables (registered as views under their names).
 
 def _effect_sql() -> str:
     from saletide.plans.explore import _FIRST_SALE_CTES_SQL

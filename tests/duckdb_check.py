@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the same Parquet tables and compares results."""
+"""Runs equivalent SQL in DuckDB over the same Parquet tables and compares results."""
 
 import datetime as dt
 import decimal
