@@ -373,7 +373,7 @@ summary AS (
                 THEN coalesce(days_to_first_discount BETWEEN 0 AND 365, false) END AS discounted_within_365_days
     FROM timing),
 comparison_base AS (
-    SELECT d.game_id, d.title, d.tags, year(d.reported_release_date) AS release_year, d.steam_review_score,
+    SELECT d.game_id, d.title, d.tags, CAST(year(d.reported_release_date) AS INTEGER) AS release_year, d.steam_review_score,
            d.early_access, s.release_price_usd,
            CASE WHEN s.release_price_usd < 0 THEN NULL WHEN s.release_price_usd < 10 THEN 'Under $10'
                 WHEN s.release_price_usd < 20 THEN '$10–19.99' WHEN s.release_price_usd < 30 THEN '$20–29.99'

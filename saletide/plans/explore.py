@@ -310,7 +310,7 @@ SELECT *, CASE WHEN percent = 120 AND deal_price > 70 THEN 'both'
                WHEN percent = 120 THEN 'percent_120' ELSE 'deal_over_70' END AS reason
 FROM (""" + _PRICE_ROWS_SQL + """) WHERE percent = 120 OR deal_price > 70.00"""
 
-SALE_SEASONALITY_SQL = ("SELECT month(\"timestamp\") AS sale_month, count(*) AS sale_events FROM ("
+SALE_SEASONALITY_SQL = ("SELECT CAST(month(\"timestamp\") AS INTEGER) AS sale_month, count(*) AS sale_events FROM ("
                         + SALE_EVENTS_SQL + ") GROUP BY 1")
 
 DISCOUNT_LIFECYCLE_SQL = ("SELECT itad_uuid, min(percent) AS min_percent, max(percent) AS max_percent, "
@@ -340,15 +340,15 @@ SELECT achievements, mature, count(*) AS games FROM info
 WHERE achievements IS NOT NULL AND mature IS NOT NULL GROUP BY 1, 2"""
 
 EARLY_ACCESS_RATE_BY_YEAR_SQL = "WITH " + GAME_INFO_CTES_SQL + """
-SELECT year(release_date) AS release_year, count(early_access) AS games,
+SELECT CAST(year(release_date) AS INTEGER) AS release_year, count(early_access) AS games,
        avg(CAST(early_access AS DOUBLE)) AS early_access_rate
 FROM info WHERE release_date IS NOT NULL GROUP BY 1"""
 
 RELEASE_SEASONALITY_SQL = "WITH " + GAME_INFO_CTES_SQL + """
-SELECT 'all' AS scope, month(release_date) AS release_month, count(*) AS releases
+SELECT 'all' AS scope, CAST(month(release_date) AS INTEGER) AS release_month, count(*) AS releases
 FROM info WHERE release_date IS NOT NULL GROUP BY 2
 UNION ALL
-SELECT '2024', month(release_date), count(*) FROM info WHERE year(release_date) = 2024 GROUP BY 2"""
+SELECT '2024', CAST(month(release_date) AS INTEGER), count(*) FROM info WHERE year(release_date) = 2024 GROUP BY 2"""
 
 CROSSTAB_TIER_MATURITY_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
 cells AS (SELECT mature, review_tier, count(*) AS games FROM info
@@ -361,7 +361,7 @@ TIER_SHARES_BY_MATURITY_SQL = ("SELECT mature, review_tier, games / sum(games) O
                                "FROM (" + CROSSTAB_TIER_MATURITY_SQL + ")")
 
 TIER_SHARES_BY_RELEASE_MONTH_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
-cells AS (SELECT month(release_date) AS release_month, review_tier, count(*) AS games FROM info
+cells AS (SELECT CAST(month(release_date) AS INTEGER) AS release_month, review_tier, count(*) AS games FROM info
           WHERE release_date IS NOT NULL GROUP BY 1, 2),
 grid AS (SELECT m.release_month, t.review_tier, coalesce(c.games, 0) AS games
          FROM (SELECT DISTINCT release_month FROM cells) m CROSS JOIN (SELECT DISTINCT review_tier FROM cells) t
@@ -369,7 +369,7 @@ grid AS (SELECT m.release_month, t.review_tier, coalesce(c.games, 0) AS games
 SELECT release_month, review_tier, games, games / sum(games) OVER (PARTITION BY release_month) AS share FROM grid"""
 
 PEAK_BY_RELEASE_MONTH_SQL = "WITH " + GAME_INFO_CTES_SQL + """
-SELECT month(release_date) AS release_month, count(peak_player_count) AS games_with_peak,
+SELECT CAST(month(release_date) AS INTEGER) AS release_month, count(peak_player_count) AS games_with_peak,
        avg(peak_player_count) AS mean_peak, quantile_cont(peak_player_count, 0.5) AS median_peak
 FROM info WHERE release_date IS NOT NULL GROUP BY 1"""
 

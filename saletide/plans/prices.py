@@ -143,8 +143,8 @@ valid AS (
     FROM prices WHERE record_status <> 'invalid'
     WINDOW w AS (PARTITION BY game_id ORDER BY price_record_number)),
 episodes AS (
-    SELECT *, sum(CAST(is_episode_start AS INTEGER)) OVER (
-                  PARTITION BY game_id ORDER BY price_record_number ROWS UNBOUNDED PRECEDING)
+    SELECT *, CAST(sum(CAST(is_episode_start AS INTEGER)) OVER (
+                  PARTITION BY game_id ORDER BY price_record_number ROWS UNBOUNDED PRECEDING) AS BIGINT)
                   AS discount_episode_number
     FROM (SELECT *, record_status = 'valid_discount'
                     AND (prev_status IS NULL OR prev_status <> 'valid_discount'

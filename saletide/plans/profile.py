@@ -384,7 +384,7 @@ DESCRIBE_TAGS_SQL = "WITH " + GAME_INFO_CTES_SQL + """,
 long AS (SELECT 'itad_uuid' AS column_name, itad_uuid AS value FROM game_tags
          UNION ALL SELECT 'title', title FROM game_tags UNION ALL SELECT 'tag', tag FROM game_tags),
 counts AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
-SELECT column_name, sum(n) AS count, count(*) AS distinct_values,
+SELECT column_name, CAST(sum(n) AS BIGINT) AS count, count(*) AS distinct_values,
        arg_min(value, (-n, value)) AS top, max(n) AS top_count
 FROM counts GROUP BY column_name"""
 
