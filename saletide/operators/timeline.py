@@ -58,7 +58,8 @@ def assign_blocks(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
     us = epoch_micros(TS)
     stats = records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"),
                                       F.min(us).alias("t0"), F.max(us).alias("t1"))
-    total = records.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the per-game counts, so the log is not scanned again.
+    total = stats.agg(F.sum("n")).scalar()
     threshold = F.greatest(F.lit(block_rows).cast("bigint"),
                            F.ceil(total / F.lit(max_hot_games)).cast("bigint"))
     width = F.greatest(F.lit(1).cast("bigint"),

@@ -23,6 +23,7 @@ from saletide.functions.columns import PRICE_BANDS, TIMING_BUCKETS, price_band,
 from saletide.operators.positions import with_positions
 from saletide.operators.quantiles import median_of_counts
 from saletide.plans.analysis import HORIZONS, AnalysisBuild
+from saletide.session import materialize_table
 from saletide.sources.tables import read_tables
 
 BASE_COLUMNS = ["game_id", "title", "tags", "release_year", "steam_review_score", "early_access",
@@ -334,8 +335,10 @@ def benchmark_plan_requests(cohort: DataFrame, requests: DataFrame) -> DataFrame
 
 
 def comparison_base_of(spark: SparkSession, root: str) -> DataFrame:
+    """The comparable games of a root, written once so every benchmark reads
+    a small per-game table instead of re-running the build."""
     build = AnalysisBuild(spark, root)
-    return comparison_base(build.dim, build.summary)
+    return materialize_table(comparison_base(build.dim, build.summary), "comparison-base")
 
 
 def comparison_base_job(spark: SparkSession, root: str) -> DataFrame:
