@@ -84,3 +84,31 @@ def test_list_comparables_positions(spark, sf001):
     key = lambda r: (r["days_to_first_discount"] is None, r["days_to_first_discount"] or 0.0, r["game_id"])
     assert [r["game_id"] for r in sorted(rows, key=key)] == [r["game_id"] for r in sorted(rows, key=lambda r: r["position"])]
     assert sorted(r["position"] for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_plan_request_edges_on_handmade_cohort(spark):
+    # Made-up cohort: four games with varied years, scores, tags, bands and flags.
+    base = spark.createDataFrame([
+        ("g1", ["Indie", "RPG"], 2019, 80, True, "Under $10", 5.0, 30, 400.0),
+        ("g2", ["RPG"], 2020, 60, False, "$10–19.99", None, None, 400.0),
+        ("g3", [], 2021, None, None, None, 100.0, 50, 50.0),
+        ("g4", ["indie"], None, 90, False, "$60+", 1.0, 10, 1000.0),
+    ], "game_id string, tags array<string>, release_year int, steam_review_score int, early_access boolean, "
+       "price_band string, days_to_first_discount double, first_discount_pct int, followup_days double")
+    plans = spark.createDataFrame([
+        (1, [], None, None, None, 0, 100, None, 90, 20),
+        (2, ["Indie"], None, None, None, 0, 100, None, 90, 20),
+        (3, [], 2021, 2019, None, 0, 100, None, 90, 20),
+        (4, ["RPG", "Indie"], 2019, 2020, None, 0, 100, None, 90, 20),
+        (5, [], None, None, "Under $10", 0, 100, True, 30, 25),
+        (6, [], None, None, None, 70, 100, False, 365, 5),
+    ], "plan_id bigint, tags array<string>, year_from int, year_to int, price_band string, "
+       "score_min int, score_max int, early_access boolean, target_days int, target_depth int")
+    got = {r["plan_id"]: (r["comparable_games"], r["observed_games"], r["discounted_pct"], r["matched_pct"])
+           for r in benchmark_plan_requests(base, plans).collect()}
+    assert got[1] == (3, 3, 200 / 3, 100 / 3)  # the unscored game never passes; g4 is too shallow
+    assert got[2] == (1, 1, 100.0, 100.0)  # tags match exactly, so "indie" does not count
+    assert got[3] == (0, 0, None, None)  # an inverted year range keeps nothing
+    assert got[4] == (2, 2, 50.0, 50.0)  # g1 counts once although both its tags match
+    assert got[5] == (1, 1, 100.0, 100.0)
+    assert got[6] == (1, 1, 100.0, 100.0)
