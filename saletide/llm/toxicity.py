@@ -139,9 +139,12 @@ def _text_ratios(table):
 
 
 def _logistic(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, with a weak pull towards zero so that clean splits converge."""
+    """Slope and intercept by Newton's method, with a weak pull towards zero so that clean splits converge.
+
+    Where one class is missing, the classes' shares alone decide about texts without evidence.
+    """
     if not len(ratios) or toxic.all() or not toxic.any():
-        return 1.0, 0.0
+        return 1.0, float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
     scale = ratios.std() or 1.0
     x, w = np.stack([ratios / scale, np.ones(len(ratios))], axis=1), np.zeros(2)
     for _ in range(50):
