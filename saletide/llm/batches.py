@@ -20,7 +20,7 @@ LONG_WORD = 64
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that one slice holds about ``max_bytes`` of text, or a single longer row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))

@@ -22,7 +22,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Longer pieces are merged one at a time with a heap: a matrix takes a round per merge.
 LONG_PIECE = 128
 # Pieces whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 NO_PAIR = np.int64(2**31 - 1)
 
 
@@ -171,7 +171,7 @@ def _encoded(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, split = shared.value, regex.compile(PIECES).findall
         numbers, ids, counts = _Numbered(), np.zeros(0, np.int32), np.zeros(0, np.int64)
-        for batch in text_slices(batches, "text", 1_000_000):
+        for batch in text_slices(batches, "text", 500_000):
             if len(numbers) > REMEMBERED:
                 numbers, ids, counts = _Numbered(), ids[:0], counts[:0]
             sizes, places = [], []
@@ -224,6 +224,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_column(encoded.drop("decoded"), "decoded", "binary", _decoded(shared))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``ids`` and ``decoded`` at once, as ``decode`` after ``encode`` would, but in one pass and one process per task."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoded, decoded = _encoded(shared), _decoded(shared)
+    docs = docs.drop("ids", "decoded").withColumn("text", F.col("text").cast("string"))
+    return _with_column(docs, "ids array<int>, decoded", "binary", lambda batches: decoded(encoded(batches)))
+
+
 def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
     """The byte-level vocabulary for many languages in ``folder``, by default the one that TOKENIZER_DIR names."""
     return Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -231,15 +239,13 @@ def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    vocabulary = multilingual_vocabulary()
-    coded = encode(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode(coded, vocabulary).select(
+    coded = round_trip(read_table(spark, root, "documents").select("doc_id", "text"), multilingual_vocabulary())
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def tokenized_corpus(docs: DataFrame) -> DataFrame:
     """Every document as token ids, with a check that they decode to its text."""
-    vocabulary = multilingual_vocabulary()
     same = F.col("decoded").eqNullSafe(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
-    return decode(encode(docs, vocabulary), vocabulary).withColumn("intact", same).drop("text", "decoded")
+    return round_trip(docs, multilingual_vocabulary()).withColumn("intact", same).drop("text", "decoded")
