@@ -73,8 +73,9 @@ def cents(c: Column | str) -> Column:
 
 def implied_discount(deal: Column | str, regular: Column | str) -> Column:
     """``100 (regular - deal) / regular`` rounded half-even to 2 places; NULL unless regular > 0."""
-    d, r = _col(deal).cast("double"), _col(regular).cast("double")
-    return F.when(r > 0, F.bround(F.lit(100.0) * (r - d) / r, 2))
+    d, r = cents(deal), cents(regular)
+    # Subtracting in cents keeps exact ties exact.
+    return F.when(r > 0, F.bround((100 * (r - d)).cast("double") / r.cast("double"), 2))
 
 
 # Review tiers by Steam score: upper bounds (inclusive) and labels, low to high.

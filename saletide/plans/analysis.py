@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saletide.functions.columns import days_between, strip_text
@@ -483,3 +483,20 @@ def discount_survival_curve_job(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     return discount_episodes(AnalysisBuild(spark, root).discounts)
+
+
+def discount_rates_by_release_year(summary: DataFrame) -> DataFrame:
+    """First-discount rates per release year, over games that were watched long enough.
+
+    A horizon's share is NULL while no game of the year has been out that long.
+    """
+    def horizon(n: int) -> list[Column]:
+        flag = F.col(f"discounted_within_{n}_days")
+        return [F.count(flag).alias(f"observed_games_{n}"), (F.avg(flag.cast("double")) * 100).alias(f"discounted_within_{n}_pct")]
+    return (summary.filter("discount_timing_eligible").groupBy(F.year("reported_release_date").alias("release_year"))
+            .agg(F.count("*").alias("eligible_games"), F.count_if("right_censored").alias("right_censored_games"),
+                 *(c for n in HORIZONS for c in horizon(n))))
+
+
+def build_discount_summary_by_release_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return discount_rates_by_release_year(AnalysisBuild(spark, root).summary)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saletide.functions.columns import parse_iso_date, review_tier, strip_text
 from saletide.sources.payloads import flatten_game_info, latest_payload_per_game
-from saletide.sources.tables import read_tables
+from saletide.sources.tables import output_path, publish, read_tables
 
 GAME_INFO_COLUMNS = ["title", "itad_uuid", "type", "achievements", "mature", "release_date",
                      "rank", "collected", "steam_score", "steam_review_count",
@@ -128,11 +128,14 @@ class Catalog:
 
 
 def stage_game_info_job(spark: SparkSession, root: str) -> DataFrame:
-    return stage_game_info(read_tables(spark, root, ["info_payloads"])["info_payloads"])
+    staged = stage_game_info(read_tables(spark, root, ["info_payloads"])["info_payloads"])
+    return publish(staged, output_path(spark, "game_metadata"))
 
 
 def build_core_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog(spark, root).core
+    catalog = Catalog(spark, root)
+    publish(catalog.tags, output_path(spark, "game_tags"))
+    return publish(catalog.core, output_path(spark, "game_info"))
 
 
 def build_game_tags_job(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +143,7 @@ def build_game_tags_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_game_info_job(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog(spark, root).info
+    return publish(Catalog(spark, root).info, output_path(spark, "enriched_game_info"))
 
 
 def key_audit_game_list_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from saletide.functions.columns import SALE_BINS, cents, days_between, sale_bin, utc_wall_time
 from saletide.operators.quantiles import median_of_counts
 from saletide.plans.catalog import GAME_INFO_CTES_SQL, Catalog
-from saletide.sources.tables import read_tables
+from saletide.sources.tables import output_path, publish, read_tables
 
 SALE_MAX_PERCENT = 100
 ANOMALY_PERCENT = 120
@@ -275,7 +275,7 @@ def max_regular_price_job(spark, root):
 
 
 def days_first_discount_job(spark, root):
-    return _first_sales(spark, root)
+    return publish(_first_sales(spark, root), output_path(spark, "days_first_discount"))
 
 
 def first_sale_slices_job(spark, root):

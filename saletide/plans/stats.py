@@ -3,15 +3,17 @@
 Each test is one distributed aggregation down to cell counts or per-group
 moments (n, mean, variance), followed by column arithmetic on that small
 result; the p-values come from ``saletide.functions.distributions``.  The
-bootstrap draws Poisson(1) weights from a hash of (row key, resample, seed),
-so every resample is reproducible and a lost task recomputes the same
-weights.  The regression is Spark ML's normal-equation least squares.
+bootstrap draws Poisson weights seeded by the values themselves, so every
+resample is reproducible and a lost task recomputes the same weights.  The
+regression solves the normal equations of sums gathered in one aggregation.
 """
 
 from __future__ import annotations
 
-import math
+import hashlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,6 @@ EARLY_ACCESS_AFTER = "2013-01-01"
 BOOTSTRAP_RESAMPLES = 1000
 BOOTSTRAP_LEVEL = 0.95
 BOOTSTRAP_SEED = 0
-# Poisson(1) weights are drawn up to this count; the tail beyond has
-# probability below 1e-9.
-_POISSON_MAX = 12
 
 
 # ---------------------------------------------------------------------------
@@ -63,7 +62,7 @@ def chi_square(df: DataFrame, row: str, col: str) -> DataFrame:
     out = agg.select(
         F.when(defined, stat).alias("statistic"),
         F.when(defined, dof).cast("int").alias("dof"),
-        F.col("n").cast("bigint").alias("n"),
+        F.when(defined, F.col("n")).cast("bigint").alias("n"),
         F.least(F.col("r"), F.col("c")).alias("_k"), defined.alias("_ok"))
     return out.select(
         "statistic", "dof",
@@ -110,6 +109,7 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
 def pairwise_tests(df: DataFrame, group: str, value: str) -> DataFrame:
     """Every pair a < b: t, two-sided p, Bonferroni p and Hedges' g.
 
+    Groups without variance have no test, so their figures are NULL.
     Student's pooled test when the two sizes match, Welch's otherwise.  The
     self-join is over per-group moments, one row per group.
     """
@@ -119,16 +119,16 @@ def pairwise_tests(df: DataFrame, group: str, value: str) -> DataFrame:
     pairs = a.join(b, F.col(f"{group}_a") < F.col(f"{group}_b"), "inner")
     na, nb, ma, mb = F.col("n_a"), F.col("n_b"), F.col("mean_a"), F.col("mean_b")
     va, vb = F.col("var_a"), F.col("var_b")
-    pooled = ((na - 1) * va + (nb - 1) * vb) / (na + nb - 2)
-    student_t = (ma - mb) / F.sqrt(pooled * (1.0 / na + 1.0 / nb))
+    pooled = F.try_divide((na - 1) * va + (nb - 1) * vb, na + nb - 2)
+    student_t = F.try_divide(ma - mb, F.sqrt(pooled * (1.0 / na + 1.0 / nb)))
     se2 = va / na + vb / nb
-    welch_t = (ma - mb) / F.sqrt(se2)
-    welch_df = se2 * se2 / ((va / na) * (va / na) / (na - 1) + (vb / nb) * (vb / nb) / (nb - 1))
+    welch_t = F.try_divide(ma - mb, F.sqrt(se2))
+    welch_df = F.try_divide(se2 * se2, F.try_divide((va / na) * (va / na), na - 1) + F.try_divide((vb / nb) * (vb / nb), nb - 1))
     same = na == nb
     t = F.when(same, student_t).otherwise(welch_t)
     df_ = F.when(same, na + nb - 2).otherwise(welch_df)
     n_pairs = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
-    g = (ma - mb) / F.sqrt(pooled) * (1 - 3.0 / (4 * (na + nb) - 9))
+    g = F.try_divide(ma - mb, F.sqrt(pooled)) * (1 - 3.0 / (4 * (na + nb) - 9))
     return (pairs.select(F.col(f"{group}_a").alias("tier_a"), F.col(f"{group}_b").alias("tier_b"),
                          t.alias("t_statistic"), df_.alias("_df"), g.alias("hedges_g"))
             .withColumn("p_value", t_two_sided(F.col("t_statistic"), F.col("_df")))
@@ -169,42 +169,42 @@ def log_effect(df: DataFrame, flag: str, value: str) -> DataFrame:
 # Bootstrap.
 
 
-def _poisson_one(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) at uniform ``u``."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(_POISSON_MAX):
-        cdf += term
-        expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-        term /= (k + 1)
-    return expr.otherwise(F.lit(_POISSON_MAX))
-
-
-def bootstrap_mean_ci(df: DataFrame, group: str, value: str, key: str,
+def _resampled(resamples: int, seed: int):
+    """Weighted sums of each resample, added up within a task before they are passed on."""
+    def run(batches):
+        sums: dict = {}
+        for batch in batches:
+            for group, value, count in zip(*(c.to_pylist() for c in batch.columns)):
+                # Seeded by the row itself, so a repeated task draws the same weights.
+                key = int.from_bytes(hashlib.sha256(repr((seed, str(group), value)).encode()).digest()[:8], "little")
+                weights = np.random.default_rng(key).poisson(count, resamples)
+                total = sums.setdefault(group, np.zeros((2, resamples)))
+                total += np.stack([weights * value, weights])
+        for group, (values, weights) in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([group] * resamples, batch.schema.field(0).type), pa.array(np.arange(resamples)),
+                                              pa.array(values), pa.array(weights)], names=["_g", "_b", "_sx", "_sw"])
+    return run
+
+
+def bootstrap_mean_ci(df: DataFrame, group: str, value: str,
                       resamples: int = BOOTSTRAP_RESAMPLES, level: float = BOOTSTRAP_LEVEL,
                       seed: int = BOOTSTRAP_SEED) -> DataFrame:
     """Group mean with a percentile bootstrap interval (Poisson resampling).
 
-    Every row gets a Poisson(1) count per resample from a hash of (key,
-    resample, seed); the weighted means per (group, resample) are reduced by
-    partial aggregation, so only groups x resamples sums are shuffled.
+    Equal values of a group are drawn together: their joint weight in a resample
+    is Poisson with their number as its mean.  The work grows with distinct values,
+    and only groups x resamples sums are shuffled.
     """
     v = F.col(value).cast("double")
-    rows = df.filter(F.col(group).isNotNull() & v.isNotNull()).select(group, key, v.alias("_v"))
-    exact = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"))
-    h = F.xxhash64(F.col(key), F.col("_b"), F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-    w = _poisson_one(u)
-    draws = (rows.select(group, key, "_v", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b"))
-             .select(group, "_b", "_v", w.alias("_w"))
-             .groupBy(group, "_b")
-             .agg(F.sum(F.col("_w") * F.col("_v")).alias("_sx"), F.sum("_w").alias("_sw"))
-             .select(group, F.try_divide(F.col("_sx"), F.col("_sw")).alias("_m")))
+    counts = (df.filter(F.col(group).isNotNull() & v.isNotNull()).groupBy(F.col(group).alias("_g"), v.alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    exact = counts.groupBy("_g").agg(F.sum("_n").alias("n"), (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"))
+    kind = df.schema[group].dataType.simpleString()
+    means = (counts.mapInArrow(_resampled(resamples, seed), f"_g {kind}, _b long, _sx double, _sw double")
+             .groupBy("_g", "_b").agg(F.try_divide(F.sum("_sx"), F.sum("_sw")).alias("_m")))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    bounds = draws.groupBy(group).agg(F.percentile("_m", F.lit(lo)).alias("lower"),
-                                      F.percentile("_m", F.lit(hi)).alias("upper"))
-    return (exact.join(bounds, group, "left")
-            .select(group, F.col("n").cast("bigint").alias("n"), "mean",
-                    "lower", "upper"))
+    bounds = means.groupBy("_g").agg(F.percentile("_m", F.lit(lo)).alias("lower"), F.percentile("_m", F.lit(hi)).alias("upper"))
+    return exact.join(bounds, "_g", "left").select(F.col("_g").alias(group), F.col("n").cast("bigint").alias("n"), "mean", "lower", "upper")
 
 
 # ---------------------------------------------------------------------------
@@ -228,9 +228,6 @@ def engagement_regression(first_sales: DataFrame, history: DataFrame) -> DataFra
     deepest stated cut as a fraction.  One row per term (intercept first)
     with coefficient, standard error, t and p, plus n and R squared.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
     pop = (day_zero_population(first_sales)
            .join(max_regular_price(history).filter(F.col("max_regular_price") > 0), "itad_uuid", "inner")
            .join(discount_lifecycle(history).select("itad_uuid", "max_percent"), "itad_uuid", "inner")
@@ -240,21 +237,46 @@ def engagement_regression(first_sales: DataFrame, history: DataFrame) -> DataFra
                    F.col("day_zero_sale").cast("double").alias("day_zero_sale"),
                    (F.col("max_percent") / 100.0).alias("max_discount_fraction")))
     terms = ["log_max_regular_price", "log_first_sale_days", "day_zero_sale", "max_discount_fraction"]
-    data = VectorAssembler(inputCols=terms, outputCol="features").transform(pop)
-    model = LinearRegression(solver="normal", regParam=0.0, standardization=False).fit(data)
-    s = model.summary
-    # The fitted summary holds one figure per term: a handful of numbers.
-    coef = [model.intercept] + list(model.coefficients)
-    names = ["intercept"] + terms
-    errs = s.coefficientStandardErrors
-    tv, pv = s.tValues, s.pValues
-    # The summary lists the intercept last.
-    errs, tv, pv = [errs[-1]] + errs[:-1], [tv[-1]] + tv[:-1], [pv[-1]] + pv[:-1]
-    rows = [(n, float(c), float(e), float(t), float(p), int(s.numInstances), float(s.r2))
-            for n, c, e, t, p in zip(names, coef, errs, tv, pv)]
-    return pop.sparkSession.createDataFrame(
-        rows, "term string, coefficient double, std_error double, t_value double, p_value double, "
-              "n bigint, r2 double")
+    return least_squares(pop, terms, "label")
+
+
+def least_squares(rows: DataFrame, terms: list[str], label: str) -> DataFrame:
+    """Coefficient, standard error, t and p of each term, with the intercept first.
+
+    A term that the earlier ones determine, such as a constant, has no effect of its
+    own: its figures are NULL.  Only sums of products leave the executors.
+    """
+    names = ["intercept", *terms]
+    columns = [F.lit(1.0), *map(F.col, terms), F.col(label)]
+    sums = [F.sum(a * b) for i, a in enumerate(columns) for b in columns[i:]]
+    upper = np.zeros((len(columns), len(columns)))
+    upper[np.triu_indices(len(columns))] = [x or 0.0 for x in rows.agg(*sums).first()]
+    products = upper + np.triu(upper, 1).T
+    kept: list[int] = []
+    for i in range(len(names)):
+        # What earlier terms leave unexplained of this one.
+        inner = products[np.ix_(kept, kept)]
+        rest = products[i, i] - products[i, kept] @ np.linalg.solve(inner, products[kept, i]) if kept else products[i, i]
+        if rest > 1e-9 * products[i, i]:
+            kept.append(i)
+    n = int(products[0, 0])
+    figures = {}
+    r2 = None
+    dof = n - len(kept)
+    if kept:
+        inverse = np.linalg.inv(products[np.ix_(kept, kept)])
+        weights = inverse @ products[kept, -1]
+        left = max(0.0, products[-1, -1] - weights @ products[kept, -1])
+        spread = products[-1, -1] - products[0, -1] ** 2 / n
+        r2 = float(1 - left / spread) if spread > 0 else None
+        errors = np.sqrt(np.diag(inverse) * left / dof) if dof > 0 else [None] * len(kept)
+        figures = {i: (float(w), None if e is None else float(e)) for i, w, e in zip(kept, weights, errors)}
+    table = [(name, *figures.get(i, (None, None)), dof, n, r2) for i, name in enumerate(names)]
+    fitted = rows.sparkSession.createDataFrame(
+        table, "term string, coefficient double, std_error double, dof bigint, n bigint, r2 double").coalesce(1)
+    t = F.try_divide("coefficient", "std_error")
+    return fitted.withColumn("t_value", t).select(
+        "term", "coefficient", "std_error", "t_value", F.when(F.col("t_value").isNotNull(), t_two_sided(F.col("t_value"), F.col("dof"))).alias("p_value"), "n", "r2")
 
 
 # ---------------------------------------------------------------------------
@@ -318,14 +340,14 @@ def day_zero_sale_effect_job(spark, root):
 
 
 def bootstrap_log_peak_by_day_zero_job(spark, root):
-    return bootstrap_mean_ci(_day_zero(spark, root), "day_zero_sale", "log_peak", "itad_uuid")
+    return bootstrap_mean_ci(_day_zero(spark, root), "day_zero_sale", "log_peak")
 
 
 def bootstrap_early_access_by_year_job(spark, root):
     info = (_info(spark, root).filter(F.col("release_date").isNotNull() & F.col("early_access").isNotNull())
             .select("itad_uuid", F.year("release_date").alias("release_year"),
                     F.col("early_access").cast("int").alias("ea")))
-    return bootstrap_mean_ci(info, "release_year", "ea", "itad_uuid")
+    return bootstrap_mean_ci(info, "release_year", "ea")
 
 
 def engagement_regression_job(spark, root):

@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saletide.session import shared_dir
+
 
 class MissingInputs(FileNotFoundError):
     """Raised before any work when inputs are absent; names every one of them."""
@@ -31,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def require_inputs(spark: SparkSession, root: str, names) -> None:
     """Fail once, naming every missing table, before any job starts."""
     missing = [n for n in names if not path_exists(spark, table_path(root, n))]
@@ -72,52 +79,43 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     return True
 
 
-def publish(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` atomically.
+CURRENT = "current.txt"
 
-    The new version is written to a staging name beside the target, then the
-    old one is moved aside and the staged one renamed into place.  Readers see
-    either the old or the new table; a failed write leaves the old one intact.
-    """
-    fs, target = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    token = uuid.uuid4().hex[:12]
-    staged_str = f"{path.rstrip('/')}._staging-{token}"
-    df.write.mode("errorifexists").parquet(staged_str)
-    staged = jvm.org.apache.hadoop.fs.Path(staged_str)
-    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}._retired-{token}")
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, retired):
-        raise IOError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(retired, target)
-        raise IOError(f"could not publish {path}")
-    if had_old:
-        # The retired copy was created by this call, so removing it is safe.
-        fs.delete(retired, True)
-
-
-def publish_staged(spark: SparkSession, staged_path: str, path: str) -> None:
-    """Move a complete staged table into place, replacing the table at ``path``.
-
-    The old table is renamed aside first and removed only after the staged
-    one is in place; if the swap fails the old table is restored.
+
+def publish_version(spark: SparkSession, version: str, path: str) -> None:
+    """Make the complete table ``version``, a folder in ``path``, what readers of ``path`` get.
+
+    One small file names the current version; it is replaced in a single step, so
+    readers find the old table or the new one, whenever the job stops.
     """
-    fs, target = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(staged_path)
-    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}._retired-{uuid.uuid4().hex[:12]}")
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, retired):
-        raise IOError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(retired, target)
-        raise IOError(f"could not publish {path}")
-    if had_old:
-        # The retired copy was renamed aside by this call.
-        fs.delete(retired, True)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    fs, pointer = _fs(spark, f"{path}/{CURRENT}")
+    written = hadoop.Path(f"{path}/_next-{uuid.uuid4().hex}")
+    out = fs.create(written)
+    out.write(bytearray(version.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(written), fs.makeQualified(pointer), options)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path``, switch readers over and return it."""
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    publish_version(df.sparkSession, version, path)
+    return df.sparkSession.read.parquet(f"{path}/{version}")
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where jobs that aren't told otherwise publish the table ``name``: in the cluster's shared folder."""
+    return f"{shared_dir(spark, 'tables')}/{name}"
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table."""
+    return spark.read.parquet(f"{path}/{spark.read.text(f'{path}/{CURRENT}').first()[0]}")
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

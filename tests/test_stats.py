@@ -89,11 +89,11 @@ def test_bootstrap_interval_near_normal_band(spark):
     values = rng.normal(10.0, 2.0, 400)
     df = spark.createDataFrame([(f"k{i}", "g", float(v)) for i, v in enumerate(values)],
                                "key string, g string, v double")
-    r = bootstrap_mean_ci(df, "g", "v", "key").collect()[0]
+    r = bootstrap_mean_ci(df, "g", "v").collect()[0]
     mean, s, n = values.mean(), values.std(ddof=1), len(values)
     assert r["n"] == n and r["mean"] == pytest.approx(mean)
     half = 1.96 * s / math.sqrt(n)
     assert abs(r["lower"] - (mean - half)) <= 0.25 * s / math.sqrt(n)
     assert abs(r["upper"] - (mean + half)) <= 0.25 * s / math.sqrt(n)
-    again = bootstrap_mean_ci(df, "g", "v", "key").collect()[0]
+    again = bootstrap_mean_ci(df, "g", "v").collect()[0]
     assert (again["lower"], again["upper"]) == (r["lower"], r["upper"])
