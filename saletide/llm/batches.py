@@ -30,6 +30,10 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Python workers live on between tasks; what they no longer use goes back to the machine.
+        del batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

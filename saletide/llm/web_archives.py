@@ -184,8 +184,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_packages(packages: DataFrame) -> DataFrame:
     """All records of the packages whose paths are in column ``package``, by range reads of their files."""
-    ranges = packages.select("package").mapInArrow(_ranges, "package string, start long, length long")
-    return ranges.repartition(F.col("package"), F.col("start")).mapInArrow(
+    ranges = materialize_table(packages.select("package").mapInArrow(_ranges, "package string, start long, length long"), "ranges")
+    # The rows are tiny but stand for megabytes each, so their number decides on the tasks.
+    return ranges.repartition(max(1, min(ranges.count(), 20_000))).mapInArrow(
         _read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary, payload_bytes long")
 
 
