@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, target_entropy: float = TARGET_ENTROPY, most_re
     """Repeat and order documents so that sources appear by their temperature weights.
 
     Reads ``doc_id``, ``text`` and ``source`` and keeps all columns; adds ``turn`` (1 for a
-    document's first appearance) and ``position`` (0 to 1): sorted by it, every stretch
+    document's first appearance) and ``position`` (0 to about 1): sorted by it, every stretch
     of the corpus holds the sources in proportion to their weights.  ``budget`` is the
     number of tokens wanted; by default the smallest in which every document appears.
 
