@@ -3,7 +3,8 @@
 One model is counted over toxic texts and one over ordinary texts.  Both back off
 to the same continuation counts, gathered over all texts, so an expression that is
 rare in either class says nothing until the classes really differ.  A text's score
-is its log-likelihood ratio per word, turned into a probability.
+comes from its log-likelihood ratio per word, that of telling words apart from that of
+words which only lean to one class, turned into a probability.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ CONTEXT = 5
 DISCOUNT = 0.75
 # A gram counts as used differently if its toxic count is off by so many standard errors.
 ERRORS = 3.0
-# Natural logarithm of the least difference in likelihood that counts; texts of other
-# lengths or topics differ by less.
-LEAST_RATIO = 2.0
+# Natural logarithms of the differences in likelihood from which a word leans to one class
+# and from which it tells the class.  Texts of other lengths or topics differ by less.
+LEANING, TELLING = 1.0, 2.0
+# Least difference of a single gram that adds to its word's.
+LEAST_GRAM_RATIO = 0.2
 # The finished ratios lie in a table of this many slots, so what is sent to
 # executors is bounded whatever the corpus holds.
 SLOTS = 2**22
@@ -39,6 +42,7 @@ _LENGTH_BIT = 8 * (CONTEXT + 1)
 # Bytes inside words: digits, ASCII letters and all of UTF-8 beyond ASCII; others separate words.
 _INSIDE = np.zeros(256, dtype=bool)
 _INSIDE[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+RATIOS = ["telling", "leaning"]
 _LETTERS = np.where(_INSIDE, LOWER, ord(" ")).astype(np.uint8)
 
 
@@ -115,7 +119,7 @@ def _ratios(grams: DataFrame) -> DataFrame:
     return (table.join(contexts, "context").where(F.abs(F.col("toxic") - expected) >= ERRORS * F.sqrt(expected + 1))
             .join(follows, "shared").join(all_follow, "shared_context")
             .select("gram", F.log(likelihood("toxic") / likelihood("other")).alias("ratio"), (F.col("toxic") + F.col("other")).alias("weight"))
-            .where(F.abs("ratio") >= LEAST_RATIO))
+            .where(F.abs("ratio") >= LEAST_GRAM_RATIO))
 
 
 def _slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,33 +129,48 @@ def _slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _text_ratios(table):
-    """Mean log-likelihood ratio per word of each text."""
+    """Log-likelihood ratio per word of each text: from words that tell the class, and from those that lean to it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            keys, owner = _grams(data, offsets)
-            ratio = table.value[_slot(keys)]
-            words = np.bincount(owner[(keys & np.uint64(0xFF)) == ord(" ")], minlength=batch.num_rows)
-            mean = np.bincount(owner, ratio, batch.num_rows) / np.maximum(words, 1)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(mean)],
-                                             names=[*(c for c in batch.schema.names if c != "text"), "ratio"])
+            keys, owner = _grams(*text_bytes(batch.column("text")))
+            ends = np.flatnonzero((keys & np.uint64(0xFF)) == ord(" "))
+            total = np.concatenate([[0.0], np.cumsum(table.value[_slot(keys)], dtype=np.float64)])
+            ratios, owner = np.diff(total[ends + 1], prepend=0.0), owner[ends]
+            words = np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)
+            telling, leaning = np.abs(ratios) >= TELLING, np.abs(ratios) >= LEANING
+            means = [np.bincount(owner, ratios * some, batch.num_rows) / words for some in (telling, leaning & ~telling)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, means)], names=["doc_id", *RATIOS])
     return run
 
 
-def _logistic(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, with a weak pull towards zero so that clean splits converge.
+def _logistic(ratios: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and intercept by Newton's method, with a weak pull towards zero so that clean splits converge.
 
     Where one class is missing, the classes' shares alone decide about texts without evidence.
     """
     if not len(ratios) or toxic.all() or not toxic.any():
-        return 1.0, float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
-    scale = ratios.std() or 1.0
-    x, w = np.stack([ratios / scale, np.ones(len(ratios))], axis=1), np.zeros(2)
+        return np.ones(ratios.shape[1]), float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
+    scale = ratios.std(axis=0)
+    scale[scale == 0] = 1.0
+    x = np.column_stack([ratios / scale, np.ones(len(ratios))])
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (toxic - p) - 0.01 * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w)), x.T @ (toxic - p) - 0.01 * w)
         w += np.clip(step, -5, 5)
-    return float(w[0] / scale), float(w[1])
+    return w[:-1] / scale, float(w[-1])
+
+
+def ratio_table(labelled: DataFrame) -> np.ndarray:
+    """Log-likelihood ratios of grams by slot, counted over all rows of ``labelled`` (``text`` and ``toxic``)."""
+    grams = (labelled.select("text", "toxic").mapInArrow(_counted, "gram long, toxic long, other long")
+             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    slots = (_ratios(materialize_table(grams, "grams")).mapInArrow(_slotted, "slot long, ratio double, weight long")
+             .groupBy("slot").agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio"))
+             .toArrow())
+    table = np.zeros(SLOTS, dtype=np.float32)
+    table[slots["slot"].to_numpy()] = slots["ratio"].to_numpy()
+    return table
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, calibrate: Column) -> DataFrame:
@@ -166,20 +185,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, calibrate
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = broadcast_if_small(materialize_table(known, "labels"))
-    grams = (texts.where(learn).join(known, "doc_id").select("text", "toxic")
-             .mapInArrow(_counted, "gram long, toxic long, other long")
-             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    slots = (_ratios(materialize_table(grams, "grams")).mapInArrow(_slotted, "slot long, ratio double, weight long")
-             .groupBy("slot").agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio"))
-             .toArrow())
-    table = np.zeros(SLOTS, dtype=np.float32)
-    table[slots["slot"].to_numpy()] = slots["ratio"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    ratios = materialize_table(texts.select("doc_id", "text").mapInArrow(_text_ratios(shared), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ratio double"), "ratios")
+    shared = docs.sparkSession.sparkContext.broadcast(ratio_table(texts.where(learn).join(known, "doc_id")))
+    ratios = materialize_table(texts.mapInArrow(
+        _text_ratios(shared), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, telling double, leaning double"), "ratios")
     sample = (ratios.where(calibrate).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
-              .select("ratio", "toxic").toArrow())
-    slope, intercept = _logistic(sample["ratio"].to_numpy(), sample["toxic"].to_numpy())
-    return ratios.select("doc_id", (1 / (1 + F.exp(-(F.col("ratio") * slope + intercept)))).alias("score"))
+              .select(*RATIOS, "toxic").toArrow())
+    slopes, intercept = _logistic(np.column_stack([sample[c].to_numpy() for c in RATIOS]), sample["toxic"].to_numpy())
+    evidence = F.lit(intercept) + F.col("telling") * float(slopes[0]) + F.col("leaning") * float(slopes[1])
+    return ratios.select("doc_id", (1 / (1 + F.exp(-evidence))).alias("score"))
 
 
 def _remainder() -> Column:
