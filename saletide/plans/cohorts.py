@@ -6,12 +6,11 @@ can be followed for ``target_days``, what share was first discounted in time
 and what share also deeply enough.
 
 ``comparison_base`` is one row per eligible game.  Benchmarks over it are
-single aggregations with conditional counts.  Many filtered plans at once
-(``benchmark_plan_requests``) are evaluated against *cells*: games grouped by
-every attribute a plan can test, with times and depths reduced to the plan
-thresholds that matter.  Plans meet cells through an equi-join on their
-filter keys, so the work grows with the matching (plan, cell) pairs, never
-with plans times games.
+single aggregations with conditional counts.  Many filtered plans at once are
+evaluated against *cells*: games counted by the sets of tags that plans ask for,
+by the other attributes that plans filter on, and by what is measured.  The number
+of cells depends on these domains and not on the number of games, so neither does
+the join in which plans meet them.
 """
 
 from __future__ import annotations
@@ -127,11 +126,14 @@ def tag_benchmarks(cohort: DataFrame, target_days: int = DEFAULT_TARGET_DAYS,
     return per_tag.select("tag", *_measures(F.col("n"), F.col("o"), F.col("t"), F.col("d")))
 
 
-def _curve(cohort: DataFrame, groups: list[str]) -> DataFrame:
+def _curve(cohort: DataFrame, groups: list[str], games: Column | None = None) -> DataFrame:
+    """The window curve per group; ``games`` says how many games a row stands for, one by default."""
+    games = F.lit(1) if games is None else games
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, games)), F.lit(0))
     exprs = []
     for n in HORIZONS:
         flag = F.col(f"discounted_within_{n}_days")
-        exprs += [F.count(flag).alias(f"n_{n}"), F.count_if(flag).alias(f"t_{n}")]
+        exprs += [total(flag.isNotNull()).alias(f"n_{n}"), total(flag).alias(f"t_{n}")]
     agg = cohort.groupBy(*groups).agg(*exprs)
     rows = F.array(*[F.struct(F.lit(n).alias("window_days"), F.col(f"n_{n}").alias("games_observed"),
                               F.col(f"t_{n}").alias("t")) for n in HORIZONS])
@@ -196,138 +198,123 @@ def list_comparables(cohort: DataFrame) -> DataFrame:
 # Many filtered plans at once.
 
 
-def _distinct_values(plans: DataFrame, col: str, explode: bool = False) -> list:
-    """Sorted distinct values of a plan parameter.
-
-    These are request parameters, bounded by the size-checked plan table, not
-    data; they become literals so the per-game reductions need no join.
-    """
-    c = F.explode(col) if explode else F.col(col)
-    return sorted(r[0] for r in plans.select(c.alias("v")).filter(F.col("v").isNotNull())
-                  .distinct().collect())
+# What plans filter on besides tags.
+FILTERED = ["release_year", "steam_review_score", "price_band", "early_access"]
+# The tag set of plans that take games with any tags; all others are written as JSON arrays.
+_ANY = "any"
 
 
-def _array_lit(values: list, sql_type: str) -> Column:
-    if not values:
-        return F.array().cast(f"array<{sql_type}>")
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{sql_type}>")
+def _tag_set(tags: Column) -> Column:
+    wanted = F.array_sort(F.array_distinct(F.filter(tags, lambda t: t.isNotNull())))
+    return F.when(F.size(tags) == 0, F.lit(_ANY)).otherwise(F.to_json(wanted))
 
 
-def game_cells(cohort: DataFrame, plans: DataFrame) -> DataFrame:
-    """Comparable games counted per combination of what any plan can test.
+def _array_lit(values: list, sql_type: str) -> Column:
+    return F.array(*map(F.lit, values)).cast(f"array<{sql_type}>")
 
-    Times and depths are reduced to the plan thresholds that decide them:
-    ``followup_cap`` is the largest requested horizon the game can be followed
-    for, ``days_floor`` the smallest requested horizon that its first discount
-    fits in, and ``depth_cap`` the largest requested depth its first discount
-    reaches.  Tags are cut to those some plan asks for.
-    """
-    days_thr = _array_lit(_distinct_values(plans, "target_days"), "int")
-    depth_thr = _array_lit(_distinct_values(plans, "target_depth"), "int")
-    plan_tags = _array_lit(_distinct_values(plans, "tags", explode=True), "string")
-    fu, days, pct = F.col("followup_days"), F.col("days_to_first_discount"), F.col("first_discount_pct")
-    followup_cap = F.array_max(F.filter(days_thr, lambda t: fu >= t))
-    days_floor = F.when(days >= 0, F.array_min(F.filter(days_thr, lambda t: days <= t)))
-    depth_cap = F.array_max(F.filter(depth_thr, lambda t: pct >= t))
-    return (cohort.select(
-                F.array_sort(F.array_intersect(F.array_distinct("tags"), plan_tags)).alias("cell_tags"),
-                "release_year", "steam_review_score", "price_band", "early_access",
-                followup_cap.alias("followup_cap"), days_floor.alias("days_floor"),
-                depth_cap.alias("depth_cap"))
-            .groupBy("cell_tags", "release_year", "steam_review_score", "price_band", "early_access",
-                     "followup_cap", "days_floor", "depth_cap")
-            .agg(F.count(F.lit(1)).alias("games")))
 
+def _thresholds(plans: DataFrame, column: str) -> Column:
+    """The distinct values of a plan parameter as a literal; they come from requests, not from the data."""
+    return _array_lit(sorted(r[0] for r in plans.select(column).dropna().distinct().collect()), "int")
 
-# Join keys: a real value is prefixed, so it can never equal the wildcard.
-_ANY = "*"
-CELL_KEY = ["cell_tags", "release_year", "steam_review_score", "price_band", "early_access",
-            "followup_cap", "days_floor", "depth_cap"]
 
+def by_tag_set(cohort: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each game once per tag set that some plan asks for and that the game meets, in ``tag_set``.
 
-def _key(value: Column) -> Column:
-    return F.concat(F.lit("v:"), value.cast("string"))
+    The sets become a literal map from tag to sets, so games find theirs without a join.
+    """
+    sets = (plans.select(F.explode("tags").alias("tag"), _tag_set(F.col("tags")).alias("tag_set")).dropna()
+            .groupBy("tag").agg(F.collect_set("tag_set").alias("sets")).collect())
+    met = F.array(F.lit(_ANY))
+    if sets:
+        sets_of = F.create_map(*(x for r in sets for x in (F.lit(r["tag"]), _array_lit(r["sets"], "string"))))
+        known = F.array_intersect("tags", _array_lit([r["tag"] for r in sets], "string"))
+        found = F.flatten(F.transform(known, lambda tag: F.element_at(sets_of, tag)))
+        met = F.array_distinct(F.concat(met, F.coalesce(found, _array_lit([], "string"))))
+    return cohort.withColumn("tag_set", F.explode(met))
 
 
-def _optional_keys(value: Column) -> Column:
-    """The wildcard, plus the value's own key when it is known."""
-    return F.when(value.isNull(), F.array(F.lit(_ANY))).otherwise(F.array(F.lit(_ANY), _key(value)))
+def _cells(cohort: DataFrame, plans: DataFrame, measured: list[str]) -> DataFrame:
+    """``games`` per tag set, filter values and ``measured``; counted before anything is shuffled."""
+    return (by_tag_set(cohort.select("tags", *FILTERED, *measured), plans)
+            .groupBy("tag_set", *FILTERED, *measured).agg(F.count(F.lit(1)).alias("games")))
 
 
-def _cell_keys(cells: DataFrame) -> DataFrame:
-    """Each cell once per combination of keys a plan could ask for it by.
+def accepted(games: DataFrame, plans: DataFrame) -> DataFrame:
+    """Rows of ``games`` (with ``tag_set``) that pass a plan's filters, once for each such plan.
 
-    A cell answers to the wildcard and to its own value in every filtered
-    dimension: at most (tags + 1) x 2 x 2 x 2 rows per cell.
+    A plan's year range counts only if both of its ends are given.
     """
-    tags = F.concat(F.array(F.lit(_ANY)), F.transform("cell_tags", _key))
-    return (cells
-            .withColumn("tag_key", F.explode(tags))
-            .withColumn("band_key", F.explode(_optional_keys(F.col("price_band"))))
-            .withColumn("ea_key", F.explode(_optional_keys(F.col("early_access"))))
-            .withColumn("year_key", F.explode(_optional_keys(F.col("release_year")))))
+    wanted = plans.select("plan_id", _tag_set(F.col("tags")).alias("tag_set"), "year_from", "year_to", "score_min", "score_max",
+                          F.col("price_band").alias("plan_band"), F.col("early_access").alias("plan_early_access"),
+                          "target_days", "target_depth")
+    c = F.col
+    passes = ((c("year_from").isNull() | c("year_to").isNull() | c("release_year").between(c("year_from"), c("year_to")))
+              & c("steam_review_score").between(c("score_min"), c("score_max"))
+              & (c("plan_band").isNull() | (c("price_band") == c("plan_band")))
+              & (c("plan_early_access").isNull() | (c("early_access") == c("plan_early_access"))))
+    return games.join(wanted, "tag_set").where(passes)
 
 
-def _plan_keys(plans: DataFrame, year_lo: int | None, year_hi: int | None) -> DataFrame:
-    """Each plan once per key combination it accepts.
+def benchmark_plan_requests(cohort: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested plan benchmarked against its own filtered cohort.
 
-    A year range becomes its years, clipped to the years present in the
-    cohort (no other year can match); an empty or inverted range gives no
-    rows, so the plan's cohort is empty.
+    Times and depths are reduced to the thresholds that decide them: the longest
+    requested horizon a game can be followed for, the shortest that its first discount
+    fits in, and the largest requested depth which that reaches.  Plans with an empty
+    cohort get counts 0 and NULL shares.
     """
-    wanted = F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))
-    tag_keys = F.when(F.size("tags") == 0, F.array(F.lit(_ANY))).otherwise(F.transform(wanted, _key))
-    lo = F.greatest(F.col("year_from"), F.lit(year_lo))
-    hi = F.least(F.col("year_to"), F.lit(year_hi))
-    years = (F.when(F.col("year_from").isNull() | F.col("year_to").isNull(), F.array(F.lit(_ANY)))
-             .when(F.lit(year_lo).isNull() | (lo > hi), F.array().cast("array<string>"))
-             .otherwise(F.transform(F.sequence(lo, hi), _key)))
-    single = lambda c: F.when(F.col(c).isNull(), F.lit(_ANY)).otherwise(_key(F.col(c)))
-    return (plans
-            .withColumn("tag_key", F.explode(tag_keys))
-            .withColumn("year_key", F.explode(years))
-            .withColumn("band_key", single("plan_band"))
-            .withColumn("ea_key", single("plan_early_access")))
-
-
-def _evaluate(cells: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per plan: sums over the cells its filters accept.
-
-    An equi-join on the four filter keys; a cell matched through two of a
-    plan's tags is kept once.  Score ranges are checked on the matches.
-    """
-    bounds = cells.agg(F.min("release_year"), F.max("release_year")).first()
-    keyed_plans = _plan_keys(plans, bounds[0], bounds[1])
-    keys = ["tag_key", "band_key", "ea_key", "year_key"]
-    matches = (_cell_keys(cells).join(keyed_plans, keys, "inner")
-               .filter(F.coalesce(F.col("steam_review_score").between(F.col("score_min"), F.col("score_max")),
-                                  F.lit(False)))
-               .dropDuplicates(["plan_id", *CELL_KEY]))
-    observed = F.coalesce(F.col("followup_cap") >= F.col("target_days"), F.lit(False))
-    in_time = observed & F.coalesce(F.col("days_floor") <= F.col("target_days"), F.lit(False))
-    deep = in_time & F.coalesce(F.col("depth_cap") >= F.col("target_depth"), F.lit(False))
-    g = F.col("games")
-    return (matches.groupBy("plan_id")
-            .agg(F.sum(g).alias("n"), F.sum(F.when(observed, g).otherwise(0)).alias("o"),
-                 F.sum(F.when(in_time, g).otherwise(0)).alias("t"),
-                 F.sum(F.when(deep, g).otherwise(0)).alias("d")))
+    horizons, depths = _thresholds(requests, "target_days"), _thresholds(requests, "target_depth")
+    days = F.col("days_to_first_discount")
+    reduced = cohort.withColumns({
+        "followed": F.array_max(F.filter(horizons, lambda t: F.col("followup_days") >= t)),
+        "fits": F.when(days >= 0, F.array_min(F.filter(horizons, lambda t: days <= t))),
+        "reached": F.array_max(F.filter(depths, lambda t: F.col("first_discount_pct") >= t))})
+    met = accepted(_cells(reduced, requests, ["followed", "fits", "reached"]), requests)
+    observed = F.col("followed") >= F.col("target_days")
+    in_time = observed & (F.col("fits") <= F.col("target_days"))
+    deep = in_time & (F.col("reached") >= F.col("target_depth"))
+    sums = met.groupBy("plan_id").agg(F.sum("games").alias("n"), *(
+        F.sum(F.when(condition, F.col("games"))).alias(name) for name, condition in (("o", observed), ("t", in_time), ("d", deep))))
+    return (requests.select("plan_id").join(sums, "plan_id", "left")
+            .select("plan_id", *_measures(*(F.coalesce(F.col(name), F.lit(0)) for name in "notd"))))
+
+
+def plan_window_curves(cohort: DataFrame, requests: DataFrame) -> DataFrame:
+    """The window curve of each plan's own cohort; plans with an empty cohort have none."""
+    cells = _cells(cohort, requests, [f"discounted_within_{n}_days" for n in HORIZONS])
+    return _curve(accepted(cells, requests), ["plan_id"], F.col("games"))
+
+
+def plan_depth_by_timing(cohort: DataFrame, requests: DataFrame) -> DataFrame:
+    """Median first depth per timing bucket of each plan's own cohort; plans with an empty cohort have no rows."""
+    timed = cohort.withColumn("timing_bucket", timing_bucket("days_to_first_discount"))
+    met = (accepted(_cells(timed, requests, ["timing_bucket", "first_discount_pct"]), requests)
+           .groupBy("plan_id", "timing_bucket", "first_discount_pct").agg(F.sum("games").alias("games")))
+    met = materialize_table(met, "plan-timing")
+    levels = F.array(*(F.struct(F.lit(label).alias("timing_bucket"), F.lit(i + 1).alias("bucket_order"))
+                       for i, (_, _, label) in enumerate(TIMING_BUCKETS)))
+    counts = met.groupBy("plan_id", "timing_bucket").agg(F.sum("games").alias("games"))
+    depths = met.where("timing_bucket is not null and first_discount_pct is not null")
+    # First depths are whole percents, so each bucket has at most 100 distinct values.
+    medians = median_of_counts(depths, ["plan_id", "timing_bucket"], "first_discount_pct", "games", "median_first_discount_pct", bounded=True)
+    return (met.select("plan_id").distinct().select("plan_id", F.inline(levels))
+            .join(counts, ["plan_id", "timing_bucket"], "left").join(medians, ["plan_id", "timing_bucket"], "left")
+            .select("plan_id", "timing_bucket", "bucket_order", F.coalesce("games", F.lit(0)).cast("bigint").alias("games"),
+                    "median_first_discount_pct"))
 
 
-def benchmark_plan_requests(cohort: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each requested plan benchmarked against its own filtered cohort.
+def plan_comparables(cohort: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every plan's comparable games, positioned as in ``list_comparables``.
 
-    Games are first counted into cells; plans then meet cells through an
-    equi-join on their filter keys, so no plan is compared with every cell.
-    Plans with an empty cohort get counts 0 and NULL shares.
+    All plans' games are ordered at once, so that a plan which takes every game is
+    spread over many tasks; a plan's positions then start at its first row.
     """
-    plans = requests.select("plan_id", "tags", "year_from", "year_to",
-                            F.col("price_band").alias("plan_band"), "score_min", "score_max",
-                            F.col("early_access").alias("plan_early_access"),
-                            "target_days", "target_depth")
-    sums = _evaluate(game_cells(cohort, plans), plans)
-    c = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return (plans.select("plan_id").join(sums, "plan_id", "left")
-            .select("plan_id", *_measures(c("n"), c("o"), c("t"), c("d"))))
+    shown = ["game_id", "title", "release_year", "release_price_usd", "steam_review_score", "days_to_first_discount", "first_discount_pct"]
+    met = accepted(by_tag_set(cohort, requests), requests).select("plan_id", *shown)
+    ordered = with_positions(met, [F.col("plan_id").asc(), F.col("days_to_first_discount").asc_nulls_last(), F.col("game_id").asc()], "place")
+    first = ordered.groupBy("plan_id").agg(F.min("place").alias("first"))
+    return ordered.join(first, "plan_id").select("plan_id", (F.col("place") - F.col("first") + 1).alias("position"), *shown)
 
 
 # ---------------------------------------------------------------------------
@@ -349,9 +336,24 @@ def benchmark_plan_job(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_plan(comparison_base_of(spark, root))
 
 
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_tables(spark, root, ["plan_requests"])["plan_requests"]
+
+
 def benchmark_plan_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    requests = read_tables(spark, root, ["plan_requests"])["plan_requests"]
-    return benchmark_plan_requests(comparison_base_of(spark, root), requests)
+    return benchmark_plan_requests(comparison_base_of(spark, root), _requests(spark, root))
+
+
+def plan_window_curves_job(spark: SparkSession, root: str) -> DataFrame:
+    return plan_window_curves(comparison_base_of(spark, root), _requests(spark, root))
+
+
+def plan_depth_by_timing_job(spark: SparkSession, root: str) -> DataFrame:
+    return plan_depth_by_timing(comparison_base_of(spark, root), _requests(spark, root))
+
+
+def plan_comparables_job(spark: SparkSession, root: str) -> DataFrame:
+    return plan_comparables(comparison_base_of(spark, root), _requests(spark, root))
 
 
 def benchmark_grid_job(spark: SparkSession, root: str) -> DataFrame:
@@ -469,6 +471,12 @@ FROM (SELECT price_band, 30 AS w, discounted_within_30_days AS flag FROM compari
       UNION ALL SELECT price_band, 365, discounted_within_365_days FROM comparison_base)
 GROUP BY price_band, w""")
 
+_ACCEPTED_SQL = """  ON (p.year_from IS NULL OR p.year_to IS NULL OR c.release_year BETWEEN p.year_from AND p.year_to)
+ AND c.steam_review_score BETWEEN p.score_min AND p.score_max
+ AND (len(p.tags) = 0 OR len(list_intersect(p.tags, c.tags)) > 0)
+ AND (p.price_band IS NULL OR c.price_band = p.price_band)
+ AND (p.early_access IS NULL OR c.early_access = p.early_access)"""
+
 BENCHMARK_PLAN_REQUESTS_SQL = _cohort_sql("""
 SELECT p.plan_id,
        count(c.game_id) AS comparable_games,
@@ -483,9 +491,31 @@ SELECT p.plan_id,
        count(c.game_id) FILTER (WHERE c.followup_days >= p.target_days) < 50 AS small_sample
 FROM plan_requests p
 LEFT JOIN comparison_base c
-  ON (p.year_from IS NULL OR p.year_to IS NULL OR c.release_year BETWEEN p.year_from AND p.year_to)
- AND c.steam_review_score BETWEEN p.score_min AND p.score_max
- AND (len(p.tags) = 0 OR len(list_intersect(p.tags, c.tags)) > 0)
- AND (p.price_band IS NULL OR c.price_band = p.price_band)
- AND (p.early_access IS NULL OR c.early_access = p.early_access)
+""" + _ACCEPTED_SQL + """
 GROUP BY p.plan_id""")
+
+PLAN_WINDOW_CURVES_SQL = _cohort_sql("""
+SELECT plan_id, w AS window_days, count(flag) AS games_observed,
+       coalesce(100.0 * count(*) FILTER (WHERE flag) / nullif(count(flag), 0), 0.0) AS discounted_pct
+FROM (SELECT p.plan_id, unnest([30, 90, 180, 365]) AS w,
+             unnest([c.discounted_within_30_days, c.discounted_within_90_days, c.discounted_within_180_days,
+                     c.discounted_within_365_days]) AS flag
+      FROM plan_requests p JOIN comparison_base c
+""" + _ACCEPTED_SQL + """)
+GROUP BY plan_id, w""")
+
+PLAN_DEPTH_BY_TIMING_SQL = _cohort_sql("""
+SELECT x.plan_id, b.timing_bucket, b.bucket_order, count(*) FILTER (WHERE days > low AND days <= high) AS games,
+       quantile_cont(pct, 0.5) FILTER (WHERE days > low AND days <= high) AS median_first_discount_pct
+FROM (SELECT p.plan_id, c.days_to_first_discount AS days, c.first_discount_pct AS pct
+      FROM plan_requests p JOIN comparison_base c
+""" + _ACCEPTED_SQL + """) x
+CROSS JOIN (VALUES ('0–30', 1, -1, 30), ('31–90', 2, 30, 90), ('91–180', 3, 90, 180), ('181–365', 4, 180, 365),
+                   ('366+', 5, 365, 1e9)) b(timing_bucket, bucket_order, low, high)
+GROUP BY x.plan_id, b.timing_bucket, b.bucket_order""")
+
+PLAN_COMPARABLES_SQL = _cohort_sql("""
+SELECT p.plan_id, row_number() OVER (PARTITION BY p.plan_id ORDER BY days_to_first_discount ASC NULLS LAST, game_id) AS position,
+       game_id, title, release_year, release_price_usd, steam_review_score, days_to_first_discount, first_discount_pct
+FROM plan_requests p JOIN comparison_base c
+""" + _ACCEPTED_SQL)
