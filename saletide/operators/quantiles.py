@@ -119,11 +119,16 @@ def describe(df: DataFrame, metrics: list[str]) -> DataFrame:
     one counting pass and one quantile pass.
     """
     long = unpivot_numeric(df, metrics)
-    moments = (long.filter(F.col("value").isNotNull()).groupBy("metric")
-               .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-                    F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-                    F.max("value").alias("max")))
-    q = quantiles(long, ["metric"], "value", QUARTILES)
+    # Values are counted once; all figures come from these counts.
+    counts = materialize_table(value_counts(long, ["metric"], "value"), "value-counts")
+    total = F.sum("count")
+    means = counts.groupBy("metric").agg(total.alias("n"), (F.sum(F.col("value") * F.col("count")) / total).alias("mean"))
+    gap = F.col("value") - F.col("mean")
+    moments = (counts.join(F.broadcast(means), "metric").groupBy("metric")
+               .agg(F.max("n").alias("count"), F.max("mean").alias("mean"),
+                    F.sqrt(F.try_divide(F.sum(gap * gap * F.col("count")), F.max("n") - 1)).alias("std"),
+                    F.min("value").alias("min"), F.max("value").alias("max")))
+    q = quantiles_of_counts(counts, ["metric"], "value", "count", QUARTILES)
     names = F.array(*[F.lit(m) for m in metrics])
     grid = long.sparkSession.range(1).select(F.explode(names).alias("metric"))
     return (grid.join(moments, "metric", "left").join(q, "metric", "left")
@@ -162,4 +167,5 @@ def box_stats_of_counts(hist: DataFrame, groups: list[str], value: str, count: s
 
 
 def box_stats(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    return box_stats_of_counts(value_counts(df, groups, value), groups, value, "count")
+    counts = materialize_table(value_counts(df, groups, value), "value-counts")
+    return box_stats_of_counts(counts, groups, value, "count")

@@ -8,19 +8,17 @@ game can hold a large share of the whole log.
 
 Instead the records are cut into *blocks*:
 
-1. Per-game row counts and time spans are aggregated (map-side combined).
-   Games with more rows than a threshold are *hot*; each hot game's time span
-   is split into buckets of roughly ``block_rows`` records.  The threshold is
-   at least ``total / max_hot_games``, so the hot table has at most
-   ``max_hot_games`` rows and can be broadcast with a proven size bound.
-2. The log is shuffled once on (game, bucket).  Deduplication, the local
-   windows and a per-block summary run on that partitioning without further
-   exchanges.
-3. The per-block summaries (a small table: one row per game plus one per hot
-   bucket) are scanned per game to give each block its offsets and the last
-   valid record before it.
-4. The offsets are joined back on (game, bucket) and folded into the local
-   results.
+1. Records are counted per game (map-side combined).  Games with more records
+   than a threshold are *hot*; percentiles of their observation times cut each
+   into blocks of about that many records, however they bunch up in time.  The
+   threshold is at least ``total / max_hot_games``, so there are at most
+   ``max_hot_games`` hot games with a few blocks each on average: small enough
+   to broadcast, whatever the size of the log.
+2. The log is shuffled once, on (game, block).  Deduplication, per-game
+   attributes and the local windows use that partitioning.
+3. The blocks of hot games are summed up and scanned per game, which gives each
+   block its offsets and the last valid record before it.
+4. These offsets are broadcast to the records and folded into the local results.
 
 The result is identical to a single window over each whole game, which the
 tests check against that brute-force form.
@@ -50,28 +48,40 @@ EPISODE_GAP_DAYS = 14
 # Defaults: blocks of about two million records, at most 100,000 hot games.
 DEFAULT_BLOCK_ROWS = 2_000_000
 DEFAULT_MAX_HOT_GAMES = 100_000
+# Most blocks of one game; beyond that its blocks grow instead.
+MOST_BLOCKS = 1_000
 
 
-def assign_blocks(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  max_hot_games: int = DEFAULT_MAX_HOT_GAMES) -> DataFrame:
-    """Add ``bucket``: 0 for ordinary games, a time bucket for hot ones."""
-    us = epoch_micros(TS)
-    stats = records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"),
-                                      F.min(us).alias("t0"), F.max(us).alias("t1"))
+def block_cuts(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+               max_hot_games: int = DEFAULT_MAX_HOT_GAMES) -> DataFrame:
+    """(game_id, cuts) of each hot game: the times in microseconds at which its next blocks start."""
+    counts = records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
     # The total comes from the per-game counts, so the log is not scanned again.
-    total = stats.agg(F.sum("n")).scalar()
-    threshold = F.greatest(F.lit(block_rows).cast("bigint"),
-                           F.ceil(total / F.lit(max_hot_games)).cast("bigint"))
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((F.col("t1") - F.col("t0") + 1) * F.lit(block_rows) / F.col("n")).cast("bigint"))
-    # At most max_hot_games games can each exceed total / max_hot_games rows,
-    # so this side is bounded and safe to broadcast.
-    hot = (stats.filter(F.col("n") > threshold)
-           .select(KEY, "t0", width.alias("width")))
-    bucket = F.coalesce(F.floor((us - F.col("t0")) / F.col("width")), F.lit(0)).cast("bigint")
-    return (records.join(F.broadcast(hot), KEY, "left")
-            .withColumn("bucket", bucket)
-            .drop("t0", "width"))
+    total = counts.agg(F.sum("n")).scalar()
+    rows = F.greatest(F.lit(block_rows).cast("bigint"), F.ceil(total / F.lit(max_hot_games)).cast("bigint"))
+    hot = counts.filter(F.col("n") > rows).select(KEY, F.ceil(F.col("n") / rows).alias("blocks"))
+    # At most max_hot_games games can each exceed total / max_hot_games records.
+    times = (records.select(KEY, epoch_micros(TS).alias("at")).join(F.broadcast(hot), KEY)
+             .groupBy(KEY).agg(F.max("blocks").alias("blocks"), F.percentile_approx(
+                 "at", [i / MOST_BLOCKS for i in range(1, MOST_BLOCKS)]).alias("times")))
+    step = F.greatest(F.lit(1), F.floor(F.lit(MOST_BLOCKS) / F.col("blocks")))
+    return times.select(KEY, F.filter("times", lambda at, i: (i + 1) % step == 0).alias("cuts"))
+
+
+def assign_blocks(records: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``bucket``: 0 for ordinary games, the number of the block from 1 for hot ones."""
+    us = epoch_micros(TS)
+    passed = F.size(F.filter("cuts", lambda cut: cut <= us))
+    return (records.join(F.broadcast(cuts), KEY, "left")
+            .withColumn("bucket", F.when(F.col("cuts").isNull(), 0).otherwise(passed + 1))
+            .drop("cuts"))
+
+
+def spread_over_blocks(per_game: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Repeat each game's row for every ``bucket`` of its records."""
+    buckets = F.when(F.col("cuts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.size("cuts") + 1))
+    return (per_game.join(F.broadcast(cuts), KEY, "left")
+            .withColumn("bucket", F.explode(buckets)).drop("cuts"))
 
 
 def _starts_episode(is_discount: Column, prev: Column, ts: Column) -> Column:
@@ -82,8 +92,7 @@ def _starts_episode(is_discount: Column, prev: Column, ts: Column) -> Column:
                           | (days_between(prev["ts"], ts) > EPISODE_GAP_DAYS))
 
 
-def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
-                      materialize: bool = False) -> DataFrame:
+def scan_price_blocks(classified: DataFrame, materialize: bool = False, path: str | None = None) -> DataFrame:
     """Number records, find episode starts and number discounts per game.
 
     ``classified`` holds distinct records with ``bucket``, ``record_status`` and
@@ -91,15 +100,11 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
     ``price_record_number``, ``is_episode_start``, ``discount_episode_number`` and
     ``discount_record_number`` (the last three meaningful on discount rows).
 
-    ``per_game`` (one row per game_id) is attached through the small block
-    table, so per-game attributes reach the records without another shuffle
-    of the log on the game key alone.
-
     The locally scanned records feed both the block summary and the final
-    join.  With ``materialize`` they are written once as a Parquet table in
-    the shared checkpoint folder, so the scan is not run twice; the table
-    also cuts the lineage for everything built on the timeline, and its
-    readers scan only the columns they need.
+    join.  With ``materialize`` they are written once as a Parquet table, at
+    ``path`` or in the shared checkpoint folder, so the scan is not run twice;
+    the table also cuts the lineage for everything built on the timeline, and
+    its readers scan only the columns they need.
     """
     w = Window.partitionBy(KEY, "bucket").orderBy(*record_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -112,17 +117,16 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
                            "_prev": F.last(F.when(valid, rec), ignorenulls=True).over(before),
                            "_disc": F.sum(F.col("is_discount").cast("int")).over(upto)})
              .withColumn("_start", _starts_episode(F.col("is_discount"), F.col("_prev"), F.col(TS)))
-             .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto)))
+             .withColumn("_starts", F.sum(F.col("_start").cast("int")).over(upto))
+             .drop("_prev"))
     if materialize:
-        local = materialize_table(local, "price-scan")
+        local = materialize_table(local, "price-scan", path)
 
     first_valid = F.min_by(F.struct(F.col("_rn").alias("rn"), F.col(TS).alias("ts"),
-                                    F.col("record_status").alias("status"),
-                                    F.col("is_discount").alias("disc"),
-                                    F.col("_start").alias("start")),
+                                    F.col("is_discount").alias("disc"), F.col("_start").alias("start")),
                            F.when(valid, F.col("_rn")))
     last_valid = F.max_by(rec, F.when(valid, F.col("_rn")))
-    blocks = (local.groupBy(KEY, "bucket")
+    blocks = (local.filter("bucket > 0").groupBy(KEY, "bucket")
               .agg(F.count(F.lit(1)).alias("n"),
                    F.sum(F.col("is_discount").cast("int")).alias("n_disc"),
                    F.sum(F.col("_start").cast("int")).alias("n_start"),
@@ -130,26 +134,22 @@ def scan_price_blocks(classified: DataFrame, per_game: DataFrame | None = None,
 
     wb = Window.partitionBy(KEY).orderBy("bucket")
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.last("lv", ignorenulls=True).over(earlier)
     fixed_first = _starts_episode(F.coalesce(F.col("fv.disc"), F.lit(False)), F.col("_pl"), F.col("fv.ts"))
-    delta = fixed_first.cast("int") - F.coalesce(F.col("fv.start"), F.lit(False)).cast("int")
     offsets = (blocks
-               .withColumns({"_pl": prev_last,
-                             "off_n": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
-                             "off_disc": F.coalesce(F.sum("n_disc").over(earlier), F.lit(0))})
-               .withColumns({"_delta": delta, "_fixed_first": fixed_first})
-               .withColumn("off_start", F.coalesce(
-                   F.sum(F.col("n_start") + F.col("_delta")).over(earlier), F.lit(0)))
+               .withColumns({"_pl": F.last("lv", ignorenulls=True).over(earlier),
+                             "off_n": F.sum("n").over(earlier), "off_disc": F.sum("n_disc").over(earlier)})
+               .withColumn("_fixed_first", fixed_first)
+               .withColumn("_delta", F.col("_fixed_first").cast("int") - F.coalesce(F.col("fv.start"), F.lit(False)).cast("int"))
+               .withColumn("off_start", F.sum(F.col("n_start") + F.col("_delta")).over(earlier))
                .select(KEY, "bucket", "off_n", "off_disc", "off_start", "_delta",
                        "_fixed_first", F.col("fv.rn").alias("_first_rn")))
-    if per_game is not None:
-        offsets = offsets.join(per_game, KEY, "left")
-    joined = local.join(offsets, [KEY, "bucket"], "left")
-    is_first = F.col("_rn") == F.col("_first_rn")
+    # Only hot games have such blocks, and these are few.  All others start from nothing.
+    joined = local.join(F.broadcast(offsets), [KEY, "bucket"], "left")
+    offset = lambda name: F.coalesce(name, F.lit(0))
     return joined.withColumns({
-        "price_record_number": (F.col("off_n") + F.col("_rn")).cast("int"),
-        "is_episode_start": F.when(is_first, F.col("_fixed_first")).otherwise(F.col("_start")),
-        "discount_episode_number": (F.col("off_start") + F.col("_starts")
+        "price_record_number": (offset("off_n") + F.col("_rn")).cast("int"),
+        "is_episode_start": F.when(F.col("_rn") == F.col("_first_rn"), F.col("_fixed_first")).otherwise(F.col("_start")),
+        "discount_episode_number": (offset("off_start") + F.col("_starts")
                                     + F.when(F.col("_rn") >= F.col("_first_rn"), F.col("_delta")).otherwise(0))
         .cast("bigint"),
-        "discount_record_number": (F.col("off_disc") + F.col("_disc")).cast("int")})
+        "discount_record_number": (offset("off_disc") + F.col("_disc")).cast("int")})

@@ -155,8 +155,10 @@ def validate(dim: DataFrame, prices: DataFrame, discounts: DataFrame, summary: D
                                                   F.col("count") - 1)), F.lit(0))).alias("bad")))
          .scalar())
     pk = prices.groupBy(*key).count().agg(repeats("count")).scalar()
-    unknown = (prices.select("game_id").join(dim.select("game_id"), "game_id", "left_anti")
-               .agg(F.count(F.lit(1))).scalar())
+    # Counted per game first, so that the join moves games rather than records.
+    unknown = (prices.groupBy("game_id").agg(F.count(F.lit(1)).alias("records"))
+               .join(dim.select("game_id"), "game_id", "left_anti")
+               .agg(F.coalesce(F.sum("records"), F.lit(0))).scalar())
     n_valid = prices.agg(F.count_if(F.col("record_status") == "valid_discount")).scalar()
     disc = discounts.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.count_if(
         ~F.coalesce(F.col("discount_pct").between(1, 100), F.lit(False))).alias("range"))).scalar()

@@ -323,9 +323,11 @@ def plan_comparables(cohort: DataFrame, requests: DataFrame) -> DataFrame:
 
 def comparison_base_of(spark: SparkSession, root: str) -> DataFrame:
     """The comparable games of a root, written once so every benchmark reads
-    a small per-game table instead of re-running the build."""
+    a small per-game table instead of re-running the build.  Both sides of the
+    join are written before it, as the check for repeated games reads them too."""
     build = AnalysisBuild(spark, root)
-    return materialize_table(comparison_base(build.dim, build.summary), "comparison-base")
+    build.dim = materialize_table(build.dim, "games")
+    return materialize_table(comparison_base(build.dim, materialize_table(build.summary, "summary")), "comparison-base")
 
 
 def comparison_base_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from saletide.functions.columns import cents, days_between, implied_discount, utc_wall_time
 from saletide.operators.timeline import (DEFAULT_BLOCK_ROWS, DEFAULT_MAX_HOT_GAMES, KEY, TS,
-                                         assign_blocks, scan_price_blocks)
+                                         assign_blocks, block_cuts, scan_price_blocks, spread_over_blocks)
+from saletide.session import materialize_table
 
 PRICE_KEY = [KEY, TS, "deal_price_usd", "regular_price_usd", "discount_pct"]
 
@@ -72,23 +73,24 @@ def classify_prices(records: DataFrame) -> DataFrame:
 def build_price_timeline(history: DataFrame, release_dates: DataFrame,
                          block_rows: int = DEFAULT_BLOCK_ROWS,
                          max_hot_games: int = DEFAULT_MAX_HOT_GAMES,
-                         materialize: bool = False) -> DataFrame:
+                         materialize: bool = False, path: str | None = None) -> DataFrame:
     """Distinct classified records with record, discount and episode numbers.
 
     ``release_dates``: (game_id, reported_release_date), one row per game.
-    ``materialize`` checkpoints the scanned records once (see
+    ``materialize`` writes the scanned records once, at ``path`` if given (see
     ``scan_price_blocks``); the session must then have a checkpoint folder.
     """
-    blocked = assign_blocks(normalize_prices(history), block_rows, max_hot_games)
-    distinct = (blocked.repartition(KEY, "bucket")
+    records = normalize_prices(history)
+    cuts = materialize_table(block_cuts(records, block_rows, max_hot_games), "block-cuts")
+    distinct = (assign_blocks(records, cuts).repartition(KEY, "bucket")
                 .groupBy(KEY, "bucket", TS, "deal_price_usd", "regular_price_usd", "discount_pct")
                 .agg(F.count(F.lit(1)).alias("_copies"))
                 .drop("_copies"))
     same_instant = Window.partitionBy(KEY, "bucket", TS)
-    classified = (classify_prices(distinct)
-                  .withColumn("ambiguous_timestamp", F.count(F.lit(1)).over(same_instant) > 1))
-    scanned = scan_price_blocks(classified, release_dates, materialize)
-    return scanned.withColumn("days_from_release", days_between("reported_release_date", TS))
+    classified = (classify_prices(distinct.join(spread_over_blocks(release_dates, cuts), [KEY, "bucket"], "left"))
+                  .withColumns({"ambiguous_timestamp": F.count(F.lit(1)).over(same_instant) > 1,
+                                "days_from_release": days_between("reported_release_date", TS)}))
+    return scan_price_blocks(classified, materialize, path)
 
 
 def prices_from_timeline(timeline: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,15 +59,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
-def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and read it back.
+def materialize_table(df: DataFrame, name: str = "table", path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet, at ``path`` or under the shared folder, and read it back.
 
     The written table cuts the lineage (a lost executor never replays the
     plan), is computed in a single job, and later readers scan only the
-    columns they use.
+    columns they use.  It is deleted when the application ends, as no
+    DataFrame can read it after that.
     """
-    import uuid
-
-    path = f"{shared_dir(df.sparkSession, 'materialized')}/{name}-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    path = path or f"{shared_dir(spark, 'materialized')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saletide.functions.columns import days_between
 from saletide.plans.catalog import Catalog
+from saletide.operators.timeline import assign_blocks, block_cuts
 from saletide.plans.prices import (PRICE_KEY, build_price_timeline, classify_prices, normalize_prices,
                                    release_dates_of)
 from saletide.sources.tables import read_table
@@ -101,3 +102,34 @@ def test_materialized_scan_matches(spark, sf001):
     cols = COLS + ["discount_episode_number", "discount_record_number", "is_episode_start", "days_from_release"]
     assert plain.select(*cols).exceptAll(written.select(*cols)).count() == 0
     assert written.count() == plain.count()
+
+
+def test_a_burst_of_records_is_split(spark):
+    # Made-up log: one record a day, then 900 within a quarter of an hour.
+    start = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(days=i) for i in range(100)]
+    times += [times[-1] + dt.timedelta(seconds=i + 1) for i in range(900)]
+    history = spark.createDataFrame(
+        [("busy", t, 5.0 + i % 5, 10.0, 50 - i % 5 * 10) for i, t in enumerate(times)] + [("calm", start, 5.0, 10.0, 50)],
+        "itad_uuid string, timestamp timestamp, deal_price float, regular_price float, percent int")
+    records = normalize_prices(history)
+    sizes = {(r["game_id"], r["bucket"]): r["count"] for r in
+             assign_blocks(records, block_cuts(records, block_rows=100)).groupBy("game_id", "bucket").count().collect()}
+    assert sizes.pop(("calm", 0)) == 1
+    assert len(sizes) >= 10 and max(sizes.values()) <= 110
+    _compare(spark, history, spark.createDataFrame([("busy", start.date())], "game_id string, reported_release_date date"),
+             block_rows=100)
+
+
+def test_log_is_shuffled_once_without_automatic_broadcasts(spark, sf001):
+    # Grouping shuffles partial counts; only ``repartition`` moves the log's own rows.
+    history = read_table(spark, sf001, "price_history")
+    release = release_dates_of(Catalog(spark, sf001).info)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        written = build_price_timeline(history, release, materialize=True)
+        final = written._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in final and "BroadcastHashJoin" in final
