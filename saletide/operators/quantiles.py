@@ -34,32 +34,35 @@ def _with_cumulative(hist: DataFrame, groups: list[str], value: str, count: str)
             .withColumn("_total", F.sum(count).over(whole)))
 
 
-def _with_spread_cumulative(hist: DataFrame, groups: list[str], value: str, count: str,
-                            partitions: int | None = None) -> DataFrame:
-    """Cumulative counts without gathering a group in one task.
+def running_sums(rows: DataFrame, groups: list[str], value: str, columns: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``<column>_upto`` and ``<column>_total`` without gathering a group in one task.
 
-    The counts are range-partitioned on (groups, value), so a group with many
+    They hold each column's sum over the rows of the group up to this ``value``,
+    and over all of them.  ``rows`` has one row per group and value.
+
+    The rows are range-partitioned on (groups, value), so a group with many
     distinct values spans several partitions.  Each (partition, group) chunk
-    gets a local running sum; a small table of chunk totals (one row per chunk)
-    gives every chunk its offset within its group and the group's total.
+    gets local running sums; a small table of chunk totals (one row per chunk)
+    gives every chunk its offsets within its group and the group's totals.
     The chunks are written once (a table in the shared folder) before they
-    are counted, so the sampled
-    range bounds cut the rows once and the offsets match the rows they are
-    joined to.
+    are summed up, so the sampled range bounds cut the rows once and the
+    offsets match the rows they are joined to.
     """
-    n = partitions or int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (hist.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (rows.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
               .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    chunks = materialize_table(ranged.withColumn("_lcum", F.sum(count).over(local)), "quantile-chunks")
-    sizes = chunks.groupBy("_part", *groups).agg(F.sum(count).alias("_psum"))
+    chunks = materialize_table(ranged.withColumns({f"_local_{c}": F.sum(c).over(local) for c in columns}), "running-sums")
+    sizes = chunks.groupBy("_part", *groups).agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns])
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_psum").over(before), F.lit(0)))
-               .withColumn("_total", F.sum("_psum").over(Window.partitionBy(*groups)))
-               .drop("_psum"))
+    whole = Window.partitionBy(*groups)
+    offsets = sizes.select("_part", *groups,
+                           *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in columns],
+                           *[F.sum(f"_sum_{c}").over(whole).alias(f"{c}_total") for c in columns])
     return (chunks.join(offsets, ["_part", *groups], "inner")
-            .withColumn("_cum", F.col("_off") + F.col("_lcum"))
-            .drop("_part", "_lcum", "_off"))
+            .withColumns({f"{c}_upto": F.col(f"_before_{c}") + F.col(f"_local_{c}") for c in columns})
+            .drop("_part", *[f"_before_{c}" for c in columns], *[f"_local_{c}" for c in columns]))
 
 
 def _quantile_exprs(value: str, probs: dict[str, float]) -> list[Column]:
@@ -93,7 +96,8 @@ def quantiles_of_counts(hist: DataFrame, groups: list[str], value: str, count: s
         res = quantiles_of_counts(hist.withColumn("_g", F.lit(0)), ["_g"], value, count, probs, bounded)
         return res.drop("_g")
     cum = (_with_cumulative(hist, groups, value, count) if bounded
-           else _with_spread_cumulative(hist, groups, value, count))
+           else running_sums(hist, groups, value, [count])
+           .withColumnsRenamed({f"{count}_upto": "_cum", f"{count}_total": "_total"}))
     agg = cum.groupBy(*groups).agg(*_quantile_exprs(value, probs))
     return _finish(agg, probs)
 

@@ -479,6 +479,37 @@ def discount_episodes(discounts: DataFrame) -> DataFrame:
             .withColumn("span_days", days_between("started_at", "last_discount_at")))
 
 
+def daily_sale_share(prices: DataFrame) -> DataFrame:
+    """How much of the catalogue is on sale on each UTC day, and how deeply.
+
+    The log holds changes, so a game's last valid record of a day stays in force
+    until its next one.  Each game adds only its changes from one such state to
+    the next; the running sums then go over calendar days, of which there are few.
+    """
+    state = (prices.filter(F.col("record_status") != "invalid")
+             .groupBy("game_id", F.col("observed_at").cast("date").alias("day"))
+             .agg(F.max_by(F.when(F.col("is_discount"), F.col("discount_pct")), "price_record_number").alias("cut")))
+    earlier = Window.partitionBy("game_id").orderBy("day")
+    on_sale, cut = F.col("cut").isNotNull().cast("int"), F.coalesce("cut", F.lit(0))
+    changes = (state.select("day", F.row_number().over(earlier).alias("nth"),
+                            (on_sale - F.lag(on_sale, 1, 0).over(earlier)).alias("sales"),
+                            (cut - F.lag(cut, 1, 0).over(earlier)).alias("cuts"))
+               .groupBy("day").agg(F.count_if(F.col("nth") == 1).alias("games"), F.sum("sales").alias("sales"), F.sum("cuts").alias("cuts")))
+    days = changes.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(upto).alias(c)
+    return (days.join(changes, "day", "left").select("day", total("games"), total("sales"), total("cuts"))
+            .select("day", F.col("games").alias("tracked_games"), F.col("sales").alias("games_on_sale"),
+                    (F.lit(100.0) * F.col("sales") / F.col("games")).alias("on_sale_pct"),
+                    F.try_divide(F.col("cuts").cast("double"), F.col("sales")).alias("mean_discount_pct")))
+
+
+def daily_sale_share_job(spark: SparkSession, root: str) -> DataFrame:
+    history = read_tables(spark, root, ["price_history"])["price_history"]
+    no_dates = spark.createDataFrame([], "game_id string, reported_release_date date")
+    return daily_sale_share(prices_from_timeline(build_price_timeline(history, no_dates, materialize=True)))
+
+
 def discount_survival_curve_job(spark: SparkSession, root: str) -> DataFrame:
     return discount_survival_curve(AnalysisBuild(spark, root).summary)
 
@@ -502,3 +533,21 @@ def discount_rates_by_release_year(summary: DataFrame) -> DataFrame:
 
 def build_discount_summary_by_release_year_job(spark: SparkSession, root: str) -> DataFrame:
     return discount_rates_by_release_year(AnalysisBuild(spark, root).summary)
+
+
+def _daily_sale_share_sql() -> str:
+    from saletide.plans.prices import _price_ctes_sql
+    return "WITH " + _price_ctes_sql() + """,
+states AS (
+    SELECT game_id, CAST(observed_at AS DATE) AS since, arg_max(record_status, price_record_number) AS status,
+           arg_max(discount_pct, price_record_number) AS cut
+    FROM prices WHERE record_status <> 'invalid' GROUP BY ALL),
+spans AS (SELECT *, lead(since) OVER (PARTITION BY game_id ORDER BY since) AS until FROM states),
+days AS (SELECT CAST(unnest(generate_series(min(since), max(since), INTERVAL 1 DAY)) AS DATE) AS day FROM states)
+SELECT day, count(*) AS tracked_games, count(*) FILTER (WHERE status = 'valid_discount') AS games_on_sale,
+       100.0 * count(*) FILTER (WHERE status = 'valid_discount') / count(*) AS on_sale_pct,
+       avg(cut) FILTER (WHERE status = 'valid_discount') AS mean_discount_pct
+FROM days JOIN spans ON since <= day AND (until IS NULL OR until > day) GROUP BY day"""
+
+
+DAILY_SALE_SHARE_SQL = _daily_sale_share_sql()

@@ -1,15 +1,18 @@
 """The block-wise price scan must equal one ordered window over each whole game."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from saletide.functions.columns import days_between
 from saletide.plans.catalog import Catalog
+from saletide.operators import timeline
 from saletide.operators.timeline import assign_blocks, block_cuts
 from saletide.plans.prices import (PRICE_KEY, build_price_timeline, classify_prices, normalize_prices,
                                    release_dates_of)
+from saletide.session import materialize_table
 from saletide.sources.tables import read_table
 
 COLS = ["game_id", "observed_at", "deal_price_usd", "regular_price_usd", "discount_pct",
@@ -121,15 +124,24 @@ def test_a_burst_of_records_is_split(spark):
              block_rows=100)
 
 
-def test_log_is_shuffled_once_without_automatic_broadcasts(spark, sf001):
-    # Grouping shuffles partial counts; only ``repartition`` moves the log's own rows.
+def test_log_is_shuffled_once_without_automatic_broadcasts(spark, sf001, monkeypatch):
+    written = []
+
+    def keep(df, *args):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize_table(df, *args)
+
+    monkeypatch.setattr(timeline, "materialize_table", keep)
     history = read_table(spark, sf001, "price_history")
     release = release_dates_of(Catalog(spark, sf001).info)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        written = build_price_timeline(history, release, materialize=True)
-        final = written._jdf.queryExecution().executedPlan().toString()
+        read = build_price_timeline(history, release, materialize=True)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert "SortMergeJoin" not in final and "BroadcastHashJoin" in final
+    # The records move once, for the scan; the other exchange on that key brings the games' release dates.
+    exchanges = re.findall(r"Exchange hashpartitioning\(game_id#\d+, bucket#\d+, \d+\), (\w+)", written[0])
+    assert sorted(exchanges) == ["ENSURE_REQUIREMENTS", "REPARTITION_BY_COL"]
+    # Readers of the written scan join it to broadcast offsets where it lies.
+    assert "SortMergeJoin" not in read and read.count("BroadcastHashJoin") == 1
