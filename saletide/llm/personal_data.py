@@ -69,7 +69,8 @@ def _disclosing(near: DataFrame, docs: DataFrame, documents: int) -> DataFrame:
     pairs = materialize_table(pairs.join(entities, "entity"), "pairs")
     terms = broadcast_if_small(materialize_table(pairs.select("term").distinct(), "terms"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
-    known = words.join(terms, "term").groupBy("term").agg(F.count("*").alias("term_times"))
+    # Counted before the join, which then meets each word once however common it is.
+    known = words.groupBy("term").agg(F.count("*").alias("term_times")).join(terms, "term")
     alone = F.log(F.lit(float(documents)) / F.col("entity_times"))
     shared = F.log(F.lit(float(documents)) * F.col("times") / (F.col("entity_times") * F.greatest("term_times", "times")))
     return pairs.join(known, "term").where((alone > 0) & (shared >= THRESHOLD * alone)).select("entity", "term")
