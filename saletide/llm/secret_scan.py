@@ -57,11 +57,19 @@ def _pairs(data: np.ndarray) -> np.ndarray:
     return states[:-1] * STATES + states[1:]
 
 
+def _borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a text starts or ends before each byte, and after the last one."""
+    borders = np.zeros(len(data) + 1, dtype=bool)
+    borders[offsets] = True
+    return borders
+
+
 def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each character follows another in matched secrets, and in everything else."""
     counts = np.zeros((2, STATES * STATES), dtype=np.int64)
     for batch in text_slices(batches, "text"):
-        counts[0] += np.bincount(_pairs(text_bytes(batch.column("text"))[0]), minlength=STATES * STATES)
+        data, offsets = text_bytes(batch.column("text"))
+        counts[0] += np.bincount(_pairs(data)[~_borders(data, offsets)[1:-1]], minlength=STATES * STATES)
         for text in batch.column("text").to_pylist():
             for kind, start, end in known_secrets(text or ""):
                 value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
@@ -87,10 +95,11 @@ def random_ratios(docs: DataFrame) -> np.ndarray:
     return ratios
 
 
-def random_tokens(data: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets of the start and end of each token that is likelier random."""
+def random_tokens(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets of the start and end of each token that is likelier random; none reaches into another text."""
     inside = np.concatenate([[False], _STATE[data] > 0, [False]])
-    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
+    borders = _borders(data, offsets)
+    starts, ends = np.flatnonzero(inside[1:] & (~inside[:-1] | borders)), np.flatnonzero(inside[:-1] & (~inside[1:] | borders))
     long = ends - starts >= TOKEN_LENGTH
     starts, ends = starts[long], ends[long]
     if not len(starts):
@@ -104,15 +113,12 @@ def _scanned(ratios: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            starts, ends = random_tokens(data, ratios)
-            # Tokens hold ASCII only but may touch the next text's, so each is cut at its text's borders.
+            starts, ends = random_tokens(data, offsets, ratios)
             owner = np.searchsorted(offsets, starts, side="right") - 1
             more: dict[int, list[tuple[int, int]]] = {}
             for i, start, end in zip(owner.tolist(), starts.tolist(), ends.tolist()):
-                if end <= offsets[i + 1]:
-                    first = int(offsets[i])
-                    before = int(np.count_nonzero((data[first:start] & 0xC0) != 0x80))
-                    more.setdefault(i, []).append((before, before + end - start))
+                before = int(np.count_nonzero((data[int(offsets[i]):start] & 0xC0) != 0x80))
+                more.setdefault(i, []).append((before, before + end - start))
             spans = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 known = known_secrets(text or "")

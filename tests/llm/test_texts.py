@@ -69,6 +69,15 @@ def test_random_strings_are_secrets_and_words_are_not(spark, documents, odd_docu
     assert secret_scan.find_secrets(odd_documents.limit(0)).collect() == []
 
 
+def test_random_strings_at_the_borders_of_neighbouring_texts(spark, documents):
+    pick = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rows = [(i, f"é the {''.join(pick.choices(letters, k=32))}" if i % 2 else f"{''.join(pick.choices(letters, k=32))} of") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).union(documents.select(F.col("doc_id") + 1000, "text"))
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.find_secrets(docs).where("doc_id < 1000").collect()}
+    assert sum(found[i] == [("random", 6, 38) if i % 2 else ("random", 0, 32)] for i in range(100)) >= 96
+
+
 def test_redacted_text(spark):
     docs = spark.createDataFrame([(1, 'é token = "0123456789abcdef0123456789" end', 43), (2, "plain", 5), (3, None, None)], "doc_id long, text string, n_chars long")
     assert sorted(tuple(r) for r in secret_scan.redact_secrets(docs).collect()) == [(1, 'é [ASSIGN]" end', 15), (2, "plain", 5), (3, None, None)]
