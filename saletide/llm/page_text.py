@@ -3,11 +3,13 @@
 A host's pages are aligned one after another into one regular expression without
 unions: what only some pages have is optional, neighbours of the same shape are one
 repeated group, and texts that differ are slots.  What stays constant, and groups of
-nothing but links, belong to the template.
+nothing but links, belong to the template.  Names of elements are only a hint, and
+only on blocks that don't hold most of a page's text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -25,8 +27,11 @@ from saletide.sources.tables import read_table
 
 # Different pages of a host that its wrapper is inferred from; every page is read with it.
 SAMPLE = 30
-# A text is template if so many different pages, and all that have its place, agree on it.
+# A text is template if so many different pages have its place and nearly all of them agree on it.
 LEAST_PAGES = 5
+AGREEING = 0.8
+# Longer texts are held in wrappers by their digest.
+LONG_TEXT = 64
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)|<(?=/?[a-z])[^>]*\Z""", re.I | re.S | re.X)
@@ -41,12 +46,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # Elements that end when the next of their kind begins.
 ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
-# Elements and names (classes, ids, roles) of what surrounds an article.
-ASIDE = {"nav", "aside", "footer", "form", "head", "button", "select", "menu", "dialog"}
+# Elements of what surrounds an article, and names (classes, ids, roles) that hint at it.
+ASIDE = {"nav", "aside", "footer", "head", "button", "select", "menu", "dialog"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor", "sponsored", "promo", "promotion", "nav", "navbar",
                "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "contentinfo", "complementary", "comment", "comments",
                "respond", "replies", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "share",
                "sharing", "social", "related", "widget", "login", "search", "toolbar", "pagination", "pager"}
+# Elements that no hint removes; their names say something about the page, not about the element.
+ARTICLES = {"article", "main"}
+KEPT = {"html", "body"} | ARTICLES
+# Beside an article, a block with a hint and fewer characters is removed even if the article is shorter.
+SMALL = 300
 
 
 @dataclass
@@ -55,9 +65,13 @@ class Node:
     kind: str
     children: list[Node] = field(default_factory=list)
     text: str | None = None
-    linked: bool = False
+    # On how many pages it is nothing but links.
+    linked: int = 0
     aside: bool = False
+    hint: bool = False
     pages: int = 1
+    # How many more pages have this text than have others, at least.
+    votes: int = 1
     optional: bool = False
     repeated: bool = False
 
@@ -70,7 +84,7 @@ def parse(page: str) -> Node:
     def flush() -> None:
         text = " ".join(html.unescape("".join(part for part, _ in words)).split())
         if text:
-            stack[-1].children.append(Node("#text", text=text, linked=all(linked or not part.strip() for part, linked in words)))
+            stack[-1].children.append(Node("#text", text=text, linked=int(all(linked or not part.strip() for part, linked in words))))
         words.clear()
 
     for token in TOKEN.finditer(page):
@@ -82,12 +96,13 @@ def parse(page: str) -> Node:
         if name == "a":
             links = max(0, links + (-1 if token[2] else 1))
         names = {w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())} if token[4] else set()
-        aside = name in ASIDE or bool(names & ASIDE_NAMES) or bool(token[4] and HIDDEN.search(token[4]))
+        aside = name in ASIDE
+        hint = name not in KEPT and (name == "form" or bool(names & ASIDE_NAMES) or bool(token[4] and HIDDEN.search(token[4])))
         if name in ("br", "hr", "wbr", "img"):
             words.append((" " if name != "wbr" else "", True))
             if name == "hr":
                 flush()
-        elif name in VOID or name in INLINE and not aside and all(n.kind.split(".")[0] != name for n in stack[1:]):
+        elif name in VOID or name in INLINE and not hint and all(n.kind.split(".")[0] != name for n in stack[1:]):
             continue
         elif token[2]:
             open_ = [i for i, n in enumerate(stack) if i and n.kind.split(".")[0] == name]
@@ -100,31 +115,48 @@ def parse(page: str) -> Node:
             if name in ENDED_BY and stack[-1].kind.split(".")[0] in ENDED_BY[name]:
                 stack.pop()
             # A header inside an article holds its title; any other is the page's.
-            inside = any(n.kind.split(".")[0] in ("article", "main") for n in stack)
-            aside = aside or not inside and (name == "header" or "header" in names or "masthead" in names)
-            stack[-1].children.append(node := Node(".".join([name, *sorted(names - {""})]), aside=aside or stack[-1].aside))
+            inside = any(n.kind.split(".")[0] in ARTICLES for n in stack)
+            hint = hint or name not in KEPT and not inside and (name == "header" or "header" in names or "masthead" in names)
+            stack[-1].children.append(node := Node(name if name in KEPT else ".".join([name, *sorted(names - {""})]), aside=aside, hint=hint))
             stack.append(node)
     words.append((page[at:], links > 0))
     flush()
     return root
 
 
+def _held(text: str | None) -> str | None:
+    """A text as wrappers hold it."""
+    return text if text is None or len(text) <= LONG_TEXT else "#" + hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
+def _once(node: Node) -> None:
+    """Count a group as one page, however many neighbours it has."""
+    node.linked, node.pages, node.votes = int(node.linked == node.pages), 1, int(node.text is not None)
+    for child in node.children:
+        _once(child)
+
+
 def folded(node: Node) -> Node:
     """Neighbours of the same kind become one repeated group."""
     children: list[Node] = []
     for child in map(folded, node.children):
         if children and children[-1].kind == child.kind:
             children[-1] = aligned(children[-1], child)
-            children[-1].repeated, children[-1].pages = True, 1
+            children[-1].repeated = True
         else:
             children.append(child)
-    return Node(node.kind, children, node.text, node.linked, node.aside)
+    for child in children:
+        if child.repeated:
+            _once(child)
+    return Node(node.kind, children, _held(node.text), node.linked)
 
 
 def aligned(one: Node, other: Node) -> Node:
     """The wrapper that fits both: differing texts become slots, what only one has becomes optional."""
-    merged = Node(one.kind, [], one.text if one.text == other.text else None, one.linked and other.linked, one.aside,
-                  one.pages + other.pages, one.optional or other.optional, one.repeated or other.repeated)
+    votes = one.votes + other.votes if one.text == other.text else abs(one.votes - other.votes)
+    text = (one if one.votes >= other.votes else other).text if votes else None
+    merged = Node(one.kind, [], text, one.linked + other.linked, pages=one.pages + other.pages, votes=votes if text is not None else 0,
+                  optional=one.optional or other.optional, repeated=one.repeated or other.repeated)
     a, b = one.children, other.children
 
     def skip(nodes: list[Node]) -> None:
@@ -149,38 +181,61 @@ def aligned(one: Node, other: Node) -> Node:
     return merged
 
 
-def template(wrapper: Node, path: str = "") -> dict[str, str | None]:
-    """Places that belong to the template: with their constant text, or with None for groups of links."""
-    found: dict[str, str | None] = {}
+def template(wrapper: Node, path: str = "") -> dict[str, list[str | None]]:
+    """Places that belong to the template, with their constant texts; None stands for groups of links."""
+    found: dict[str, list[str | None]] = {}
     for child in wrapper.children:
         place = f"{path}/{child.kind}"
         if child.kind == "#text":
-            if child.text is not None and child.pages >= LEAST_PAGES and not child.repeated:
-                found[place] = child.text
+            if child.text is not None and child.pages >= LEAST_PAGES and child.votes >= AGREEING * child.pages and not child.repeated:
+                found.setdefault(place, []).append(child.text)
         else:
-            texts = [n for n in child.children if n.kind == "#text"]
-            if child.repeated and texts and len(texts) == len(child.children) and all(t.linked for t in texts):
-                found[place] = None
-            found |= template(child, place)
+            if child.repeated and _only_links(child):
+                found.setdefault(place, []).append(None)
+            for inner, texts in template(child, place).items():
+                found.setdefault(inner, []).extend(texts)
     return found
 
 
-def main_text(page: str, fixed: dict[str, str | None]) -> str:
-    """The article's blocks, two line breaks apart."""
-    blocks: list[tuple[bool, str]] = []
+def _only_links(node: Node) -> bool:
+    return bool(node.children) and all(n.kind == "#text" and 2 * n.linked > n.pages for n in node.children)
+
 
-    def walk(node: Node, path: str, article: bool) -> None:
+def _sizes(node: Node, sizes: dict[int, tuple[int, int]], article: bool = False) -> tuple[int, int]:
+    """Characters in each element, and how many of them lie in articles."""
+    article = article or node.kind in ARTICLES
+    own = len(node.text or "")
+    inner = [_sizes(child, sizes, article) for child in node.children if not child.aside]
+    sizes[id(node)] = own + sum(n for n, _ in inner), own * article + sum(n for _, n in inner)
+    return sizes[id(node)]
+
+
+def main_text(page: str, fixed: dict[str, list[str | None]]) -> str:
+    """The page's blocks without its template and what surrounds the article, two line breaks apart."""
+    blocks: list[str] = []
+    root, sizes = parse(page), {}
+    characters, in_articles = _sizes(root, sizes)
+
+    def surrounds(node: Node) -> bool:
+        if node.aside or not node.hint:
+            return node.aside
+        own, own_articles = sizes[id(node)]
+        return 2 * own <= characters or own < SMALL and in_articles > own_articles
+
+    def walk(node: Node, path: str) -> None:
+        # A place for links may hold an ordinary list on this page.
+        mixed = {child.kind for child in node.children if not _only_links(child)}
         for child in node.children:
             place = f"{path}/{child.kind}"
+            texts = fixed.get(place, ())
             if child.kind == "#text":
-                if fixed.get(place, "") != child.text:
-                    blocks.append((article, child.text))
-            elif not child.aside and fixed.get(place, "") is not None:
-                walk(child, place, article or child.kind.split(".")[0] in ("article", "main"))
-
-    walk(parse(page), "", False)
-    inside = any(article for article, _ in blocks)
-    return "\n\n".join(text for article, text in blocks if article or not inside)
+                if _held(child.text) not in texts:
+                    blocks.append(child.text)
+            elif not surrounds(child) and (None not in texts or child.kind in mixed):
+                walk(child, place)
+
+    walk(root, "")
+    return "\n\n".join(blocks)
 
 
 def _wrapped(table: pa.Table) -> pa.Table:

@@ -64,6 +64,15 @@ def test_article_without_its_surroundings():
     assert main_text("", {}) == ""
 
 
+def test_names_remove_no_block_that_holds_most_of_the_text():
+    story = "A long story. " * 40
+    for page in (f'<body class="has-sidebar"><p>{story}</p></body>', f'<article class="post no-comments"><p>{story}</p></article>',
+                 f'<form id=search-form><div class="content-with-sidebar"><p>{story}</p><div class="sidebar">More</div></div></form>'):
+        assert main_text(page, {}) == story.strip()
+    assert main_text(f"<div><p>{story}</p></div><article>Read next</article>", {}) == f"{story.strip()}\n\nRead next"
+    assert main_text('<div class="ad">Buy two of them now!</div><article>Short</article>', {}) == "Short"
+
+
 def test_wrapper_has_slots_options_and_repeated_groups():
     pages = [f"<div><h1>t{i}</h1>{'<em>x</em><h2>sub</h2>' if i % 2 else ''}<p>a{i}</p><p>b{i}</p></div><div id=end>Read us daily</div>" for i in range(6)]
     wrapper = folded(parse(pages[0]))
