@@ -15,9 +15,10 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.llm.batches import text_slices
@@ -25,13 +26,13 @@ from saletide.llm.components import broadcast_if_small
 from saletide.session import materialize_table
 from saletide.sources.tables import read_table
 
-# Different pages of a host that its wrapper is inferred from; every page is read with it.
-SAMPLE = 30
 # A text is template if so many different pages have its place and nearly all of them agree on it.
 LEAST_PAGES = 5
 AGREEING = 0.8
 # Longer texts are held in wrappers by their digest.
 LONG_TEXT = 64
+# Groups in which a host's partial wrappers are merged before the last step.
+MERGES = 64
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)|<(?=/?[a-z])[^>]*\Z""", re.I | re.S | re.X)
@@ -238,20 +239,56 @@ def main_text(page: str, fixed: dict[str, list[str | None]]) -> str:
     return "\n\n".join(blocks)
 
 
-def _wrapped(table: pa.Table) -> pa.Table:
-    wrapper = None
-    for page in sorted(table.column("html").to_pylist()):
-        shape = folded(parse(page))
-        wrapper = shape if wrapper is None else aligned(wrapper, shape)
-    return pa.table({"host": table.column("host")[:1], "template": [json.dumps(template(wrapper))]})
+def _packed(node: Node) -> list:
+    return [node.kind, node.text, node.linked, node.pages, node.votes, node.optional, node.repeated, [*map(_packed, node.children)]]
+
+
+def _unpacked(values: list) -> Node:
+    kind, text, linked, pages, votes, optional, repeated, children = values
+    return Node(kind, [*map(_unpacked, children)], text, linked, pages=pages, votes=votes, optional=optional, repeated=repeated)
+
+
+def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for each run of pages of the same host."""
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([host], pa.string()), pa.array([json.dumps(_packed(wrapper))])], names=["host", "wrapper"])
+
+    host, wrapper = None, None
+    for batch in text_slices(batches, "html"):
+        for of, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            if wrapper is not None and of != host:
+                yield row()
+                wrapper = None
+            shape = folded(parse(page))
+            host, wrapper = of, shape if wrapper is None else aligned(wrapper, shape)
+    if wrapper is not None:
+        yield row()
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    wrappers = (_unpacked(json.loads(w)) for w in sorted(table.column("wrapper").to_pylist()))
+    return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(_packed(reduce(aligned, wrappers)))]})
+
+
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [json.dumps(template(_unpacked(json.loads(w)))) for w in batch.column("wrapper").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], names=["host", "template"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host's wrapper, as JSON; ``pages`` has ``host`` and ``html``."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html"), "html")
-    # Equal pages have equal ranks, so copies never make an article look like a template.
-    sample = pages.where("html <> ''").withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") <= SAMPLE)
-    return sample.dropDuplicates(["host", "_rank"]).select("host", "html").groupBy("host").applyInArrow(_wrapped, "host string, template string")
+    """The template of each host's wrapper, as JSON; ``pages`` has ``host`` and ``html``.
+
+    All pages take part: each task aligns those it holds, then the partial wrappers are
+    aligned in two steps.  So a task holds wrappers, never a host's pages.
+    """
+    # Copies count once, so they never make an article look like a template.
+    distinct = pages.where("html <> ''").select("host", "html").dropDuplicates()
+    partial = (distinct.sortWithinPartitions("host", F.xxhash64("html")).mapInArrow(_partial_wrappers, "host string, wrapper string")
+               .withColumn("_merge", F.pmod(F.xxhash64("wrapper"), F.lit(MERGES))))
+    merged = partial.groupBy("host", "_merge").applyInArrow(_merged, "host string, wrapper string")
+    return (merged.groupBy("host").applyInArrow(_merged, "host string, wrapper string")
+            .mapInArrow(_templates, "host string, template string"))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,3 +96,14 @@ def test_odd_pages(spark):
     assert texts[:8] == [(i, f"Text {i}") for i in range(8)]
     assert texts[8:] == [(8, ""), (9, ""), (9, ""), (10, ("long " * 50_000).strip())]
     assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_every_page_takes_part_in_the_wrapper(spark):
+    links = "<ul><li><a href=/a>A</a></li><li><a href=/b>B</a></li></ul>"
+    rows = [(i, f"http://h.example/{i}", f"<div><p>Text {i}</p></div>"
+             + ("<div id=end>Only a few pages say so</div>" if i % 50 == 0 else "")
+             + ("<ul><li>one</li><li>two</li></ul>" if i == 7 else links if i % 2 else "")) for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    texts = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert texts[7] == "Text 7\n\none\n\ntwo"
+    assert all(texts[i] == f"Text {i}" for i in (*range(0, 400, 50), 9, 11))
