@@ -31,9 +31,8 @@ ERRORS = 3.0
 LEANING, TELLING = 1.0, 2.0
 # Least difference of a single gram that adds to its word's.
 LEAST_GRAM_RATIO = 0.2
-# The finished ratios lie in a table of this many slots, so what is sent to
-# executors is bounded whatever the corpus holds.
-SLOTS = 2**22
+# Up to so many ratios are sent to every executor, 16 bytes each; more are joined with the texts' words.
+MOST_RATIOS = 2_000_000
 # At most this many texts turn ratios into probabilities; they are none of those counted.
 CALIBRATION_ROWS = 20_000
 # A context's bytes fill the low end of a key, its length the bits above.
@@ -62,10 +61,6 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[word], owner[word]
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) % np.uint64(SLOTS)).astype(np.int64)
-
-
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and how many other texts hold each gram, summed over many texts before it is passed on."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -118,23 +113,22 @@ def _ratios(grams: DataFrame) -> DataFrame:
     expected = (F.col("toxic") + F.col("other")) * F.col("toxic_all") / (F.col("toxic_all") + F.col("other_all"))
     return (table.join(contexts, "context").where(F.abs(F.col("toxic") - expected) >= ERRORS * F.sqrt(expected + 1))
             .join(follows, "shared").join(all_follow, "shared_context")
-            .select("gram", F.log(likelihood("toxic") / likelihood("other")).alias("ratio"), (F.col("toxic") + F.col("other")).alias("weight"))
+            .select("gram", F.log(likelihood("toxic") / likelihood("other")).alias("ratio"))
             .where(F.abs("ratio") >= LEAST_GRAM_RATIO))
 
 
-def _slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots = _slot(batch.column("gram").to_numpy().astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[1:]], names=["slot", "ratio", "weight"])
-
-
 def _text_ratios(table):
-    """Log-likelihood ratio per word of each text: from words that tell the class, and from those that lean to it."""
+    """Log-likelihood ratio per word of each text: from words that tell the class, and from those that lean to it.
+
+    ``table`` holds the grams in order and their ratios.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, known = table.value
         for batch in text_slices(batches, "text"):
             keys, owner = _grams(*text_bytes(batch.column("text")))
             ends = np.flatnonzero((keys & np.uint64(0xFF)) == ord(" "))
-            total = np.concatenate([[0.0], np.cumsum(table.value[_slot(keys)], dtype=np.float64)])
+            at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+            total = np.concatenate([[0.0], np.cumsum(np.where(grams[at] == keys, known[at], 0.0))])
             ratios, owner = np.diff(total[ends + 1], prepend=0.0), owner[ends]
             words = np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)
             telling, leaning = np.abs(ratios) >= TELLING, np.abs(ratios) >= LEANING
@@ -143,6 +137,41 @@ def _text_ratios(table):
     return run
 
 
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each text with their grams and share of the text, and one row without a word."""
+    for batch in text_slices(batches, "text"):
+        keys, owner = _grams(*text_bytes(batch.column("text")))
+        ends = np.flatnonzero((keys & np.uint64(0xFF)) == ord(" "))
+        starts, owner = np.concatenate([[0], ends[:-1] + 1])[:len(ends)], owner[ends]
+        total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(keys))])
+        words = total[ends + 1] - total[starts]
+        first, times = np.unique(np.stack([owner.astype(np.uint64), words]), axis=1, return_index=True, return_counts=True)[1:]
+        shares = times / np.bincount(owner, minlength=batch.num_rows)[owner[first]]
+        lengths = ends[first] + 1 - starts[first]
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        grams = keys[np.repeat(starts[first] - offsets[:-1], lengths) + np.arange(offsets[-1])].astype(np.int64)
+        rows, none = np.concatenate([owner[first], np.arange(batch.num_rows)]), batch.num_rows
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([offsets, np.full(none, offsets[-1])]), pa.int32()), pa.array(grams))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows)), batch.column("row").take(pa.array(rows)),
+             pa.array([*words[first].astype(np.int64).tolist(), *[None] * none], pa.int64()),
+             pa.array(np.concatenate([shares, np.zeros(none)])), lists], names=["doc_id", "row", "word", "share", "grams"])
+
+
+def _joined_ratios(texts: DataFrame, ratios: DataFrame, id_type: str) -> DataFrame:
+    """What ``_text_ratios`` finds, for any number of ratios: each different word is looked up once."""
+    words = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        _text_words, f"doc_id {id_type}, row long, word long, share double, grams array<long>")
+    words = materialize_table(words, "words")
+    grams = words.where("word is not null").select("word", "grams").dropDuplicates(["word"]).select("word", F.explode("grams").alias("gram"))
+    known = grams.join(ratios, "gram").groupBy("word").agg(F.sum("ratio").alias("ratio")).where(F.abs("ratio") >= LEANING)
+    found = words.drop("grams").join(broadcast_if_small(materialize_table(known, "known")), "word", "left")
+    summed = lambda some: F.sum(F.when(some, F.col("ratio") * F.col("share")).otherwise(0.0))
+    telling = F.abs("ratio") >= TELLING
+    return found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), summed(telling).alias("telling"),
+                                    summed(~telling).alias("leaning")).drop("row")
+
+
 def _logistic(ratios: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Slopes and intercept by Newton's method, with a weak pull towards zero so that clean splits converge.
 
@@ -161,16 +190,24 @@ def _logistic(ratios: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]
     return w[:-1] / scale, float(w[-1])
 
 
-def ratio_table(labelled: DataFrame) -> np.ndarray:
-    """Log-likelihood ratios of grams by slot, counted over all rows of ``labelled`` (``text`` and ``toxic``)."""
+def gram_ratios(labelled: DataFrame) -> DataFrame:
+    """Log-likelihood ratios of grams, counted over all rows of ``labelled`` (``text`` and ``toxic``)."""
     grams = (labelled.select("text", "toxic").mapInArrow(_counted, "gram long, toxic long, other long")
              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    slots = (_ratios(materialize_table(grams, "grams")).mapInArrow(_slotted, "slot long, ratio double, weight long")
-             .groupBy("slot").agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio"))
-             .toArrow())
-    table = np.zeros(SLOTS, dtype=np.float32)
-    table[slots["slot"].to_numpy()] = slots["ratio"].to_numpy()
-    return table
+    return materialize_table(_ratios(materialize_table(grams, "grams")), "gram_ratios")
+
+
+def text_ratios(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Evidence of each text per word, ``telling`` and ``leaning``; the same however many ``ratios`` there are."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    if ratios.count() > MOST_RATIOS:
+        return _joined_ratios(texts, ratios, id_type)
+    table = ratios.toArrow()
+    # A key that no gram has keeps the table from being empty.
+    grams = np.append(table["gram"].to_numpy().astype(np.uint64), np.uint64(2**64 - 1))
+    order = np.argsort(grams)
+    shared = texts.sparkSession.sparkContext.broadcast((grams[order], np.append(table["ratio"].to_numpy(), 0.0)[order]))
+    return texts.mapInArrow(_text_ratios(shared), f"doc_id {id_type}, telling double, leaning double")
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, calibrate: Column) -> DataFrame:
@@ -185,9 +222,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, calibrate
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = broadcast_if_small(materialize_table(known, "labels"))
-    shared = docs.sparkSession.sparkContext.broadcast(ratio_table(texts.where(learn).join(known, "doc_id")))
-    ratios = materialize_table(texts.mapInArrow(
-        _text_ratios(shared), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, telling double, leaning double"), "ratios")
+    ratios = materialize_table(text_ratios(texts, gram_ratios(texts.where(learn).join(known, "doc_id"))), "ratios")
     sample = (ratios.where(calibrate).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
               .select(*RATIOS, "toxic").toArrow())
     slopes, intercept = _logistic(np.column_stack([sample[c].to_numpy() for c in RATIOS]), sample["toxic"].to_numpy())

@@ -3,6 +3,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -167,6 +168,19 @@ def test_toxic_words_are_learned(spark, odd_documents):
     assert toxicity.drop_toxic(odd_documents.limit(0), labels).collect() == []
 
 
+def test_only_known_grams_count_however_many_there_are(spark, odd_documents, monkeypatch):
+    def keys(text):
+        return toxicity._grams(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0, len(text)]))[0].astype(np.int64).tolist()
+    ratios = spark.createDataFrame([(k, 0.5) for k in keys("grumble")] + [(k, 0.3) for k in keys("stone")[-4:]], "gram long, ratio double")
+    texts = spark.createDataFrame([(10, "Grumble, stone! river grumble"), (11, "unknown words alone")], "doc_id long, text string")
+    texts = texts.union(odd_documents.select("doc_id", "text"))
+    found = sorted(tuple(r) for r in toxicity.text_ratios(texts, ratios).select("doc_id", "telling", "leaning").collect())
+    assert found[-2:] == [(10, pytest.approx(2 * 4.0 / 4), pytest.approx(1.2 / 4)), (11, 0, 0)] and len(found) == len(ODD) + 2
+    monkeypatch.setattr(toxicity, "MOST_RATIOS", 3)
+    joined = sorted(tuple(r) for r in toxicity.text_ratios(texts, ratios).select("doc_id", "telling", "leaning").collect())
+    assert joined == [pytest.approx(r) for r in found]
+
+
 def test_mix_meets_its_weights(spark, odd_documents):
     rows = [(i, "word " * (1 + i % 7), None if i % 50 == 0 else "big" if i % 10 else "small") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
