@@ -1,8 +1,9 @@
 """Personal data in texts: known formats, and words that give a protected entity away.
 
-A word next to an entity discloses it if seeing the word all but tells the
+A word in an entity's documents discloses it if seeing the word all but tells the
 entity: their pointwise mutual information over the corpus comes close to the
-entity's own information.  Such words are generalised together with the entity.
+entity's own information.  Such words are generalised wherever they stand in a text
+that holds the entity.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9](?:[ ().-]*+[0-9])++",
 }
-# Code points before and after an entity in which words may disclose it.
+# Code points before and after an entity that tell copies of a text from different ones.
 NEARBY = 60
-# Different surroundings in which a word must accompany an entity; copies of one text count once.
+# Different texts in which a word must accompany an entity; copies of one text count once.
 LEAST_TIMES = 3
 # Share of an entity's information that a word may reveal.
 THRESHOLD = 0.8
-WORD = r"(?<=\s)[^\s]{3,40}+(?=\s)"
+WORD = r"(?<!\S)\S{3,40}+(?!\S)"
 
 
 def _luhn(digits: Column) -> Column:
@@ -50,22 +51,27 @@ def known_formats(text: Column) -> Column:
     return F.filter(F.concat(*(located(text, pattern, kind) for kind, pattern in PATTERNS.items())), _valid)
 
 
-def _neighbours(text: Column, spans: Column) -> Column:
-    """The words near each entity, with the entity and a key of what surrounds it."""
-    def near(s: Column) -> Column:
+def _surroundings(text: Column, spans: Column) -> Column:
+    """A key of what surrounds each entity."""
+    def key(s: Column) -> Column:
         first = F.greatest(s["start"] - NEARBY, F.lit(0))
-        around = F.substring(text, first + 1, s["end"] + NEARBY - first)
-        free = lambda w: ~F.exists(spans, lambda o: (o["start"] < w["end"] + first) & (w["start"] + first < o["end"]))
-        return F.transform(F.filter(located(around, WORD, "term"), free), lambda w: F.struct(
-            s["value"].alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(around).alias("around"),
-            (w["start"] + first).alias("start"), (w["end"] + first).alias("end")))
-    return F.flatten(F.transform(spans, near))
+        return F.struct(s["value"].alias("entity"), F.xxhash64(F.substring(text, first + 1, s["end"] + NEARBY - first)).alias("around"))
+    return F.transform(spans, key)
 
 
-def _disclosing(near: DataFrame, docs: DataFrame, documents: int) -> DataFrame:
+def _disclosing(held: DataFrame, found: DataFrame, docs: DataFrame, documents: int) -> DataFrame:
     """Pairs of entity and term whose mutual information exceeds the threshold."""
-    entities = near.groupBy("entity").agg(F.countDistinct("around").alias("entity_times"))
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("around").alias("times")).where(F.col("times") >= LEAST_TIMES)
+    entities = held.groupBy("entity").agg(F.countDistinct("around").alias("entity_times")).where(F.col("entity_times") >= LEAST_TIMES)
+    entities = materialize_table(entities, "entities")
+    # No word accompanies a rarer entity often enough. Equal texts hold equal words, so one of them speaks for all.
+    often = held.join(broadcast_if_small(entities), "entity").groupBy("entity", "around", "copy").agg(F.min("_row").alias("_row"))
+    often = materialize_table(often.groupBy("_row").agg(F.collect_list(F.struct("entity", "around")).alias("_often")), "often")
+    # An entity is no term of its own; words that merely touch one are never marked.
+    words = F.array_except(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0))),
+                           F.flatten(F.transform("_spans", lambda s: F.split(F.lower(s["value"]), r"\s+"))))
+    pairs = (found.join(broadcast_if_small(often), "_row").select("_often", F.explode(words).alias("term"))
+             .select("term", F.explode("_often").alias("o")).groupBy("o.entity", "term").agg(F.countDistinct("o.around").alias("times"))
+             .where(F.col("times") >= LEAST_TIMES))
     pairs = materialize_table(pairs.join(entities, "entity"), "pairs")
     terms = broadcast_if_small(materialize_table(pairs.select("term").distinct(), "terms"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
@@ -76,6 +82,14 @@ def _disclosing(near: DataFrame, docs: DataFrame, documents: int) -> DataFrame:
     return pairs.join(known, "term").where((alone > 0) & (shared >= THRESHOLD * alone)).select("entity", "term")
 
 
+def _occurrences(text: Column, terms: Column, spans: Column) -> Column:
+    """Every place of the terms in a text, but those that touch an entity."""
+    escaped = F.transform(terms, lambda t: F.regexp_replace(t, r"(\p{Punct})", r"\\$1"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\S)(?:"), F.array_join(escaped, "|"), F.lit(r")(?!\S)"))
+    free = lambda w: ~F.exists(spans, lambda o: (o["start"] < w["end"]) & (w["start"] < o["end"]))
+    return F.transform(F.filter(located(text, pattern, "term"), free), lambda w: F.struct(w["kind"].alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal``: kind, start and end (code points, end exclusive) of all personal data in ``text``.
 
@@ -87,12 +101,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.drop("personal").withColumn("text", F.col("text").cast("string"))
     kept = [c for c in texts.columns if c != "text" or len(texts.columns) > 2]
     found = texts.withColumn("_spans", known_formats(F.coalesce("text", F.lit(""))))
-    found = found.withColumn("_near", F.when(F.size("_spans") > 0, _neighbours(F.col("text"), F.col("_spans"))))
-    found = materialize_table(found.select(*kept, "_spans", "_near", F.monotonically_increasing_id().alias("_row")), "personal")
-    near = found.where(F.size("_near") > 0).select("_row", F.explode("_near").alias("n")).select("_row", "n.*")
-    disclosing = broadcast_if_small(materialize_table(_disclosing(near, texts, found.count()), "disclosing"))
-    terms = near.join(disclosing, ["entity", "term"]).groupBy("_row").agg(F.sort_array(F.collect_set(
-        F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("_terms"))
+    personal = F.size("_spans") > 0
+    found = found.select(*kept, "_spans", F.when(personal, F.col("text")).alias("_text"), F.monotonically_increasing_id().alias("_row"))
+    found = materialize_table(found, "personal")
+    some = found.where(personal)
+    held = (some.select("_row", F.xxhash64("_text").alias("copy"), F.explode(_surroundings(F.col("_text"), F.col("_spans"))).alias("e"))
+            .groupBy("_row", "copy", "e.entity").agg(F.min("e.around").alias("around")))
+    held = materialize_table(held, "held")
+    disclosing = broadcast_if_small(materialize_table(_disclosing(held, some, texts, found.count()), "disclosing"))
+    told = materialize_table(held.join(disclosing, "entity").groupBy("_row").agg(F.sort_array(F.collect_set("term")).alias("_told")), "told")
+    terms = some.join(broadcast_if_small(told), "_row").select("_row", _occurrences(F.col("_text"), F.col("_told"), F.col("_spans")).alias("_terms"))
     base = F.transform("_spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return (found.join(broadcast_if_small(materialize_table(terms, "terms")), "_row", "left")
             .select(*kept, F.when(F.col("_terms").isNull(), base).otherwise(F.concat(base, "_terms")).alias("personal")))

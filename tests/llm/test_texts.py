@@ -121,6 +121,15 @@ def test_words_that_disclose_an_entity(spark):
     assert all(clean[i] == text for i, text in rows[5:])
 
 
+def test_disclosing_words_are_found_in_the_whole_text(spark):
+    filler = "and so on it went for many more lines " * 5
+    rows = [(i, f"Zaphod (c++) wrote note {i} {filler}to ford@h2g2.example on day {i} {filler}signed zaphod") for i in range(5)]
+    rows += [(10 + i, f"note {i} wrote to signed (c++) on day {i} {filler}") for i in range(200)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[3] == f"[term] (c++) wrote note 3 {filler}to [email] on day 3 {filler}signed [term]"
+    assert all(clean[i] == text for i, text in rows[5:])
+
+
 def test_edited_documents(spark, documents, data_dir):
     rows = documents.orderBy(F.desc("doc_id")).select("doc_id", "text").collect()
     found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, os.path.join(data_dir, "sf0.01")).collect()}
