@@ -25,7 +25,7 @@ NEIGHBOURS = 2_000
 
 
 def anchors(text: Column) -> Column:
-    """Place (in letters) and hash of each closed syncmer; a text of fewer than K letters is one anchor."""
+    """Place (in letters) and hash of each closed syncmer; a text without any is one anchor."""
     def chosen(letters: Column, pairs: Column) -> Column:
         edge = lambda i: F.least(F.get(pairs, i), F.get(pairs, i + 3)) <= F.least(F.get(pairs, i + 1), F.get(pairs, i + 2))
         run = lambda i: F.struct(i.alias("place"), F.hash(F.get(pairs, i), F.get(pairs, i + 2), F.get(letters, i + 4)).alias("anchor"))
@@ -34,7 +34,7 @@ def anchors(text: Column) -> Column:
     def of_letters(letters: Column) -> Column:
         pairs = F.transform(letters, lambda x, i: F.xxhash64(x, F.get(letters, i + 1)))
         whole = F.array(F.struct(F.lit(0).alias("place"), F.hash(letters).alias("anchor")))
-        return (F.when(F.size(letters) >= K, let(pairs, lambda p: chosen(letters, p)))
+        return (F.when(F.size(letters) >= K, let(let(pairs, lambda p: chosen(letters, p)), lambda c: F.when(F.size(c) > 0, c).otherwise(whole)))
                 .when(F.size(letters) > 0, whole).otherwise(F.expr("cast(array() as array<struct<place:int,anchor:int>>)")))
     return let(F.transform(F.regexp_extract_all(text, F.lit(LETTER), F.lit(0)), lambda x: F.xxhash64(x)), of_letters)
 

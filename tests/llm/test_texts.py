@@ -158,6 +158,12 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     assert {(p + 9, h) for p, h in a} <= {tuple(x) for x in b} and len(a) >= 12
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    rows = [(" ".join(f"w{i}x{j}" for j in range(5 + i % 2)),) for i in range(60)]
+    prints = [tuple(r[0]) for r in spark.createDataFrame(rows, "text string").select(fingerprints.fingerprint(F.col("text"))).collect()]
+    assert all(prints) and len(set(prints)) == 60
+
+
 def test_toxic_words_are_learned(spark, odd_documents):
     pick, words = random.Random(6), ["river", "stone", "garden", "window", "letter", "summer", "paper", "evening"]
     rows = []
