@@ -119,5 +119,5 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
-    """The documents themselves, repeated by their sources' weights."""
-    return mix_sources(docs).select(docs.columns)
+    """The documents themselves, repeated by their sources' weights and in the order of the mix."""
+    return mix_sources(docs).orderBy("position", "turn", "doc_id").select(docs.columns)

@@ -196,6 +196,12 @@ def test_only_known_grams_count_however_many_there_are(spark, odd_documents, mon
     assert joined == [pytest.approx(r) for r in found]
 
 
+def test_mixed_corpus_follows_the_mix(spark):
+    docs = spark.createDataFrame([(i, "some words", "a" if i < 900 else "b") for i in range(1000)], "doc_id long, text string, source string")
+    order = [r.doc_id for r in sorted(mixing.mix_sources(docs).collect(), key=lambda r: (r.position, r.turn, r.doc_id))]
+    assert [r.doc_id for r in mixing.mixed_corpus(docs).collect()] == order
+
+
 def test_mix_meets_its_weights(spark, odd_documents):
     rows = [(i, "word " * (1 + i % 7), None if i % 50 == 0 else "big" if i % 10 else "small") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
