@@ -35,7 +35,7 @@ LONG_TEXT = 64
 MERGES = 64
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)|<(?=/?[a-z])[^>]*\Z""", re.I | re.S | re.X)
+    |<(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*(?:>|\Z)|<(?=/?[a-z])[^>]*\Z""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -47,6 +47,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # Elements that end when the next of their kind begins.
 ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
+# Elements that a page's head may hold; any other one, or text, ends it.
+IN_HEAD = {"head", "title", "base", "link", "meta", "script", "style", "noscript", "template"}
+# Elements nested more deeply count as part of the one at this depth.
+MOST_NESTED = 100
 # Elements of what surrounds an article, and names (classes, ids, roles) that hint at it.
 ASIDE = {"nav", "aside", "footer", "head", "button", "select", "menu", "dialog"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor", "sponsored", "promo", "promotion", "nav", "navbar",
@@ -80,7 +84,7 @@ class Node:
 def parse(page: str) -> Node:
     """The page as a tree of blocks; each text has its references decoded and its white space joined."""
     root = Node("page")
-    stack, words, links, at = [root], [], 0, 0
+    stack, words, links, deeper, at = [root], [], 0, 0, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(part for part, _ in words)).split())
@@ -88,10 +92,19 @@ def parse(page: str) -> Node:
             stack[-1].children.append(Node("#text", text=text, linked=int(all(linked or not part.strip() for part, linked in words))))
         words.clear()
 
+    def leave_head() -> None:
+        if any(n.kind.split(".")[0] == "head" for n in stack[1:3]):
+            flush()
+            del stack[next(i for i, n in enumerate(stack) if n.kind.split(".")[0] == "head"):]
+
     for token in TOKEN.finditer(page):
+        if stack[-1].kind.split(".")[0] == "head" and page[at:token.start()].strip():
+            leave_head()
         words.append((page[at:token.start()], links > 0))
         at = token.end()
         name = (token[3] or "").lower()
+        if name and not token[2] and name not in IN_HEAD:
+            leave_head()
         if not name:
             continue
         if name == "a":
@@ -105,6 +118,9 @@ def parse(page: str) -> Node:
                 flush()
         elif name in VOID or name in INLINE and not hint and all(n.kind.split(".")[0] != name for n in stack[1:]):
             continue
+        elif token[2] and deeper:
+            deeper -= 1
+            flush()
         elif token[2]:
             open_ = [i for i, n in enumerate(stack) if i and n.kind.split(".")[0] == name]
             if open_ or name not in INLINE:
@@ -118,8 +134,13 @@ def parse(page: str) -> Node:
             # A header inside an article holds its title; any other is the page's.
             inside = any(n.kind.split(".")[0] in ARTICLES for n in stack)
             hint = hint or name not in KEPT and not inside and (name == "header" or "header" in names or "masthead" in names)
-            stack[-1].children.append(node := Node(name if name in KEPT else ".".join([name, *sorted(names - {""})]), aside=aside, hint=hint))
-            stack.append(node)
+            if len(stack) < MOST_NESTED:
+                stack[-1].children.append(node := Node(name if name in KEPT else ".".join([name, *sorted(names - {""})]), aside=aside, hint=hint))
+                stack.append(node)
+            else:
+                deeper += 1
+    if page[at:].strip() and stack[-1].kind.split(".")[0] == "head":
+        leave_head()
     words.append((page[at:], links > 0))
     flush()
     return root

@@ -64,6 +64,17 @@ def test_article_without_its_surroundings():
     assert main_text("", {}) == ""
 
 
+def test_pages_with_left_out_tags_stray_quotes_and_deep_nesting(spark):
+    assert main_text("<html><head><title>T</title><meta charset=utf-8><body><p>Body</p></body></html>", {}) == "Body"
+    assert main_text("<head><title>T</title><p>Body</p>", {}) == main_text("<head><title>T</title>Body", {}) == "Body"
+    assert main_text("<head class=x><title>T</title><b>Bold</b> text", {}) == "Bold text"
+    assert main_text("<p title=don't>One</p><p title='>' id=\"a>b\">It's two</p>", {}) == "One\n\nIt's two"
+    deep = "<div>" * 100_000 + "inside" + "</div>" * 100_000 + "<p>after</p>"
+    assert main_text(deep, {}) == "inside\n\nafter"
+    pages = spark.createDataFrame([(i, "http://h.example", deep + str(i)) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in extract_text(pages).collect()} == {f"inside\n\nafter\n\n{i}" for i in range(3)}
+
+
 def test_names_remove_no_block_that_holds_most_of_the_text():
     story = "A long story. " * 40
     for page in (f'<body class="has-sidebar"><p>{story}</p></body>', f'<article class="post no-comments"><p>{story}</p></article>',
