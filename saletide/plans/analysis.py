@@ -70,15 +70,23 @@ def build_games(game_list: DataFrame, info: DataFrame, tags: DataFrame) -> DataF
             .drop("info_title", "list_title"))
 
 
+def price_coverage(prices: DataFrame) -> DataFrame:
+    """Per priced game: its first and last observation, and whether two records share an instant."""
+    return prices.groupBy("game_id").agg(
+        F.min("observed_at").alias("first_price_observed_at"), F.max("observed_at").alias("last_price_observed_at"),
+        F.bool_or("ambiguous_timestamp").alias("_amb"))
+
+
 def add_coverage(games: DataFrame, prices: DataFrame, cutoff=None) -> DataFrame:
     """dim_game: coverage of each game's log and the timing-eligibility flag."""
-    cov = (prices.groupBy("game_id")
-           .agg(F.min("observed_at").alias("first_price_observed_at"),
-                F.bool_or("ambiguous_timestamp").alias("_amb")))
-    cutoff = history_cutoff(prices) if cutoff is None else cutoff
+    return with_eligibility(games, price_coverage(prices), history_cutoff(prices) if cutoff is None else cutoff)
+
+
+def with_eligibility(games: DataFrame, coverage: DataFrame, cutoff: Column) -> DataFrame:
+    """dim_game from the games and what ``price_coverage`` found."""
     start = days_between("reported_release_date", "first_price_observed_at")
     lo, hi = COVERAGE_WINDOW
-    df = games.join(cov, "game_id", "left").withColumns({
+    df = games.join(coverage, "game_id", "left").withColumns({
         "price_coverage_start_days": start,
         "has_price_history": F.col("first_price_observed_at").isNotNull(),
         "has_ambiguous_price_history": F.coalesce("_amb", F.lit(False))})
@@ -91,8 +99,8 @@ def add_coverage(games: DataFrame, prices: DataFrame, cutoff=None) -> DataFrame:
             .select(*DIM_COLUMNS))
 
 
-def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame, cutoff=None) -> DataFrame:
-    """game_discount_summary: one row per dim_game game."""
+def price_facts(prices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """What the summary tells of each priced game, apart from what depends on the end of the log."""
     counts = (prices.groupBy("game_id")
               .agg(F.count(F.lit(1)).alias("price_record_count"),
                    F.count_if(F.col("record_status") == "invalid").alias("invalid_price_record_count")))
@@ -111,10 +119,18 @@ def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame, cutof
     # counts: exact, and bounded per game whatever its number of records.
     medians = median_of_counts(post.groupBy("game_id", "discount_pct").count(),
                                ["game_id"], "discount_pct", "count", "median_discount_pct", bounded=True)
-    cutoff = history_cutoff(prices) if cutoff is None else cutoff
-    base = dim.select("game_id", "discount_timing_eligible", "reported_release_date")
-    df = (base.join(counts, "game_id", "left").join(launch, "game_id", "left")
-          .join(stats, "game_id", "left").join(medians, "game_id", "left"))
+    return (counts.join(launch, "game_id", "left").join(stats, "game_id", "left")
+            .join(medians, "game_id", "left"))
+
+
+def build_summary(dim: DataFrame, prices: DataFrame, discounts: DataFrame, cutoff=None) -> DataFrame:
+    """game_discount_summary: one row per dim_game game."""
+    return summarize(dim, price_facts(prices, discounts), history_cutoff(prices) if cutoff is None else cutoff)
+
+
+def summarize(dim: DataFrame, facts: DataFrame, cutoff: Column) -> DataFrame:
+    """game_discount_summary from what ``price_facts`` found."""
+    df = dim.select("game_id", "discount_timing_eligible", "reported_release_date").join(facts, "game_id", "left")
     eligible = F.col("discount_timing_eligible")
     raw_days = days_between("reported_release_date", "first_discount_at")
     observed = F.col("first_discount_at").isNotNull()
