@@ -3,8 +3,8 @@
 Each test is one distributed aggregation down to cell counts or per-group
 moments (n, mean, variance), followed by column arithmetic on that small
 result; the p-values come from ``saletide.functions.distributions``.  The
-bootstrap draws Poisson weights seeded by the values themselves, so every
-resample is reproducible and a lost task recomputes the same weights.  The
+bootstrap draws Poisson weights for many values at once, seeded by these, so
+every resample is reproducible and a lost task recomputes the same weights.  The
 regression solves the normal equations of sums gathered in one aggregation.
 """
 
@@ -29,6 +29,8 @@ EARLY_ACCESS_AFTER = "2013-01-01"
 BOOTSTRAP_RESAMPLES = 1000
 BOOTSTRAP_LEVEL = 0.95
 BOOTSTRAP_SEED = 0
+# Distinct values whose weights are drawn at once.
+BOOTSTRAP_ROWS = 2_000
 
 
 # ---------------------------------------------------------------------------
@@ -170,16 +172,24 @@ def log_effect(df: DataFrame, flag: str, value: str) -> DataFrame:
 
 
 def _resampled(resamples: int, seed: int):
-    """Weighted sums of each resample, added up within a task before they are passed on."""
+    """Weighted sums of each resample, added up within a task before they are passed on.
+
+    Rows come in order.  Weights are drawn for many rows at once, seeded by the first of
+    them, so a repeated task draws the same.
+    """
     def run(batches):
         sums: dict = {}
         for batch in batches:
-            for group, value, count in zip(*(c.to_pylist() for c in batch.columns)):
-                # Seeded by the row itself, so a repeated task draws the same weights.
-                key = int.from_bytes(hashlib.sha256(repr((seed, str(group), value)).encode()).digest()[:8], "little")
-                weights = np.random.default_rng(key).poisson(count, resamples)
-                total = sums.setdefault(group, np.zeros((2, resamples)))
-                total += np.stack([weights * value, weights])
+            for rows in (batch.slice(i, BOOTSTRAP_ROWS) for i in range(0, batch.num_rows, BOOTSTRAP_ROWS)):
+                groups, values, counts = rows.columns
+                first = repr((seed, groups[0].as_py(), values[0].as_py())).encode()
+                random = np.random.default_rng(int.from_bytes(hashlib.sha256(first).digest()[:8], "little"))
+                weights = random.poisson(counts.to_numpy()[:, None], (len(rows), resamples))
+                coded = groups.dictionary_encode()
+                for i, group in enumerate(coded.dictionary.to_pylist()):
+                    own = np.flatnonzero(coded.indices.to_numpy() == i)
+                    total = sums.setdefault(group, np.zeros((2, resamples)))
+                    total += np.stack([values.to_numpy()[own] @ weights[own], weights[own].sum(axis=0)])
         for group, (values, weights) in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([group] * resamples, batch.schema.field(0).type), pa.array(np.arange(resamples)),
                                               pa.array(values), pa.array(weights)], names=["_g", "_b", "_sx", "_sw"])
@@ -200,7 +210,7 @@ def bootstrap_mean_ci(df: DataFrame, group: str, value: str,
               .agg(F.count(F.lit(1)).alias("_n")))
     exact = counts.groupBy("_g").agg(F.sum("_n").alias("n"), (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"))
     kind = df.schema[group].dataType.simpleString()
-    means = (counts.mapInArrow(_resampled(resamples, seed), f"_g {kind}, _b long, _sx double, _sw double")
+    means = (counts.sortWithinPartitions("_g", "_v").mapInArrow(_resampled(resamples, seed), f"_g {kind}, _b long, _sx double, _sw double")
              .groupBy("_g", "_b").agg(F.try_divide(F.sum("_sx"), F.sum("_sw")).alias("_m")))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     bounds = means.groupBy("_g").agg(F.percentile("_m", F.lit(lo)).alias("lower"), F.percentile("_m", F.lit(hi)).alias("upper"))

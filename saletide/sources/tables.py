@@ -75,10 +75,28 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
             if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name)
             for f in df.schema.fields]
     (df.select(*cols).write.mode("overwrite")
-       .option("header", True).option("escape", '"').csv(path))
+       .option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return True
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV files with a header, from any origin, as the columns of ``schema`` (a DDL string).
+
+    Arrays, maps and structs are read from JSON text, as ``write_csv`` writes them.  Texts may
+    hold quotes and line breaks.  Columns are found by name, in any order; others are
+    ignored.  Fails on a missing column and on a value that its type can't hold.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    fields = StructType.fromDDL(schema).fields
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    return rows.select(*[F.from_json(f"`{f.name}`", f.dataType, {"mode": "FAILFAST"}).alias(f.name)
+                         if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                         for f in fields])
+
+
 CURRENT = "current.txt"
 
 
