@@ -84,7 +84,7 @@ class Node:
 def parse(page: str) -> Node:
     """The page as a tree of blocks; each text has its references decoded and its white space joined."""
     root = Node("page")
-    stack, words, links, deeper, at = [root], [], 0, 0, 0
+    stack, words, links, deeper, at, in_head = [root], [], 0, 0, 0, False
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(part for part, _ in words)).split())
@@ -93,18 +93,21 @@ def parse(page: str) -> Node:
         words.clear()
 
     def leave_head() -> None:
-        if any(n.kind.split(".")[0] == "head" for n in stack[1:3]):
+        nonlocal in_head
+        in_head, head = False, next((i for i, n in enumerate(stack) if n.kind.split(".")[0] == "head"), None)
+        if head:
             flush()
-            del stack[next(i for i, n in enumerate(stack) if n.kind.split(".")[0] == "head"):]
+            del stack[head:]
 
     for token in TOKEN.finditer(page):
-        if stack[-1].kind.split(".")[0] == "head" and page[at:token.start()].strip():
+        if in_head and stack[-1].kind.split(".")[0] in ("head", "html") and page[at:token.start()].strip():
             leave_head()
         words.append((page[at:token.start()], links > 0))
         at = token.end()
         name = (token[3] or "").lower()
-        if name and not token[2] and name not in IN_HEAD:
+        if in_head and name and not token[2] and name not in IN_HEAD:
             leave_head()
+        in_head = in_head or name == "head" and not token[2]
         if not name:
             continue
         if name == "a":
@@ -139,7 +142,7 @@ def parse(page: str) -> Node:
                 stack.append(node)
             else:
                 deeper += 1
-    if page[at:].strip() and stack[-1].kind.split(".")[0] == "head":
+    if in_head and stack[-1].kind.split(".")[0] == "head" and page[at:].strip():
         leave_head()
     words.append((page[at:], links > 0))
     flush()
