@@ -3,8 +3,10 @@
 A host's pages are aligned one after another into one regular expression without
 unions: what only some pages have is optional, neighbours of the same shape are one
 repeated group, and texts that differ are slots.  What stays constant, and groups of
-nothing but links, belong to the template.  Names of elements are only a hint, and
-only on blocks that don't hold most of a page's text.
+nothing but links, belong to the template.  The article is where most of the differing
+text lies; blocks that nearly all pages have around it, with little text, go even if
+their text differs.  Names of elements are only a hint, and only on blocks that don't
+hold most of a page's text.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -29,6 +31,10 @@ from saletide.sources.tables import read_table
 # A text is template if so many different pages have its place and nearly all of them agree on it.
 LEAST_PAGES = 5
 AGREEING = 0.8
+# A place with this share of the differing text of the element around it holds the article,
+MAIN_SHARE = 0.6
+# and a block beside it surrounds the article if it holds no more than this share of the article's text.
+LITTLE = 0.1
 # Longer texts are held in wrappers by their digest.
 LONG_TEXT = 64
 # Groups in which a host's partial wrappers are merged before the last step.
@@ -60,6 +66,8 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "spo
 # Elements that no hint removes; their names say something about the page, not about the element.
 ARTICLES = {"article", "main"}
 KEPT = {"html", "body"} | ARTICLES
+# Blocks of text, which belong to the article they stand beside.
+PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "figure", "table", "dl"}
 # Beside an article, a block with a hint and fewer characters is removed even if the article is shorter.
 SMALL = 300
 
@@ -77,6 +85,8 @@ class Node:
     pages: int = 1
     # How many more pages have this text than have others, at least.
     votes: int = 1
+    # Characters of a text, over all pages.
+    size: int = 0
     optional: bool = False
     repeated: bool = False
 
@@ -173,7 +183,7 @@ def folded(node: Node) -> Node:
     for child in children:
         if child.repeated:
             _once(child)
-    return Node(node.kind, children, _held(node.text), node.linked)
+    return Node(node.kind, children, _held(node.text), node.linked, size=len(node.text or ""))
 
 
 def aligned(one: Node, other: Node) -> Node:
@@ -181,7 +191,7 @@ def aligned(one: Node, other: Node) -> Node:
     votes = one.votes + other.votes if one.text == other.text else abs(one.votes - other.votes)
     text = (one if one.votes >= other.votes else other).text if votes else None
     merged = Node(one.kind, [], text, one.linked + other.linked, pages=one.pages + other.pages, votes=votes if text is not None else 0,
-                  optional=one.optional or other.optional, repeated=one.repeated or other.repeated)
+                  size=one.size + other.size, optional=one.optional or other.optional, repeated=one.repeated or other.repeated)
     a, b = one.children, other.children
 
     def skip(nodes: list[Node]) -> None:
@@ -212,7 +222,7 @@ def template(wrapper: Node, path: str = "") -> dict[str, list[str | None]]:
     for child in wrapper.children:
         place = f"{path}/{child.kind}"
         if child.kind == "#text":
-            if child.text is not None and child.pages >= LEAST_PAGES and child.votes >= AGREEING * child.pages and not child.repeated:
+            if _constant(child):
                 found.setdefault(place, []).append(child.text)
         else:
             if child.repeated and _only_links(child):
@@ -222,6 +232,36 @@ def template(wrapper: Node, path: str = "") -> dict[str, list[str | None]]:
     return found
 
 
+def _constant(node: Node) -> bool:
+    return node.text is not None and node.pages >= LEAST_PAGES and node.votes >= AGREEING * node.pages and not node.repeated
+
+
+def _differing(node: Node) -> int:
+    """Characters of the texts that differ between pages, without groups of links."""
+    if node.kind == "#text":
+        return 0 if _constant(node) else node.size
+    return 0 if _only_links(node) else sum(map(_differing, node.children))
+
+
+def surroundings(wrapper: Node) -> tuple[str, list[str]]:
+    """The place of the article, and the places that surround it on nearly all pages."""
+    place, node, around = "", wrapper, []
+    while wrapper.pages >= LEAST_PAGES and node.kind not in ARTICLES:
+        blocks: dict[str, list[Node]] = {}
+        for child in node.children:
+            blocks.setdefault(child.kind, []).append(child)
+        held = {kind: sum(map(_differing, same)) for kind, same in blocks.items()}
+        most = max(held, key=held.get, default="#text")
+        inner = [child for same in blocks.get(most, ()) for child in same.children]
+        if held.get(most, 0) <= MAIN_SHARE * sum(held.values()) or any(n.repeated for n in blocks[most]) or all(n.kind == "#text" for n in inner):
+            break
+        around += [f"{place}/{kind}" for kind, same in blocks.items()
+                   if kind != most and kind != "#text" and kind.split(".")[0] not in PROSE and held[kind] <= LITTLE * held[most]
+                   and sum(n.pages for n in same) >= AGREEING * wrapper.pages]
+        place, node = f"{place}/{most}", Node(most, inner)
+    return place, around
+
+
 def _only_links(node: Node) -> bool:
     return bool(node.children) and all(n.kind == "#text" and 2 * n.linked > n.pages for n in node.children)
 
@@ -235,13 +275,23 @@ def _sizes(node: Node, sizes: dict[int, tuple[int, int]], article: bool = False)
     return sizes[id(node)]
 
 
-def main_text(page: str, fixed: dict[str, list[str | None]]) -> str:
-    """The page's blocks without its template and what surrounds the article, two line breaks apart."""
+def main_text(page: str, fixed: dict[str, list[str | None]], article: str = "", around: Collection[str] = ()) -> str:
+    """The page's blocks without its template and what surrounds the article, two line breaks apart.
+
+    ``article`` and ``around`` are the host's ``surroundings``.  Where one of these holds as
+    much text as the article does on this page, only names tell them apart.
+    """
     blocks: list[str] = []
     root, sizes = parse(page), {}
     characters, in_articles = _sizes(root, sizes)
-
-    def surrounds(node: Node) -> bool:
+    found = [root]
+    for kind in article.split("/")[1:]:
+        found = [child for node in found for child in node.children if child.kind == kind and id(child) in sizes]
+    in_article = sum(sizes[id(node)][0] for node in found)
+
+    def surrounds(node: Node, place: str) -> bool:
+        if place in around and id(node) in sizes and sizes[id(node)][0] < in_article:
+            return True
         if node.aside or not node.hint:
             return node.aside
         own, own_articles = sizes[id(node)]
@@ -256,7 +306,7 @@ def main_text(page: str, fixed: dict[str, list[str | None]]) -> str:
             if child.kind == "#text":
                 if _held(child.text) not in texts:
                     blocks.append(child.text)
-            elif not surrounds(child) and (None not in texts or child.kind in mixed):
+            elif not surrounds(child, place) and (None not in texts or child.kind in mixed):
                 walk(child, place)
 
     walk(root, "")
@@ -264,12 +314,12 @@ def main_text(page: str, fixed: dict[str, list[str | None]]) -> str:
 
 
 def _packed(node: Node) -> list:
-    return [node.kind, node.text, node.linked, node.pages, node.votes, node.optional, node.repeated, [*map(_packed, node.children)]]
+    return [node.kind, node.text, node.linked, node.pages, node.votes, node.size, node.optional, node.repeated, [*map(_packed, node.children)]]
 
 
 def _unpacked(values: list) -> Node:
-    kind, text, linked, pages, votes, optional, repeated, children = values
-    return Node(kind, [*map(_unpacked, children)], text, linked, pages=pages, votes=votes, optional=optional, repeated=repeated)
+    kind, text, linked, pages, votes, size, optional, repeated, children = values
+    return Node(kind, [*map(_unpacked, children)], text, linked, pages=pages, votes=votes, size=size, optional=optional, repeated=repeated)
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,12 +346,13 @@ def _merged(table: pa.Table) -> pa.Table:
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [json.dumps(template(_unpacked(json.loads(w)))) for w in batch.column("wrapper").to_pylist()]
+        wrappers = [_unpacked(json.loads(w)) for w in batch.column("wrapper").to_pylist()]
+        found = [json.dumps([template(w), *surroundings(w)]) for w in wrappers]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], names=["host", "template"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host's wrapper, as JSON; ``pages`` has ``host`` and ``html``.
+    """The template and surroundings of each host's wrapper, as JSON; ``pages`` has ``host`` and ``html``.
 
     All pages take part: each task aligns those it holds, then the partial wrappers are
     aligned in two steps.  So a task holds wrappers, never a host's pages.
@@ -316,14 +367,14 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parsed: dict[str | None, dict] = {}
+    parsed: dict[str | None, list] = {}
     for batch in text_slices(batches, "html"):
         texts = []
         for page, fixed in zip(batch.column("html").to_pylist(), batch.column("_template").to_pylist()):
             if fixed not in parsed:
                 parsed = parsed if len(parsed) < 1000 else {}
-                parsed[fixed] = json.loads(fixed or "{}")
-            texts.append(main_text(page or "", parsed[fixed]))
+                parsed[fixed] = json.loads(fixed or "[{}]")
+            texts.append(main_text(page or "", *parsed[fixed]))
         kept = [c for c in batch.schema.names if c not in ("html", "_template")]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "text"])
 

@@ -1,9 +1,10 @@
 import base64
 import hashlib
 import io
+import random
 import zipfile
 
-from saletide.llm.page_text import aligned, extract_text, folded, main_text, parse, template
+from saletide.llm.page_text import Node, aligned, extract_text, folded, main_text, parse, surroundings, template
 from saletide.llm.web_archives import read_packages, stored_members, write_packages
 
 
@@ -118,3 +119,49 @@ def test_every_page_takes_part_in_the_wrapper(spark):
     texts = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert texts[7] == "Text 7\n\none\n\ntwo"
     assert all(texts[i] == f"Text {i}" for i in (*range(0, 400, 50), 9, 11))
+
+
+def test_article_is_found_without_telling_names(spark):
+    def page(i, story):
+        return (f"<body><div class=xa>Buy offer {i} now</div><div class=xb><h2>Title {i}</h2><div class=xc><p>{story}</p><p>More {i}</p></div></div>"
+                f"<div class=xd>Written by person {i * 7}</div></body>")
+    story = "A story of some length, told on page {}. " * 5
+    rows = [(i, f"http://h.example/{i}", page(i, story.format(*[i] * 5))) for i in range(40)]
+    # On this page what surrounds the article holds more text than the article, so it stays.
+    rows.append((40, "http://h.example/40", page(40, "-")))
+    # A page of another layout keeps its text.
+    rows.append((41, "http://h.example/41", "<body><section><p>Another layout</p></section></body>"))
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+    assert all(texts[i] == f"Title {i}\n\n{story.format(*[i] * 5).strip()}\n\nMore {i}" for i in range(40))
+    assert texts[40] == "Buy offer 40 now\n\nTitle 40\n\n-\n\nMore 40\n\nWritten by person 280"
+    assert texts[41] == "Another layout"
+
+
+def test_every_page_fits_its_wrapper():
+    pick = random.Random(3)
+    for _ in range(200):
+        pages = [Node("page", [Node(pick.choice("abcd")) for _ in range(pick.randrange(7))]) for _ in range(6)]
+        shapes = [folded(p) for p in pages]
+        kinds = [[c.kind for c in shape.children] for shape in shapes]
+        wrapper = shapes[0]
+        for shape in shapes[1:]:
+            wrapper = aligned(wrapper, shape)
+        for page in kinds:
+            places = iter(wrapper.children)
+            assert all(any(place.kind == kind for place in places) for kind in page)
+        needed = [c.kind for c in wrapper.children if not c.optional]
+        for page in kinds:
+            left = iter(page)
+            assert all(kind in left for kind in needed)
+
+
+def test_few_pages_or_even_blocks_have_no_surroundings():
+    def wrapper(pages):
+        merged = folded(parse(pages[0]))
+        for page in pages[1:]:
+            merged = aligned(merged, folded(parse(page)))
+        return merged
+    few = [f"<div id=a>Short {i}</div><div id=b><p>{'long text ' * 30}{i}</p></div>" for i in range(4)]
+    assert surroundings(wrapper(few)) == ("", [])
+    even = [f"<div id=a><p>Text of page {i}</p></div><div id=b><p>Text on page {i}</p></div>" for i in range(9)]
+    assert surroundings(wrapper(even)) == ("", [])
