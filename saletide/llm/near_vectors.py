@@ -18,10 +18,13 @@ from saletide.sources.tables import read_table
 # Distinct vectors from which the cells' centres are fitted, and distinct vectors per cell;
 # there are at most SAMPLE / 20 cells, larger cells are compared in more blocks.
 SAMPLE = 20_000
-CELL_ROWS = 1_000
+CELL_ROWS = 500
 # Each vector visits its nearest cells, so that close vectors on either side of a border still meet.
 VISITS = 4
-BLOCK_ROWS = 1_000
+# Rows of a cell that are compared in one task: twice its usual visitors, so few cells are cut and few vectors copied.
+BLOCK_ROWS = 4_000
+# Rows whose products are held at once.
+STRIP_ROWS = 256
 
 
 def _padded(column: pa.Array, size: int) -> np.ndarray:
@@ -78,6 +81,36 @@ def _visiting(centres: np.ndarray):
     return run
 
 
+def _links(units: np.ndarray, threshold: float, own: np.ndarray | None, cells: np.ndarray, cell: int) -> np.ndarray:
+    """Which vectors of a cell are linked, unless both are in the same block or already met in an earlier cell."""
+    linked = np.empty((len(units), len(units)), dtype=bool)
+    for at in range(0, len(units), STRIP_ROWS):
+        rows = slice(at, at + STRIP_ROWS)
+        strip = np.greater_equal(units[rows] @ units.T, threshold, out=linked[rows])
+        if own is not None:
+            strip &= own[rows, None] != own[None, :]
+        x, y = np.nonzero(strip)
+        # A pair that shares several cells counts in the first of them.
+        for k in range(0, len(x), 100_000):
+            i, j = x[k:k + 100_000], y[k:k + 100_000]
+            one = cells[at + i]
+            earlier = ((one[:, :, None] == cells[j][:, None, :]) & (one < cell)[:, :, None]).any(axis=(1, 2))
+            strip[i[earlier], j[earlier]] = False
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first vector that each one reaches over links."""
+    root, before = np.arange(len(linked)), None
+    while not np.array_equal(root, before):
+        before = root
+        near = [np.where(linked[at:at + STRIP_ROWS], root, len(root)).min(axis=1) for at in range(0, len(root), STRIP_ROWS)]
+        root = np.minimum(root, np.concatenate([root[:0], *near]))
+        root = root[root]
+    return root
+
+
 def _compared(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell")
@@ -88,24 +121,12 @@ def _compared(threshold: float):
         links, label = np.zeros(len(node), dtype=np.int64), node.copy()
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
         for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(node)]):
-            linked = units[a:b] @ units[a:b].T >= threshold
-            np.fill_diagonal(linked, False)
-            if apart:
-                linked &= own[a:b, None] != own[None, a:b]
+            linked = _links(units[a:b], threshold, own[a:b] if apart else None, cells[a:b], cell[a])
             some = np.flatnonzero(linked.any(axis=1))
             linked = linked[np.ix_(some, some)]
-            visited = cells[a:b][some]
-            # A pair that shares several cells counts in the first of them.
-            for x in visited.T:
-                for y in visited.T:
-                    linked &= ~((x[:, None] == y[None, :]) & (x < cell[a])[:, None])
-            links[a + some] = linked @ weight[a + some]
-            root, before = np.arange(len(some)), None
-            while len(some) and not np.array_equal(root, before):
-                before = root
-                root = np.minimum(root, np.where(linked, root[None, :], len(some)).min(axis=1))
-                root = root[root]
-            label[a + some] = node[a + some][root]
+            for at in range(0, len(some), STRIP_ROWS):
+                links[a + some[at:at + STRIP_ROWS]] = linked[at:at + STRIP_ROWS] @ weight[a + some]
+            label[a + some] = node[a + some][_first_reached(linked)]
         return pa.table({"a": node, "b": label, "links": links}).filter(pa.array(links > 0))
     return run
 
