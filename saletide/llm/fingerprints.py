@@ -3,7 +3,8 @@
 A text is a sequence of letters, here words cut into parts of up to eight
 characters.  A run of K letters is an anchor if the smallest of its inner runs of
 two lies at its start or end.  That depends on the run alone, so equal passages
-have equal anchors wherever they stand.
+have equal anchors wherever they stand.  A fingerprint holds all anchors with their
+places; two texts share a passage where several common anchors lie equally far apart.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from saletide.session import materialize_table
 from saletide.sources.tables import read_table
 
 LETTER = r"[^\x20\x09-\x0D]{1,8}"
-K = 5
-# A fingerprint holds the smallest anchors: all of a short text, an even sample of a longer one.
-SIZE = 128
+K = 6
 # Documents that are put side by side in one task.
 NEIGHBOURS = 2_000
 
@@ -27,8 +26,8 @@ NEIGHBOURS = 2_000
 def anchors(text: Column) -> Column:
     """Place (in letters) and hash of each closed syncmer; a text without any is one anchor."""
     def chosen(letters: Column, pairs: Column) -> Column:
-        edge = lambda i: F.least(F.get(pairs, i), F.get(pairs, i + 3)) <= F.least(F.get(pairs, i + 1), F.get(pairs, i + 2))
-        run = lambda i: F.struct(i.alias("place"), F.hash(F.get(pairs, i), F.get(pairs, i + 2), F.get(letters, i + 4)).alias("anchor"))
+        edge = lambda i: F.least(F.get(pairs, i), F.get(pairs, i + 4)) <= F.least(*(F.get(pairs, i + inner) for inner in (1, 2, 3)))
+        run = lambda i: F.struct(i.alias("place"), F.hash(F.get(pairs, i), F.get(pairs, i + 2), F.get(pairs, i + 4)).alias("anchor"))
         return F.transform(F.filter(F.sequence(F.lit(0), F.size(letters) - K), edge), run)
 
     def of_letters(letters: Column) -> Column:
@@ -39,16 +38,65 @@ def anchors(text: Column) -> Column:
     return let(F.transform(F.regexp_extract_all(text, F.lit(LETTER), F.lit(0)), lambda x: F.xxhash64(x)), of_letters)
 
 
+def _upper(value: Column) -> Column:
+    return F.shiftright(value, 32)
+
+
+def _lower(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def fingerprint(text: Column) -> Column:
-    """The SIZE smallest different anchors, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a["anchor"]))), 1, SIZE)
+    """All different anchors of a text in order, each with the place where it comes first.
+
+    An anchor takes one long: its hash in the upper half, twice its place in the lower one.
+    """
+    packed = F.transform(anchors(text), lambda a: F.shiftleft(a["anchor"].cast("long"), 32) + a["place"].cast("long") * 2)
+    first = lambda all_: F.filter(all_, lambda x, i: (i == 0) | (_upper(F.get(all_, i - 1)) != _upper(x)))
+    return let(F.sort_array(packed), first)
+
+
+def _common(one: Column, other: Column) -> Column:
+    """The common anchors of two fingerprints: how much later the other text has each, and its place in the first."""
+    def meeting(merged: Column) -> Column:
+        def found(x: Column, i: Column) -> Column:
+            y = F.get(merged, i + 1)
+            # The lowest bit tells the two texts apart.
+            later = F.shiftright(_lower(y), 1) - F.shiftright(_lower(x), 1)
+            swapped = x.bitwiseAND(F.lit(1)) == 1
+            return F.when(_upper(x) == _upper(y), F.struct(F.when(swapped, -later).otherwise(later).alias("shift"),
+                                                          F.shiftright(_lower(F.when(swapped, y).otherwise(x)), 1).alias("place")))
+        return F.filter(F.transform(merged, found), F.isnotnull)
+    return F.sort_array(let(F.sort_array(F.concat(one, F.transform(other, lambda x: x + 1))), meeting))
+
+
+def shared_passages(one: Column, other: Column) -> Column:
+    """Passages that two texts share, from their fingerprints.
+
+    Each has its number of ``anchors``, the places of the first and the last of them in the
+    first text (``start``, ``end``) and how many letters later the other text has them
+    (``shift``).  Anchors that agree with no other one count only if both texts have them
+    at the same place.
+    """
+    def runs(common: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(common) - 1), lambda i: (i == 0) | (F.get(common, i - 1)["shift"] != F.get(common, i)["shift"]))
+
+        def of_starts(starts: Column) -> Column:
+            def run(i: Column, k: Column) -> Column:
+                after = F.coalesce(F.get(starts, k + 1), F.size(common))
+                return F.struct(F.get(common, i)["place"].alias("start"), F.get(common, after - 1)["place"].alias("end"),
+                                F.get(common, i)["shift"].alias("shift"), (after - i).alias("anchors"))
+            return F.filter(F.transform(starts, run), lambda r: (r["anchors"] > 1) | (r["shift"] == 0))
+        return let(starts, of_starts)
+    nothing = F.expr("cast(array() as array<struct<start:bigint,end:bigint,shift:bigint,anchors:int>>)")
+    return let(_common(one, other), lambda common: F.when(F.size(common) > 0, runs(common)).otherwise(nothing))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1; exact for short texts. Two texts without words are alike."""
-    both = lambda least: F.size(F.array_intersect(F.array_intersect(least, one), other)) / F.size(least)
-    joined = F.slice(F.sort_array(F.array_union(one, other)), 1, SIZE)
-    return F.when(F.size(joined) == 0, 1.0).otherwise(let(joined, both))
+    """Share of all anchors that lie in shared passages, 0 to 1. Two texts without words are alike."""
+    shared = F.aggregate(shared_passages(one, other), F.lit(0), lambda n, run: n + run["anchors"])
+    return F.when(F.size(one) + F.size(other) == 0, 1.0).otherwise(
+        let(shared, lambda n: n / (F.size(one) + F.size(other) - n)))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -92,7 +140,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next.text", F.lit(1), third))
     pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", F.col("next.print").alias("next_print"), edited.alias("edited"))
     pairs = pairs.withColumn("edited_print", let(F.col("edited"), fingerprint))
-    shown = lambda p: F.array_join(F.transform(p, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    shown = lambda p: F.array_join(F.transform(p, F.hex), ",")
     # The array keeps the edited fingerprint from being computed again for each use.
     return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), shown(F.col("print")).alias("fingerprint"),
                         let(F.struct("edited_print", "print"), lambda p: F.struct(

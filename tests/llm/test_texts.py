@@ -158,6 +158,33 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     assert {(p + 9, h) for p, h in a} <= {tuple(x) for x in b} and len(a) >= 12
 
 
+def test_anchors_are_the_runs_whose_least_part_lies_at_an_edge(spark):
+    pick = random.Random(11)
+    rows = [(" ".join(pick.choices([f"w{i}" for i in range(30)], k=pick.randrange(6, 60))),) for _ in range(50)]
+    table = spark.createDataFrame(rows, "text string")
+    hashes = F.transform(F.split("text", " "), lambda x: F.xxhash64(x))
+    pairs = F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(hashes, i + 1)))
+    for text, values, found in table.select("text", pairs, fingerprints.anchors(F.col("text"))).collect():
+        runs = [values[i:i + 5] for i in range(len(values) - 5)]
+        expected = [i for i, run in enumerate(runs) if min(run) in (run[0], run[4])]
+        assert [a.place for a in found] == (expected or [0])
+        words = text.split()
+        assert len({a.anchor for a in found}) == len({tuple(words[a.place:a.place + 6]) for a in found})
+
+
+def test_short_passage_shared_by_long_texts(spark):
+    pick = random.Random(12)
+    one, other, common = ([f"{name}{pick.randrange(10**9)}" for _ in range(n)] for name, n in (("a", 20_000), ("b", 15_000), ("c", 40)))
+    one[12_000:12_000], other[300:300] = common, common
+    texts = spark.createDataFrame([(" ".join(w[:8] for w in one), " ".join(w[:8] for w in other))], "one string, other string")
+    prints = texts.select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in texts.columns))
+    passages, alike, same = prints.select(fingerprints.shared_passages(F.col("one"), F.col("other")), fingerprints.likeness(F.col("one"), F.col("other")),
+                                          fingerprints.likeness(F.col("one"), F.col("one"))).first()
+    assert [p.shift for p in passages] == [300 - 12_000] and passages[0].anchors >= 8
+    assert 12_000 <= passages[0].start < passages[0].end <= 12_034
+    assert 0 < alike < 0.01 and same == 1
+
+
 def test_short_texts_have_fingerprints_of_their_own(spark):
     rows = [(" ".join(f"w{i}x{j}" for j in range(5 + i % 2)),) for i in range(60)]
     prints = [tuple(r[0]) for r in spark.createDataFrame(rows, "text string").select(fingerprints.fingerprint(F.col("text"))).collect()]
