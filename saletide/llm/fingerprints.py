@@ -99,12 +99,13 @@ def likeness(one: Column, other: Column) -> Column:
         let(shared, lambda n: n / (F.size(one) + F.size(other) - n)))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the row with the next smaller ``doc_id``; after the last comes the first.
 
     Rows lie side by side in buckets of neighbouring ids, each with a guest: the row that
     follows its last one.  So the rows are shuffled once, whatever the ids' spread.  Null
-    comes last; rows with equal ids are ordered by their text's hash.
+    comes last; rows with equal ids are ordered by their text's hash.  ``derived`` columns
+    are computed after that shuffle, so they take no room in it.
     """
     docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)))
     rows = docs.count()
@@ -123,10 +124,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     # Two orders of one row each: at home, and as a guest behind all others.
     seats = F.when(F.col("_guest").isNull(), F.array(F.struct(F.lit(0).alias("guest"), F.col("_bucket").alias("bucket")))).otherwise(
         F.array(F.struct(F.lit(0).alias("guest"), F.col("_bucket").alias("bucket")), F.struct(F.lit(1).alias("guest"), F.col("_guest").alias("bucket"))))
-    seated = docs.join(broadcast_if_small(tops), "_id", "left").withColumn("_seat", F.explode(seats))
-    side = Window.partitionBy("_seat.bucket").orderBy("_seat.guest", F.desc("_id"), F.xxhash64("text"))
+    seated = docs.join(broadcast_if_small(tops), "_id", "left").withColumn("_seat", F.explode(seats)).withColumn("_side", F.col("_seat.bucket"))
+    seated = seated.repartition("_side").withColumns(derived or {})
+    side = Window.partitionBy("_side").orderBy("_seat.guest", F.desc("_id"), F.xxhash64("text"))
     return (seated.withColumn("next", F.lead(F.struct(*columns)).over(side)).where("_seat.guest = 0")
-            .drop("_id", "_bucket", "_guest", "_seat"))
+            .drop("_id", "_bucket", "_guest", "_seat", "_side"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +137,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     Null counts as an empty text.
     """
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("print", fingerprint(F.col("text"))), ["text", "print"])
+    pairs = with_next(docs, ["text", "print"], {"print": fingerprint(F.col("text"))})
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next.text", F.lit(1), third))
     pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", F.col("next.print").alias("next_print"), edited.alias("edited"))
