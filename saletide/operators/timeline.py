@@ -14,8 +14,9 @@ Instead the records are cut into *blocks*:
    threshold is at least ``total / max_hot_games``, so there are at most
    ``max_hot_games`` hot games with a few blocks each on average: small enough
    to broadcast, whatever the size of the log.
-2. The log is shuffled once, on (game, block).  Deduplication, per-game
-   attributes and the local windows use that partitioning.
+2. The log is shuffled once, on (game, block), into as many partitions as its
+   length asks for, so a task never holds more of a longer log.  Deduplication,
+   per-game attributes and the local windows use that partitioning.
 3. The blocks of hot games are summed up and scanned per game, which gives each
    block its offsets and the last valid record before it.
 4. These offsets are broadcast to the records and folded into the local results.
@@ -45,17 +46,27 @@ def record_order() -> list[Column]:
 
 EPISODE_GAP_DAYS = 14
 
-# Defaults: blocks of about two million records, at most 100,000 hot games.
-DEFAULT_BLOCK_ROWS = 2_000_000
+# Defaults: blocks of about a quarter of a million records, at most 100,000 hot games.
+DEFAULT_BLOCK_ROWS = 250_000
 DEFAULT_MAX_HOT_GAMES = 100_000
+# Records that one task scans, on average; each takes about a kilobyte of its memory.
+TASK_ROWS = 500_000
 # Most blocks of one game; beyond that its blocks grow instead.
 MOST_BLOCKS = 1_000
 
 
+def record_counts(records: DataFrame) -> DataFrame:
+    """(game_id, n): how many records each game has."""
+    return records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+
+
 def block_cuts(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
-               max_hot_games: int = DEFAULT_MAX_HOT_GAMES) -> DataFrame:
-    """(game_id, cuts) of each hot game: the times in microseconds at which its next blocks start."""
-    counts = records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+               max_hot_games: int = DEFAULT_MAX_HOT_GAMES, counts: DataFrame | None = None) -> DataFrame:
+    """(game_id, cuts) of each hot game: the times in microseconds at which its next blocks start.
+
+    ``counts`` are the ``record_counts`` if they are there already.
+    """
+    counts = record_counts(records) if counts is None else counts
     # The total comes from the per-game counts, so the log is not scanned again.
     total = counts.agg(F.sum("n")).scalar()
     rows = F.greatest(F.lit(block_rows).cast("bigint"), F.ceil(total / F.lit(max_hot_games)).cast("bigint"))
@@ -77,6 +88,14 @@ def assign_blocks(records: DataFrame, cuts: DataFrame) -> DataFrame:
             .drop("cuts"))
 
 
+def shuffle_to_blocks(records: DataFrame, counts: DataFrame) -> DataFrame:
+    """Bring the records of each (game, bucket) together, about ``TASK_ROWS`` to a partition or fewer."""
+    # One number: it decides how many tasks there are.
+    tasks = -(-(counts.agg(F.sum("n")).first()[0] or 0) // TASK_ROWS)
+    usual = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(tasks, KEY, "bucket") if tasks > usual else records.repartition(KEY, "bucket")
+
+
 def spread_over_blocks(per_game: DataFrame, cuts: DataFrame) -> DataFrame:
     """Repeat each game's row for every ``bucket`` of its records."""
     buckets = F.when(F.col("cuts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.size("cuts") + 1))

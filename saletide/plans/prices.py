@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from saletide.functions.columns import cents, days_between, implied_discount, utc_wall_time
 from saletide.operators.timeline import (DEFAULT_BLOCK_ROWS, DEFAULT_MAX_HOT_GAMES, KEY, TS,
-                                         assign_blocks, block_cuts, scan_price_blocks, spread_over_blocks)
+                                         assign_blocks, block_cuts, record_counts, scan_price_blocks,
+                                         shuffle_to_blocks, spread_over_blocks)
 from saletide.session import materialize_table
 
 PRICE_KEY = [KEY, TS, "deal_price_usd", "regular_price_usd", "discount_pct"]
@@ -81,8 +82,9 @@ def build_price_timeline(history: DataFrame, release_dates: DataFrame,
     ``scan_price_blocks``); the session must then have a checkpoint folder.
     """
     records = normalize_prices(history)
-    cuts = materialize_table(block_cuts(records, block_rows, max_hot_games), "block-cuts")
-    distinct = (assign_blocks(records, cuts).repartition(KEY, "bucket")
+    counts = materialize_table(record_counts(records), "record-counts")
+    cuts = materialize_table(block_cuts(records, block_rows, max_hot_games, counts), "block-cuts")
+    distinct = (shuffle_to_blocks(assign_blocks(records, cuts), counts)
                 .groupBy(KEY, "bucket", TS, "deal_price_usd", "regular_price_usd", "discount_pct")
                 .agg(F.count(F.lit(1)).alias("_copies"))
                 .drop("_copies"))

@@ -145,3 +145,15 @@ def test_log_is_shuffled_once_without_automatic_broadcasts(spark, sf001, monkeyp
     assert sorted(exchanges) == ["ENSURE_REQUIREMENTS", "REPARTITION_BY_COL"]
     # Readers of the written scan join it to broadcast offsets where it lies.
     assert "SortMergeJoin" not in read and read.count("BroadcastHashJoin") == 1
+
+
+def test_a_longer_log_is_scanned_by_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(timeline, "TASK_ROWS", 500, raising=False)
+    history = read_table(spark, sf001, "price_history")
+    release = release_dates_of(Catalog(spark, sf001).info)
+    tasks = []
+    for log in (history.limit(10_000), history.limit(20_000)):
+        plan = build_price_timeline(log, release)._jdf.queryExecution().executedPlan().toString()
+        tasks.append(int(re.search(r"Exchange hashpartitioning\(game_id#\d+, bucket#\d+, (\d+)\), REPARTITION", plan)[1]))
+    assert tasks == [20, 40]
+    _compare(spark, history.limit(10_000), release, block_rows=300)
