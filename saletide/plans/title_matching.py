@@ -49,8 +49,8 @@ def _known_pieces(known: DataFrame) -> DataFrame:
     pieces = _most_faults(length) + 1
     size = F.floor(length / pieces).cast("int")
     starts = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: i * size)
-    return (known.select("known", F.explode(starts).alias("at"), size.alias("size"))
-            .select("known", number_words(F.col("known")).alias("numbers"), F.floor(F.col("at") / STRETCH).cast("int").alias("stretch"),
+    return (known.select("known", number_words(F.col("known")).alias("numbers"), F.explode(starts).alias("at"), size.alias("size"))
+            .select("known", "numbers", F.floor(F.col("at") / STRETCH).cast("int").alias("stretch"),
                     F.expr("substring(known, at + 1, size)").alias("piece")))
 
 
@@ -58,11 +58,13 @@ def _possible_pieces(wanted: DataFrame) -> DataFrame:
     """Everything in a title that can be a piece of a known one, for each stretch in which that may have started."""
     length = F.length("wanted")
     # Pieces are as long as the known title if that is short, and three to seven characters otherwise.
-    cut = (wanted.select("wanted", length.alias("length"), F.explode(F.sequence(F.lit(1), F.lit(PER_FAULT - 1))).alias("size")).where("size <= length")
+    # Few titles make many pieces, so they are dealt out first.
+    wanted = wanted.repartition(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), "wanted")
+    cut = (wanted.select("wanted", number_words(F.col("wanted")).alias("numbers"), length.alias("length"), F.explode(F.sequence(F.lit(1), F.lit(PER_FAULT - 1))).alias("size")).where("size <= length")
            .select("*", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size"))).alias("at")))
     faults = F.floor(F.col("length") / (PER_FAULT - 1)).cast("int") + 1
     first = F.floor(F.greatest(F.col("at") - faults, F.lit(0)) / STRETCH).cast("int")
-    return cut.select("wanted", number_words(F.col("wanted")).alias("numbers"), F.expr("substring(wanted, at + 1, size)").alias("piece"),
+    return cut.select("wanted", "numbers", F.expr("substring(wanted, at + 1, size)").alias("piece"),
                       F.explode(F.sequence(first, F.floor((F.col("at") + faults) / STRETCH).cast("int"))).alias("stretch")).distinct()
 
 
@@ -71,12 +73,15 @@ def closest_texts(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Both sides hold distinct comparable texts; empty ones match nothing.
     """
-    met = _possible_pieces(wanted.where("wanted <> ''")).join(_known_pieces(known.where("known <> ''")), ["numbers", "stretch", "piece"])
-    allowed = F.floor(F.greatest(F.length("wanted"), F.length("known")) / PER_FAULT).cast("int")
-    pairs = met.where(F.abs(F.length("wanted") - F.length("known")) <= allowed).select("wanted", "known").distinct()
-    matches = pairs.select("wanted", "known", F.levenshtein("wanted", "known").alias("distance"), allowed.alias("allowed")).where("distance <= allowed")
+    # A title has hundreds of possible pieces, which Spark doesn't foresee: left to itself, it would broadcast them all.
+    met = _possible_pieces(wanted.where("wanted <> ''")).join(_known_pieces(known.where("known <> ''")).hint("merge"), ["numbers", "stretch", "piece"])
+    # Titles are compared where they meet, as only few of those that meet match.
+    met = (met.withColumn("allowed", F.floor(F.greatest(F.length("wanted"), F.length("known")) / PER_FAULT).cast("int"))
+           .where(F.abs(F.length("wanted") - F.length("known")) <= F.col("allowed")))
+    matches = materialize_table(met.select("wanted", "known", F.expr("levenshtein(wanted, known, allowed)").alias("distance"))
+                                .where("distance >= 0").distinct(), "title-matches")
     nearest = matches.groupBy("wanted").agg(F.min("distance").alias("distance"))
-    return matches.drop("allowed").join(nearest, ["wanted", "distance"]).select("wanted", "known", "distance")
+    return matches.join(nearest, ["wanted", "distance"]).select("wanted", "known", "distance")
 
 
 def match_missing_titles(responses: DataFrame, game_list: DataFrame) -> DataFrame:

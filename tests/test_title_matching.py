@@ -5,6 +5,7 @@ import unicodedata
 
 import pytest
 
+from saletide.plans import title_matching
 from saletide.plans.ingest import resolve_titles_job
 from saletide.plans.title_matching import closest_texts, match_missing_titles, match_missing_titles_job
 
@@ -47,6 +48,19 @@ def test_no_match_is_lost_among_random_texts(spark):
     assert pairs == {(w, d, k) for w in wanted if w for d, k in nearest(w, known)} and len(pairs) > 150
 
 
+def test_pieces_of_titles_are_not_broadcast(spark, monkeypatch):
+    plans, write = [], title_matching.materialize_table
+
+    def keep(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(title_matching, "materialize_table", keep)
+    found = closest_texts(spark.createDataFrame([("hungry beacom",)], "wanted string"), spark.createDataFrame([("hungry beacon",)], "known string"))
+    assert [tuple(r) for r in found.collect()] == [("hungry beacom", "hungry beacon", 1)]
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_handmade_titles(spark):
     stored = [("Hungry Beacon", " a ", 1), ("Reef III", "b", 2), ("Café Royale Deluxe", "c", 3), ("The Long Dark Road", "d", 4), ("The Long Dark Toad", "e", 5),
               ("Twin  Title Edition", "f", 6), ("Twin Title® Edition", "f", 7), ("No ID", None, 8), ("™", "g", 9)]
