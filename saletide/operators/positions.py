@@ -29,12 +29,9 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name``: the row's 1-based position under ``order``."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mid = F.monotonically_increasing_id()
-    ranked = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", mid)
-              .withColumn("_part", F.shiftright("_mid", 33))
-              .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    ranked = materialize_table(ranked, "positions")
+    ranked = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", mid)
+    ranked = materialize_table(ranked, "positions").withColumns({
+        "_part": F.shiftright("_mid", 33), "_idx": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))})
     # One row per partition: small by construction, so broadcasting it is safe.
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -308,13 +308,16 @@ def plan_comparables(cohort: DataFrame, requests: DataFrame) -> DataFrame:
     """Every plan's comparable games, positioned as in ``list_comparables``.
 
     All plans' games are ordered at once, so that a plan which takes every game is
-    spread over many tasks; a plan's positions then start at its first row.
+    spread over many tasks; a plan's positions then start at its first row.  There are far
+    more such rows than games or plans, so until the end they hold nothing but two numbers.
     """
     shown = ["game_id", "title", "release_year", "release_price_usd", "steam_review_score", "days_to_first_discount", "first_discount_pct"]
-    met = accepted(by_tag_set(cohort, requests), requests).select("plan_id", *shown)
-    ordered = with_positions(met, [F.col("plan_id").asc(), F.col("days_to_first_discount").asc_nulls_last(), F.col("game_id").asc()], "place")
-    first = ordered.groupBy("plan_id").agg(F.min("place").alias("first"))
-    return ordered.join(first, "plan_id").select("plan_id", (F.col("place") - F.col("first") + 1).alias("position"), *shown)
+    games = with_positions(cohort, [F.col("days_to_first_discount").asc_nulls_last(), F.col("game_id").asc()], "place")
+    met = accepted(by_tag_set(games.select("place", "tags", *FILTERED), requests), requests).select("plan_id", "place")
+    ordered = with_positions(met, [F.col("plan_id").asc(), F.col("place").asc()], "row")
+    first = ordered.groupBy("plan_id").agg(F.min("row").alias("first"))
+    return (ordered.join(F.broadcast(first), "plan_id").select("plan_id", "place", (F.col("row") - F.col("first") + 1).alias("position"))
+            .join(games.select("place", *shown), "place").select("plan_id", "position", *shown))
 
 
 # ---------------------------------------------------------------------------

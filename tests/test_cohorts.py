@@ -112,3 +112,26 @@ def test_plan_request_edges_on_handmade_cohort(spark):
     assert got[4] == (2, 2, 50.0, 50.0)  # g1 counts once although both its tags match
     assert got[5] == (1, 1, 100.0, 100.0)
     assert got[6] == (1, 1, 100.0, 100.0)
+
+
+def test_listed_games_are_ordered_without_their_titles(spark, monkeypatch):
+    from saletide.operators import positions
+    from saletide.plans.cohorts import plan_comparables
+
+    ordered, write = [], positions.materialize_table
+
+    def keep(df, name):
+        ordered.append(df.columns)
+        return write(df, name)
+
+    monkeypatch.setattr(positions, "materialize_table", keep)
+    cohort = spark.createDataFrame(
+        [("a", "A", ["x"], 9.0), ("b", "B", ["x", "y"], 3.0), ("c", "C", ["y"], None)],
+        "game_id string, title string, tags array<string>, days_to_first_discount double").selectExpr(
+        "*", "2020 as release_year", "70 as steam_review_score", "'$10' as price_band", "false as early_access", "10.0 as release_price_usd", "50 as first_discount_pct")
+    plans = spark.createDataFrame([(1, []), (2, ["x"]), (3, ["z"])], "plan_id bigint, tags array<string>").selectExpr(
+        "*", "int(null) as year_from", "int(null) as year_to", "0 as score_min", "100 as score_max", "string(null) as price_band",
+        "boolean(null) as early_access", "90 as target_days", "20 as target_depth")
+    found = sorted((r.plan_id, r.position, r.title) for r in plan_comparables(cohort, plans).collect())
+    assert found == [(1, 1, "B"), (1, 2, "A"), (1, 3, "C"), (2, 1, "B"), (2, 2, "A")]
+    assert "title" not in ordered[-1]
