@@ -1,39 +1,72 @@
 """What similar games suggest for the games that still wait for their first discount.
 
 Games are similar if they share at least half of the tags that either has.  Many games
-have the same tags, so whole sets of tags are compared, and only those that share one
+have the same tags, so whole sets of tags are compared, and only those that share two
 of their rarest tags.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saletide.operators.positions import with_positions
 from saletide.operators.quantiles import median_of_counts, running_sums
 from saletide.plans.cohorts import comparison_base_of
 from saletide.session import materialize_table
 
+# More than there are different tags; two tags' numbers fit into one long.
+TAG_NUMBERS = 2**31
+
+
+def with_keys(sets: DataFrame) -> DataFrame:
+    """One row for each ``other`` size a similar set may have, and each ``key`` that such sets may have in common.
+
+    ``sets`` have numbers of tags, rarest first, and their ``size``.  Similar sets share at least
+    a third of their sizes' sum.  So their two rarest shared tags (or the only one, if one is
+    enough) are never among the last of either set.  A key holds these two in one number.
+    """
+    least = F.ceil((F.col("size") + F.col("other")) / 3).cast("int")
+    number = lambda tag: tag.cast("bigint") * TAG_NUMBERS
+    rare = F.slice("tags", 1, F.col("size") - least + 2)
+    pairs = F.flatten(F.transform(rare, lambda tag, i: F.transform(
+        F.slice(rare, i + 2, F.size(rare)), lambda later: number(tag) + later)))
+    sizes = F.sequence(F.ceil(F.col("size") / 2).cast("int"), 2 * F.col("size"))
+    return (sets.withColumn("other", F.explode(sizes))
+            .withColumn("key", F.explode(F.when(least == 1, F.transform("tags", number)).otherwise(pairs))))
+
 
 def similar_tag_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of a ``wanted`` and a ``known`` set that share at least half of their union.
 
     Both have ``set_id`` and distinct ``tags``, and every wanted set is also a known one.
-    Sets that share half of their union share one of the rarest tags of each, when half of
-    the tags, and one more, count as its rarest.
+    Only sets with a key in common meet.  Most of those that differ too much are told by
+    their ``bits``, one for each tag, before their tags are compared.
     """
     single = known.select("set_id", F.explode("tags").alias("tag"))
     uses = single.groupBy("tag").agg(F.count("*").alias("uses"))
-    ordered = (single.join(uses, "tag").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "tag")))["tag"].alias("tags"))
-               .withColumn("rare", F.slice("tags", 1, F.floor(F.size("tags") / 2).cast("int") + 1)))
-    ordered = materialize_table(ordered, "tag-sets")
-    side = lambda sets, name: sets.select(F.col("set_id").alias(name), F.col("tags").alias(f"{name}_tags"),
-                                          F.col("rare").alias(f"{name}_rare"), F.explode("rare").alias("tag"))
-    shared = F.size(F.array_intersect("set_tags", "similar_tags"))
-    # Sets that share several rare tags meet at the rarest.
-    return (side(ordered.join(wanted.select("set_id"), "set_id", "left_semi"), "set").join(side(ordered, "similar"), "tag")
-            .where((F.get(F.array_intersect("set_rare", "similar_rare"), F.lit(0)) == F.col("tag"))
-                   & (3 * shared >= F.size("set_tags") + F.size("similar_tags")))
+    numbers = with_positions(uses, [F.col("uses").asc(), F.col("tag").asc()]).select("tag", F.col("position").cast("int").alias("number"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number") % 64)
+    ordered = materialize_table(single.join(numbers, "tag").groupBy("set_id").agg(
+        F.sort_array(F.collect_list("number")).alias("tags"), F.bit_or(bit).alias("bits"), F.count("*").cast("int").alias("size")), "tag-sets")
+
+    def side(sets: DataFrame, name: str, other: str) -> DataFrame:
+        return with_keys(sets).select(F.col("set_id").alias(name), F.col("tags").alias(f"{name}_tags"), F.col("bits").alias(f"{name}_bits"),
+                                      F.col("size").alias(f"{name}_size"), F.col("other").alias(f"{other}_size"), "key")
+
+    def most_shared(one: str, other: str) -> Column:
+        """Each bit that only one set has stands for a tag, or more, that the other lacks."""
+        return F.col(f"{one}_size") - F.bit_count(F.col(f"{one}_bits").bitwiseAND(F.bitwise_not(f"{other}_bits")))
+
+    sizes = F.col("set_size") + F.col("similar_size")
+    shared = F.array_intersect("set_tags", "similar_tags")
+    # Sets with several keys in common meet at that of their rarest shared tags.  A set has so many keys
+    # that a small table of sets is no reason to broadcast them.
+    rarest = F.get(shared, F.lit(0)).cast("bigint") * TAG_NUMBERS + F.when(sizes > 3, F.get(shared, F.lit(1))).otherwise(0)
+    return (side(ordered.join(wanted.select("set_id"), "set_id", "left_semi"), "set", "similar")
+            .join(side(ordered, "similar", "set").hint("merge"), ["set_size", "similar_size", "key"])
+            .where((3 * most_shared("set", "similar") >= sizes) & (3 * most_shared("similar", "set") >= sizes)
+                   & (3 * F.size(shared) >= sizes) & (rarest == F.col("key")))
             .select("set", "similar"))
 
 
@@ -47,7 +80,7 @@ def undiscounted_game_outlook(games: DataFrame) -> DataFrame:
     """
     games = games.withColumn("tags", F.sort_array(F.array_distinct(F.filter(F.coalesce("tags", F.array().cast("array<string>")), F.isnotnull))))
     tag_sets = materialize_table(games.where(F.size("tags") > 0).groupBy("tags").agg(
-        F.min("game_id").alias("set_id"), F.bool_or(F.col("days_to_first_discount").isNull()).alias("waits")), "game-tag-sets")
+        F.bool_or(F.col("days_to_first_discount").isNull()).alias("waits")).withColumn("set_id", F.monotonically_increasing_id()), "game-tag-sets")
     games = materialize_table(games.join(tag_sets.select("tags", "set_id"), "tags", "left").select(
         "game_id", "title", "set_id", "followup_days", "days_to_first_discount", "first_discount_pct"), "games-by-tags")
     pairs = materialize_table(similar_tag_sets(tag_sets.where("waits"), tag_sets), "similar-tag-sets")
