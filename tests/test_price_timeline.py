@@ -157,3 +157,18 @@ def test_a_longer_log_is_scanned_by_more_tasks(spark, sf001, monkeypatch):
         tasks.append(int(re.search(r"Exchange hashpartitioning\(game_id#\d+, bucket#\d+, (\d+)\), REPARTITION", plan)[1]))
     assert tasks == [20, 40]
     _compare(spark, history.limit(10_000), release, block_rows=300)
+
+
+def test_a_long_log_keeps_its_tasks_whatever_the_usual_number_of_partitions(spark, sf001, monkeypatch):
+    """Partitions without a fixed number would be merged into as few as there are cores, however long the log."""
+    rows = 10_000 // (3 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(timeline, "TASK_ROWS", rows)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        records = normalize_prices(read_table(spark, sf001, "price_history").limit(10_000))
+        counts = timeline.record_counts(records)
+        dealt = timeline.shuffle_to_blocks(records.withColumn("bucket", F.lit(0)), counts)
+        assert dealt.rdd.getNumPartitions() == -(-10_000 // rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
